@@ -9,6 +9,7 @@ from orderlens.functions.bands import hour_band
 from orderlens.functions.dates import year_month
 from orderlens.functions.numeric import percentage
 from orderlens.operators.metrics import count_by
+from orderlens.sources.records import with_order_lines
 
 
 def orders_by_country_category(order_lines: DataFrame) -> DataFrame:
@@ -93,3 +94,72 @@ def top_customers_by_orders(order_lines: DataFrame, n: int = 20) -> DataFrame:
     top = per_customer.orderBy(F.desc("n_orders"), F.asc("customer_id")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("n_orders"), F.asc("customer_id")))
     return top.select(rank.alias("rank"), "customer_id", "n_orders", "n_items")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over a view ``order_records``.
+
+_UNEVEN_BAND = ("CASE WHEN order_ts IS NOT NULL THEN printf('%02d-%02d', "
+                "CASE WHEN hour(order_ts) = 0 THEN 0 ELSE 2 * ((hour(order_ts) - 1) // 2) END, "
+                "CASE WHEN hour(order_ts) = 0 THEN 0 ELSE 2 * ((hour(order_ts) - 1) // 2) END + 2) END")
+_EVEN_BAND = ("CASE WHEN order_ts IS NOT NULL THEN printf('%02d-%02d', 2 * (hour(order_ts) // 2), "
+              "2 * (hour(order_ts) // 2) + 2) END")
+_COUNT = "CAST(count(*) AS BIGINT) AS n_count"
+
+# Lines per order country and category.
+ORDERS_BY_COUNTRY_CATEGORY_SQL = with_order_lines(
+    f"SELECT order_country AS country, category, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per store city.
+ORDERS_BY_STORE_CITY_SQL = with_order_lines(
+    f"SELECT store_city, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per segment and uneven hour band.
+ORDERS_BY_SEGMENT_HOUR_SQL = with_order_lines(
+    f"SELECT segment, {_UNEVEN_BAND} AS time, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per uneven hour band and category.
+ORDERS_BY_HOUR_CATEGORY_SQL = with_order_lines(
+    f"SELECT {_UNEVEN_BAND} AS time, category, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per segment and even hour band.
+ORDERS_BY_SEGMENT_EVEN_HOUR_BAND_SQL = with_order_lines(
+    f"SELECT segment, {_EVEN_BAND} AS time, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per even hour band and category.
+ORDERS_BY_HOUR_CATEGORY_EVEN_BAND_SQL = with_order_lines(
+    f"SELECT {_EVEN_BAND} AS time, category, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per month of year and category.
+ORDERS_BY_MONTH_CATEGORY_SQL = with_order_lines(
+    f"SELECT CAST(month(order_ts) AS INTEGER) AS month, category, {_COUNT} FROM order_lines GROUP BY ALL")
+# Lines per year and month.
+ORDERS_BY_YEAR_MONTH_SQL = with_order_lines(
+    f"SELECT strftime(order_ts, '%Y-%m') AS month_year, {_COUNT} FROM order_lines GROUP BY ALL")
+# Monthly lines over the full calendar span with the change from the month before.
+ORDERS_BY_YEAR_MONTH_CHANGE_SQL = with_order_lines("""
+, monthly AS (
+  SELECT date_trunc('month', order_ts) AS m, count(*) AS n FROM order_lines
+  WHERE order_ts IS NOT NULL GROUP BY 1
+), calendar AS (
+  SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM monthly
+), filled AS (
+  SELECT calendar.m, coalesce(monthly.n, 0) AS n FROM calendar LEFT JOIN monthly USING (m)
+)
+SELECT strftime(m, '%Y-%m') AS month_year, CAST(n AS BIGINT) AS n_count,
+       CAST(lag(n) OVER (ORDER BY m) AS BIGINT) AS prev_count,
+       CAST(n - lag(n) OVER (ORDER BY m) AS BIGINT) AS change,
+       CASE WHEN lag(n) OVER (ORDER BY m) <> 0
+            THEN 100.0 * (n - lag(n) OVER (ORDER BY m)) / lag(n) OVER (ORDER BY m) END AS pct_change
+FROM filled
+""")
+# The ten store cities with the most lines.
+TOP_STORE_CITIES_BY_ORDERS_SQL = with_order_lines("""
+SELECT CAST(row_number() OVER (ORDER BY n_count DESC, store_city) AS INTEGER) AS rank, store_city, n_count
+FROM (SELECT store_city, CAST(count(*) AS BIGINT) AS n_count FROM order_lines
+      WHERE store_city IS NOT NULL GROUP BY store_city)
+ORDER BY n_count DESC, store_city LIMIT 10
+""")
+# The twenty customers with the most distinct orders.
+TOP_CUSTOMERS_BY_ORDERS_SQL = with_order_lines("""
+SELECT CAST(row_number() OVER (ORDER BY n_orders DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, n_orders, n_items
+FROM (SELECT customer_id, CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders,
+             CAST(count(DISTINCT order_item_id) AS BIGINT) AS n_items
+      FROM order_lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
+ORDER BY n_orders DESC, customer_id LIMIT 20
+""")

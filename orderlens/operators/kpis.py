@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import calendar_days
 from orderlens.functions.numeric import percentage
 from orderlens.functions.predicates import is_bad, is_good, kpi_row_kept, shipped_early, shipped_late
+from orderlens.sources.records import CURRENT_ORDER_ITEMS_SQL, with_order_lines
 
 PARTIAL_COLUMNS = ["n_count", "cycle_sum", "cycle_n", "resp_sum", "resp_n", "good", "bad", "early", "late"]
 
@@ -105,3 +106,43 @@ def kpis_by_shipping_mode(order_lines: DataFrame) -> DataFrame:
         percentage(F.col("early"), F.col("n_count")).alias("early_pct"),
         percentage(F.col("late"), F.col("n_count")).alias("late_pct"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over a view ``order_records``.
+
+_D = "date_diff('day', CAST(order_ts AS DATE), CAST(ship_ts AS DATE))"
+_KEPT = f"(status IS NOT NULL AND status <> 'CANCELED' AND order_ts IS NOT NULL AND ship_ts IS NOT NULL AND {_D} >= 0)"
+_CYCLE = f"avg(CASE WHEN {_KEPT} THEN {_D} + days_real END)"
+_RESP = f"avg(CASE WHEN {_KEPT} THEN {_D} END)"
+_GOOD = "sum(CASE WHEN status IN ('COMPLETE', 'CLOSED') THEN 1 END)"
+_BAD = "sum(CASE WHEN status IN ('CANCELED', 'SUSPECTED_FRAUD') THEN 1 END)"
+_POI = f"100.0 * {_GOOD} / ({_GOOD} + {_BAD})"
+_GROUP_KPIS = (f"CAST(count(*) AS BIGINT) AS n_count, {_CYCLE} AS customer_order_cycle, "
+               f"{_RESP} AS supplier_response_time, {_POI} AS perfect_order_index")
+
+# Mean calendar days from order to shipment plus real days, over kept lines.
+CUSTOMER_ORDER_CYCLE_SQL = with_order_lines(f"SELECT {_CYCLE} AS customer_order_cycle FROM order_lines")
+# Mean calendar days from order to shipment, over kept lines.
+SUPPLIER_RESPONSE_TIME_SQL = with_order_lines(f"SELECT {_RESP} AS supplier_response_time FROM order_lines")
+# Percentage of good lines among good and bad ones.
+PERFECT_ORDER_INDEX_SQL = with_order_lines(f"SELECT {_POI} AS perfect_order_index FROM order_lines")
+# Perfect order index with an empty side counted as zero.
+PERFECT_ORDER_INDEX_EMPTY_AS_ZERO_SQL = with_order_lines(
+    "SELECT CASE WHEN g + b > 0 THEN 100.0 * g / (g + b) END AS perfect_order_index FROM ("
+    "SELECT count_if(status IN ('COMPLETE', 'CLOSED')) AS g, "
+    "count_if(status IN ('CANCELED', 'SUSPECTED_FRAUD')) AS b FROM order_lines)")
+# Perfect order index over the latest version of each item.
+PERFECT_ORDER_INDEX_CURRENT_SQL = with_order_lines(
+    f"SELECT {_POI} AS perfect_order_index FROM order_lines", CURRENT_ORDER_ITEMS_SQL)
+# The three indicators per year and month.
+KPIS_BY_YEAR_MONTH_SQL = with_order_lines(
+    f"SELECT strftime(order_ts, '%Y-%m') AS month_year, {_GROUP_KPIS} FROM order_lines GROUP BY 1")
+# The three indicators per order country.
+KPIS_BY_COUNTRY_SQL = with_order_lines(
+    f"SELECT order_country AS country, {_GROUP_KPIS} FROM order_lines GROUP BY 1")
+# The three indicators with early and late shares per shipping mode.
+KPIS_BY_SHIPPING_MODE_SQL = with_order_lines(
+    f"SELECT shipping_mode, {_GROUP_KPIS}, "
+    "100.0 * count_if(days_real < days_scheduled) / count(*) AS early_pct, "
+    "100.0 * count_if(days_real > days_scheduled) / count(*) AS late_pct FROM order_lines GROUP BY 1")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import calendar_days, parse_order_time
 from orderlens.operators.metrics import bounded_broadcast
 from orderlens.schema import KNOWN_STATUSES
+from orderlens.sources.records import duckdb_parse_time
 
 CHECKS = [
     "order_date_unparseable",
@@ -59,3 +60,29 @@ def order_record_quality_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
         "repeated_row", F.col("_rows") - F.col("_distinct"))
     stacked = ", ".join(f"'{c}', cast({c} as bigint)" for c in CHECKS)
     return wide.selectExpr(f"stack({len(CHECKS)}, {stacked}) as (check, n_rows)")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulation over views ``order_records`` and ``country_codes``.
+
+_STATUSES = ", ".join(f"'{s}'" for s in KNOWN_STATUSES)
+ORDER_RECORD_QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT *, {duckdb_parse_time('order_date')} AS ots, {duckdb_parse_time('shipping_date')} AS sts
+  FROM order_records
+), c AS (
+  SELECT
+    count_if(order_date IS NOT NULL AND ots IS NULL) AS order_date_unparseable,
+    count_if(shipping_date IS NOT NULL AND sts IS NULL) AS shipping_date_unparseable,
+    count_if(CAST(sts AS DATE) < CAST(ots AS DATE)) AS ship_before_order,
+    count_if(order_status IS NOT NULL AND order_status NOT IN ({_STATUSES})) AS status_unknown,
+    count_if(order_country IS NOT NULL AND order_country NOT IN
+             (SELECT country FROM country_codes WHERE country IS NOT NULL)) AS country_unmatched,
+    count_if(discount_rate < 0 OR discount_rate > 0.25) AS discount_out_of_range,
+    count_if(days_scheduled IS NULL OR days_real IS NULL) AS days_missing,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_records)) AS repeated_row
+  FROM r
+)
+SELECT "check", CAST(n_rows AS BIGINT) AS n_rows FROM c
+UNPIVOT (n_rows FOR "check" IN ({", ".join(CHECKS)}))
+"""

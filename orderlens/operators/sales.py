@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.bands import discount_band
 from orderlens.functions.numeric import to_cents
 from orderlens.functions.predicates import is_complete
+from orderlens.sources.records import with_order_lines
 
 
 def avg_price_by_country_category(order_lines: DataFrame) -> DataFrame:
@@ -56,3 +57,52 @@ def category_scorecard(order_lines: DataFrame) -> DataFrame:
         F.avg(F.when(done, F.col("benefit"))).alias("avg_benefit_complete"),
         F.avg(F.when(done, F.col("sales"))).alias("avg_sales_complete"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over a view ``order_records``.
+
+
+def _cents(expr: str) -> str:
+    # Round through the shortest decimal text of the double, as Spark's cast does.
+    return f"TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(10,2))"
+
+
+def _band_sql(split_other: bool) -> str:
+    tail = ("WHEN discount_rate = 0 THEN '%0' WHEN discount_rate IS NULL THEN 'missing' ELSE 'out_of_range'"
+            if split_other else "ELSE '%0'")
+    return ("CASE WHEN discount_rate > 0 AND discount_rate < 0.05 THEN '0.00-0.05' "
+            "WHEN discount_rate >= 0.05 AND discount_rate < 0.10 THEN '0.05-0.10' "
+            "WHEN discount_rate >= 0.10 AND discount_rate < 0.15 THEN '0.10-0.15' "
+            "WHEN discount_rate >= 0.15 AND discount_rate < 0.20 THEN '0.15-0.20' "
+            f"WHEN discount_rate >= 0.20 AND discount_rate <= 0.25 THEN '0.20-0.25' {tail} END")
+
+
+# Mean price per order country and category, in cents.
+AVG_PRICE_BY_COUNTRY_CATEGORY_SQL = with_order_lines(
+    f"SELECT order_country AS country, category, {_cents('avg(price)')} AS avg_price "
+    "FROM order_lines GROUP BY ALL ORDER BY country NULLS FIRST, category NULLS FIRST")
+# Mean benefit of COMPLETE lines per store city and category, in cents.
+AVG_BENEFIT_BY_STORE_CATEGORY_SQL = with_order_lines(
+    f"SELECT store_city AS city, category, {_cents('avg(benefit)')} AS benefit "
+    "FROM order_lines WHERE status = 'COMPLETE' GROUP BY ALL ORDER BY city NULLS FIRST, category NULLS FIRST")
+# Mean benefit of COMPLETE lines per category, in cents.
+AVG_BENEFIT_BY_CATEGORY_SQL = with_order_lines(
+    f"SELECT category, {_cents('avg(benefit)')} AS benefit FROM order_lines "
+    "WHERE status = 'COMPLETE' GROUP BY ALL")
+# Mean sales of COMPLETE lines per category and discount band, catch-all band pooled.
+AVG_SALES_BY_DISCOUNT_BAND_SQL = with_order_lines(
+    f"SELECT category, {_band_sql(False)} AS discount_rate, avg(sales) AS avg_sale_per_customer "
+    "FROM order_lines WHERE status = 'COMPLETE' GROUP BY ALL")
+# Mean sales of COMPLETE lines per category and discount band, zero, missing and out-of-range apart.
+AVG_SALES_BY_DISCOUNT_BAND_SPLIT_OTHER_SQL = with_order_lines(
+    f"SELECT category, {_band_sql(True)} AS discount_rate, avg(sales) AS avg_sale_per_customer "
+    "FROM order_lines WHERE status = 'COMPLETE' GROUP BY ALL")
+# Category measures side by side.
+CATEGORY_SCORECARD_SQL = with_order_lines("""
+SELECT category, CAST(count(*) AS BIGINT) AS n_count, avg(price) AS avg_price,
+       CAST(count_if(status = 'COMPLETE') AS BIGINT) AS complete_lines,
+       avg(CASE WHEN status = 'COMPLETE' THEN benefit END) AS avg_benefit_complete,
+       avg(CASE WHEN status = 'COMPLETE' THEN sales END) AS avg_sales_complete
+FROM order_lines GROUP BY ALL
+""")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import percentage, to_cents
 from orderlens.functions.predicates import shipped_early, shipped_late, shipped_on_time
 from orderlens.operators.metrics import rollup_to_codes
+from orderlens.sources.records import CURRENT_ORDER_ITEMS_SQL, ORDER_LINES_SQL, with_order_lines
 
 
 def _direction(direction: str):
@@ -104,3 +105,70 @@ def delay_distribution_by_mode(order_lines: DataFrame) -> DataFrame:
     return order_lines.groupBy(
         "shipping_mode", (F.col("days_real") - F.col("days_scheduled")).alias("delay")
     ).agg(F.count(F.lit(1)).alias("n_count"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over views ``order_records`` and ``country_codes``, written
+# row by row (join first, then aggregate) as an independent check of the
+# pre-aggregated DataFrame plans above.
+
+_PAIRS = "FROM order_lines o JOIN country_codes c ON o.order_country = c.country"
+
+
+def _count_by_code_sql(cmp: str) -> str:
+    return with_order_lines(
+        f"SELECT c.ioc, CAST(count(*) AS BIGINT) AS n_count {_PAIRS} "
+        f"WHERE o.days_real {cmp} o.days_scheduled GROUP BY c.ioc")
+
+
+def _percentage_by_code_sql(cmp: str, keep_zero: bool = False, source: str = ORDER_LINES_SQL) -> str:
+    having = "" if keep_zero else f"HAVING count_if(o.days_real {cmp} o.days_scheduled) > 0"
+    return with_order_lines(
+        "SELECT c.ioc, CAST(CAST(100.0 * count_if(o.days_real " + cmp + " o.days_scheduled) / count(*) AS VARCHAR)"
+        f" AS DECIMAL(10,2)) AS late_percentage {_PAIRS} GROUP BY c.ioc {having}", source)
+
+
+# Lines per country code shipped in fewer real days than scheduled.
+LATE_SHIPMENTS_BY_COUNTRY_SQL = _count_by_code_sql("<")
+# Lines per country code shipped in more real days than scheduled.
+TRULY_LATE_SHIPMENTS_BY_COUNTRY_SQL = _count_by_code_sql(">")
+# Lines per order city shipped in fewer real days than scheduled.
+LATE_SHIPMENTS_BY_CITY_SQL = with_order_lines(
+    "SELECT order_city AS city, CAST(count(*) AS BIGINT) AS n_count FROM order_lines "
+    "WHERE days_real < days_scheduled GROUP BY order_city")
+# Lines per order city shipped in more real days than scheduled.
+TRULY_LATE_SHIPMENTS_BY_CITY_SQL = with_order_lines(
+    "SELECT order_city AS city, CAST(count(*) AS BIGINT) AS n_count FROM order_lines "
+    "WHERE days_real > days_scheduled GROUP BY order_city")
+# Early-shipment percentage per country code.
+LATE_PERCENTAGE_BY_COUNTRY_SQL = _percentage_by_code_sql("<")
+# Late-shipment percentage per country code.
+TRULY_LATE_PERCENTAGE_BY_COUNTRY_SQL = _percentage_by_code_sql(">")
+# Early-shipment percentage per country code, 0.00 kept.
+LATE_PERCENTAGE_BY_COUNTRY_KEEP_ZERO_SQL = _percentage_by_code_sql("<", keep_zero=True)
+# Early-shipment percentage per country code over the latest version of each item.
+LATE_PERCENTAGE_BY_COUNTRY_CURRENT_SQL = _percentage_by_code_sql("<", source=CURRENT_ORDER_ITEMS_SQL)
+# Mean scheduled, real and difference of days per order country, where real exceeds scheduled.
+SHIPPING_DELAY_BY_COUNTRY_SQL = with_order_lines("""
+SELECT * FROM (
+  SELECT order_country AS country, avg(days_scheduled) AS avg_scheduled, avg(days_real) AS avg_real,
+         avg(days_real - days_scheduled) AS real_minus_scheduled
+  FROM order_lines GROUP BY order_country
+) WHERE avg_scheduled < avg_real
+""")
+# Shipping scorecard per country code.
+SHIPPING_SCORECARD_BY_COUNTRY_SQL = with_order_lines(f"""
+SELECT c.ioc, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count_if(o.days_real < o.days_scheduled) AS BIGINT) AS early,
+       CAST(count_if(o.days_real = o.days_scheduled) AS BIGINT) AS on_time,
+       CAST(count_if(o.days_real > o.days_scheduled) AS BIGINT) AS late,
+       CAST(count_if(o.days_real IS NULL OR o.days_scheduled IS NULL) AS BIGINT) AS unknown,
+       100.0 * count_if(o.days_real < o.days_scheduled) / count(*) AS early_pct,
+       100.0 * count_if(o.days_real > o.days_scheduled) / count(*) AS late_pct,
+       avg(o.days_real - o.days_scheduled) AS avg_delay
+{_PAIRS} GROUP BY c.ioc
+""")
+# Histogram of real minus scheduled days per shipping mode.
+DELAY_DISTRIBUTION_BY_MODE_SQL = with_order_lines(
+    "SELECT shipping_mode, days_real - days_scheduled AS delay, CAST(count(*) AS BIGINT) AS n_count "
+    "FROM order_lines GROUP BY ALL")

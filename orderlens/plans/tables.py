@@ -28,6 +28,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("format", T.StringType()),
     T.StructField("n_rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -53,21 +54,27 @@ def is_committed(spark: SparkSession, root: str, name: str) -> bool:
     return bool(_manifest(spark, root, name))
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt: str = "parquet") -> int:
+def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt: str = "parquet",
+                tag: str | None = None) -> int:
     """Write ``df`` as one committed version of table ``name``; return the rows written.
 
     ``mode="append"`` keeps the rows already there (and creates an absent table);
     ``mode="overwrite"`` replaces the table as a whole once the new data is
-    committed.
+    committed.  A ``tag`` makes the write idempotent: if a write with the same
+    tag has committed, nothing is written again (used for replayed micro-batches).
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     spark = df.sparkSession
+    if tag is not None:
+        done = [r for r in _manifest(spark, root, name) if r.tag == tag]
+        if done:
+            return done[-1].n_rows
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = f"{table_path(root, name)}/v-{version}"
     df.write.format(fmt).mode("errorifexists").save(path)
     n_rows = spark.read.format(fmt).load(path).count()
-    entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"))]
+    entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"), tag)]
     (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{table_path(root, name)}/_manifest"))
     return n_rows

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.dates import parse_order_time
 from orderlens.schema import ORDER_LINE_COLUMNS, SOURCE_FIELDS, require_columns
-from orderlens.sources.records import is_json_object
+from orderlens.sources.records import duckdb_parse_time, is_json_object
 
 _BODY_SCHEMA = T.StructType(
     [T.StructField(src, T.StringType(), True) for src, _ in SOURCE_FIELDS]
@@ -65,3 +65,31 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
 def split_order_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(parsed, quarantined)``; together they hold every document exactly once."""
     return parse_order_documents(docs), quarantined_documents(docs)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _duck_field(src: str, name: str) -> str:
+    raw = f"json_extract_string(body, '$.\"{src}\"')"
+    if name in ("order_ts", "ship_ts"):
+        return f"{duckdb_parse_time(raw)} AS {name}"
+    duck_type = {"LongType()": "BIGINT", "IntegerType()": "INTEGER", "DoubleType()": "DOUBLE",
+                 "StringType()": "VARCHAR"}[repr(_TYPES[name])]
+    if duck_type == "VARCHAR":
+        return f"{raw} AS {name}"
+    return f"TRY_CAST({raw} AS {duck_type}) AS {name}"
+
+
+_DUCK_IS_OBJECT = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
+
+# Documents whose body is a JSON object, as order lines.
+INGEST_ORDER_DOCUMENTS_SQL = (
+    "SELECT doc_id, received_at, "
+    + ", ".join(_duck_field(src, name) for src, name in SOURCE_FIELDS)
+    + f" FROM order_documents WHERE {_DUCK_IS_OBJECT}"
+)
+
+# Documents whose body is not a JSON object, unchanged.
+QUARANTINE_ORDER_DOCUMENTS_SQL = (
+    f"SELECT doc_id, received_at, source, body FROM order_documents WHERE NOT coalesce({_DUCK_IS_OBJECT}, false)"
+)

@@ -33,3 +33,12 @@ def read_access_logs(spark: SparkSession, path: str, schema: T.StructType = ACCE
         (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
+
+
+# Reference SQL: the lookup and the access log exactly as stored.
+SCAN_COUNTRY_CODES_SQL = "SELECT country, ioc FROM country_codes"
+SCAN_ACCESS_LOGS_SQL = """
+SELECT log_id, ts, ip, method, url, status_code, bytes_sent, user_agent, product_id,
+       category_name, department
+FROM access_logs
+"""

@@ -127,3 +127,50 @@ def is_json_object(text_col: str, parsed_col: str) -> F.Column:
             & F.col(text_col).rlike(r"^\s*\{")
             & F.col(parsed_col).isNotNull()
             & F.col(parsed_col).getField("_corrupt").isNull())
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same normalisation in DuckDB SQL over a view ``order_records``; the
+# report SQL below and in the operator modules builds on it to test the
+# DataFrame code against an independent formulation.
+
+
+def duckdb_parse_time(col: str) -> str:
+    """DuckDB expression parsing a date text as ``parse_order_time`` does."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}') "
+        f"THEN try_strptime({col}, '%m/%d/%Y %H:%M') "
+        f"WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+ORDER_LINES_SQL = f"""
+SELECT order_item_id, order_id, customer_id, product_id, updated_at, ingested_at,
+       order_country, order_city, customer_city AS store_city, customer_segment AS segment,
+       category_name AS category, order_status AS status, shipping_mode,
+       days_scheduled, days_real, product_price AS price, benefit_per_order AS benefit,
+       sales_per_customer AS sales, discount_rate,
+       {duckdb_parse_time('order_date')} AS order_ts,
+       {duckdb_parse_time('shipping_date')} AS ship_ts
+FROM order_records
+"""
+
+# Canonical order lines of the export.
+INGEST_ORDER_RECORDS_SQL = ORDER_LINES_SQL
+
+# Rows of the export with exact copies removed.
+DEDUPE_ORDER_RECORDS_SQL = "SELECT DISTINCT * FROM order_records"
+
+# Latest version of each order item.
+CURRENT_ORDER_ITEMS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY updated_at DESC) AS rn
+  FROM ({ORDER_LINES_SQL})
+) WHERE rn = 1
+"""
+
+
+def with_order_lines(body: str, source: str = ORDER_LINES_SQL) -> str:
+    """Reference SQL ``body`` with ``order_lines`` defined from the raw export."""
+    return f"WITH order_lines AS ({source}) {body}"
