@@ -26,15 +26,20 @@ def hour_band(ts: Column | str, closed: str = "both") -> Column:
     ``02-04`` holds 3 and 4, ... ``20-22`` holds 21 and 22, and ``22-24`` only 23.
     ``closed="left"`` gives even bands: hours 0-1 are ``00-02`` ... 22-23 ``22-24``.
     """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    h = F.hour(c)
-    if closed == "both":
-        lo = F.when(h == 0, F.lit(0)).otherwise(F.floor((h - 1) / 2) * 2)
-    elif closed == "left":
-        lo = F.floor(h / 2) * 2
-    else:
+    if closed not in ("both", "left"):
         raise ValueError("closed must be 'both' or 'left'")
-    return F.when(c.isNotNull(), F.format_string("%02d-%02d", lo.cast("int"), (lo + 2).cast("int")))
+    c = F.col(ts) if isinstance(ts, str) else ts
+    labels = F.array(*[F.lit(label) for label in _hour_labels(closed)])
+    return F.when(c.isNotNull(), F.element_at(labels, F.hour(c) + 1))
+
+
+def _hour_labels(closed: str) -> list[str]:
+    """Band label of each hour 0-23, generated from the band rule."""
+    out = []
+    for h in range(24):
+        lo = (0 if h == 0 else 2 * ((h - 1) // 2)) if closed == "both" else 2 * (h // 2)
+        out.append(f"{lo:02d}-{lo + 2:02d}")
+    return out
 
 
 def discount_band(rate: Column | str, split_other: bool = False) -> Column:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted forms of an order or shipping date text.
-# Month-first with one- or two-digit month, day and hour and two-digit minutes,
-# e.g. "1/31/2018 22:56"; and ISO "2018-01-31 22:56:00".
-US_FORM = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
-ISO_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# The two accepted forms of an order or shipping date text: month-first with
+# one- or two-digit month, day and hour and two-digit minutes, e.g.
+# "1/31/2018 22:56", and ISO "2018-01-31 22:56:00".
+US_PATTERN = "M/d/yyyy H:mm"
+ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-
-def _part(parts: Column, i: int) -> Column:
-    return F.try_element_at(parts, F.lit(i)).try_cast("int")
+# The epoch as a wall clock; cast from text so that no time zone is involved.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def parse_order_time(text: Column | str) -> Column:
@@ -21,25 +20,18 @@ def parse_order_time(text: Column | str) -> Column:
 
     Accepts ``M/d/yyyy H:mm`` and ``yyyy-MM-dd HH:mm:ss``.  Anything else,
     including blank text and impossible dates such as ``2/30/2017`` or hour 25,
-    gives NULL and never an error.  The text is split and rebuilt with
-    ``try_make_timestamp_ntz``, so no session time zone or daylight-saving gap
-    can shift the value.
+    gives NULL and never an error.  The text is parsed as a UTC wall clock
+    (the zone is appended to the text, so the session's time zone and its
+    daylight-saving gaps play no part) and the instant is turned back into the
+    same wall clock by whole-second arithmetic on ``timestamp_ntz``.
     """
     c = F.col(text) if isinstance(text, str) else text
-    us = F.split(c, "[/ :]")
-    iso = F.split(c, "[- :]")
-    zero = F.lit(0)
-    return (
-        F.when(
-            c.rlike(US_FORM),
-            F.try_make_timestamp_ntz(_part(us, 3), _part(us, 1), _part(us, 2),
-                                     _part(us, 4), _part(us, 5), zero),
-        ).when(
-            c.rlike(ISO_FORM),
-            F.try_make_timestamp_ntz(_part(iso, 1), _part(iso, 2), _part(iso, 3),
-                                     _part(iso, 4), _part(iso, 5), _part(iso, 6)),
-        )
+    in_utc = F.concat(c, F.lit(" UTC"))
+    instant = F.coalesce(
+        F.try_to_timestamp(in_utc, F.lit(f"{US_PATTERN} VV")),
+        F.try_to_timestamp(in_utc, F.lit(f"{ISO_PATTERN} VV")),
     )
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def calendar_days(end: Column | str, start: Column | str) -> Column:

@@ -8,13 +8,21 @@ writes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderlens.operators import demand, kpis, sales, shipping
 from orderlens.operators.current import current_order_items
-from orderlens.plans.tables import committed_rows, is_committed, read_table, write_table
+from orderlens.plans.tables import (
+    commit_version,
+    committed_rows,
+    is_committed,
+    read_table,
+    stage_version,
+    write_table,
+)
 
 Report = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -62,41 +70,105 @@ RESUME_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructF
                               T.StructField("rewritten", T.BooleanType())])
 
 
-def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str = "append") -> DataFrame:
-    """Compute the seventeen reports and write each to its result table under ``root``.
+# Canonical columns the seventeen reports read.
+REPORT_COLUMNS = ["order_country", "order_city", "store_city", "segment", "category", "status",
+                  "shipping_mode", "days_scheduled", "days_real", "price", "benefit", "sales",
+                  "discount_rate", "order_ts", "ship_ts"]
+# Reports computed at the same time; each is a small aggregate, so several
+# jobs share the executors well.
+DEFAULT_PARALLEL = 4
+
+
+def stage_report_input(order_lines: DataFrame, root: str, table: str = "order_lines") -> DataFrame:
+    """Write the columns the reports read, dates already parsed, once; return the written table.
+
+    Seventeen reports then scan this narrow table instead of re-reading and
+    re-parsing the export, and a lost executor recomputes from it rather than
+    from the export.  An input with fewer partitions than the cluster has
+    cores (a small export in one file) is spread first, so the reports run in
+    parallel; a large input is written as it is partitioned, with no shuffle.
+    """
+    spark = order_lines.sparkSession
+    df = order_lines.select(*REPORT_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    write_table(df, root, table, "overwrite")
+    return read_table(spark, root, table)
 
-    Reports run one after another; an error stops the run and leaves the
-    tables already written in place.  Returns one ``(report, n_rows)`` row per
-    table, the rows written by this run.
+
+def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str,
+                   chosen: list[tuple[str, str, Report]], parallel: int) -> list[tuple[str, int]]:
+    """Compute the chosen reports concurrently, then commit them in order.
+
+    Data folders are written in parallel but become visible one by one in
+    report order; at the first failure nothing more is committed, so the
+    tables of earlier reports stay in place and no later one appears.
     """
     spark = order_lines.sparkSession
     written = []
-    for _, table, fn in REPORTS:
-        written.append((table, write_table(fn(order_lines, codes), root, table, mode)))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures, failure = [], None
+        for _, table, fn in chosen:
+            try:
+                futures.append((table, pool.submit(stage_version, fn(order_lines, codes), root, table)))
+            except Exception as exc:  # a report that cannot even be planned ends the run here
+                failure = exc
+                break
+        try:
+            for table, fut in futures:
+                path, n_rows = fut.result()
+                written.append((table, commit_version(spark, root, table, path, n_rows, mode)))
+        except BaseException:
+            for _, fut in futures:
+                fut.cancel()
+            raise
+        if failure is not None:
+            raise failure
+    return written
+
+
+def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str = "append",
+                    stage: bool = True, parallel: int = DEFAULT_PARALLEL) -> DataFrame:
+    """Compute the seventeen reports and write each to its result table under ``root``.
+
+    With ``stage=True`` the report columns are first written once as table
+    ``order_lines`` under ``root`` (see :func:`stage_report_input`).  An error
+    stops the run and leaves the tables already committed in place.  Returns
+    one ``(report, n_rows)`` row per table, the rows written by this run.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    spark = order_lines.sparkSession
+    lines = stage_report_input(order_lines, root) if stage else order_lines
+    written = _write_reports(lines, codes, root, mode, REPORTS, parallel)
     return spark.createDataFrame(written, RUN_SCHEMA)
 
 
-def resume_all_reports(order_lines: DataFrame, codes: DataFrame, root: str) -> DataFrame:
+def resume_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, stage: bool = True,
+                       parallel: int = DEFAULT_PARALLEL) -> DataFrame:
     """Finish an interrupted overwrite run: write only the tables with no committed version.
 
     A table whose write was cut short has no commit and is written again;
     committed tables are left untouched.  Returns ``(report, n_rows, rewritten)``.
     """
     spark: SparkSession = order_lines.sparkSession
-    out = []
-    for _, table, fn in REPORTS:
-        if is_committed(spark, root, table):
-            out.append((table, committed_rows(spark, root, table), False))
-        else:
-            out.append((table, write_table(fn(order_lines, codes), root, table, "overwrite"), True))
+    missing = [r for r in REPORTS if not is_committed(spark, root, r[1])]
+    rewritten = {}
+    if missing:
+        lines = stage_report_input(order_lines, root) if stage else order_lines
+        rewritten = dict(_write_reports(lines, codes, root, "overwrite", missing, parallel))
+    out = [(t, rewritten[t], True) if t in rewritten else (t, committed_rows(spark, root, t), False)
+           for _, t, _ in REPORTS]
     return spark.createDataFrame(out, RESUME_SCHEMA)
 
 
 def run_all_reports_on_current_items(order_lines: DataFrame, codes: DataFrame, root: str,
-                                     mode: str = "append", current_table: str = "current_order_items") -> DataFrame:
+                                     mode: str = "append", current_table: str = "current_order_items",
+                                     parallel: int = DEFAULT_PARALLEL) -> DataFrame:
     """Refresh the current-items table (latest version of each item), then run the
     seventeen reports over it instead of over every stored row."""
     spark = order_lines.sparkSession
     write_table(current_order_items(order_lines), root, current_table, "overwrite")
     current = read_table(spark, root, current_table)
-    return run_all_reports(current, codes, root, mode)
+    return run_all_reports(current, codes, root, mode, stage=True, parallel=parallel)

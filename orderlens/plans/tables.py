@@ -54,6 +54,31 @@ def is_committed(spark: SparkSession, root: str, name: str) -> bool:
     return bool(_manifest(spark, root, name))
 
 
+def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> tuple[str, int]:
+    """Write ``df`` as a new, not yet visible data folder of table ``name``.
+
+    Returns the folder and its row count (from the written files' metadata).
+    Until :func:`commit_version` records it, no reader sees it.
+    """
+    spark = df.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    path = f"{table_path(root, name)}/v-{version}"
+    df.write.format(fmt).mode("errorifexists").save(path)
+    return path, spark.read.format(fmt).load(path).count()
+
+
+def commit_version(spark: SparkSession, root: str, name: str, path: str, n_rows: int, mode: str = "append",
+                   fmt: str = "parquet", tag: str | None = None) -> int:
+    """Make a staged data folder visible: append one row to the table's manifest."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    version = path.rsplit("/v-", 1)[-1]
+    entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"), tag)]
+    (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{table_path(root, name)}/_manifest"))
+    return n_rows
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt: str = "parquet",
                 tag: str | None = None) -> int:
     """Write ``df`` as one committed version of table ``name``; return the rows written.
@@ -70,14 +95,8 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt:
         done = [r for r in _manifest(spark, root, name) if r.tag == tag]
         if done:
             return done[-1].n_rows
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    path = f"{table_path(root, name)}/v-{version}"
-    df.write.format(fmt).mode("errorifexists").save(path)
-    n_rows = spark.read.format(fmt).load(path).count()
-    entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"), tag)]
-    (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
-     .write.mode("append").json(f"{table_path(root, name)}/_manifest"))
-    return n_rows
+    path, n_rows = stage_version(df, root, name, fmt)
+    return commit_version(spark, root, name, path, n_rows, mode, fmt, tag)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -169,7 +169,7 @@ def start_order_lines_per_hour(records: DataFrame, root: str, checkpoint: str, t
     return _start(counts, "order_lines_per_hour", checkpoint, handle, output_mode="complete", trigger=trigger)
 
 
-_EPOCH = dt.datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _as_event_time(ts: F.Column) -> F.Column:
