@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import approx, current, demand, kpis, quality, risk, sales, shipping
+from orderlens.operators import approx, current, demand, kpis, quality, risk, sales, shipping, traffic
 from orderlens.plans import reports, sql, tables
 from orderlens.sources import documents, lookups, records
 
@@ -330,6 +330,10 @@ def approx_delay_quantiles_by_country(spark: SparkSession, tables_dir: str) -> D
     return approx.approx_delay_quantiles_by_country(order_records(spark, tables_dir))
 
 
+def category_views_and_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.category_views_and_orders(scan_access_logs(spark, tables_dir), order_lines(spark, tables_dir))
+
+
 def late_shipment_risk_model(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Train on lines ordered before the cut-off, save the model, write and return the scores."""
     root = output_root(spark, "late_shipment_risk_model", out_root)

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from orderlens import jobs
-from orderlens.operators import demand, kpis, quality, sales, shipping
+from orderlens.operators import demand, kpis, quality, sales, shipping, traffic
 from orderlens.sources import documents, lookups, records
 from orderlens.streaming import jobs as streaming_jobs
 
@@ -58,6 +58,7 @@ PAIRS = [
     (jobs.perfect_order_index_current, kpis.PERFECT_ORDER_INDEX_CURRENT_SQL),
     (jobs.late_percentage_by_country_current, shipping.LATE_PERCENTAGE_BY_COUNTRY_CURRENT_SQL),
     (jobs.delay_distribution_by_mode, shipping.DELAY_DISTRIBUTION_BY_MODE_SQL),
+    (jobs.category_views_and_orders, traffic.CATEGORY_VIEWS_AND_ORDERS_SQL),
 ]
 TABLES = ["order_records", "order_documents", "country_codes", "access_logs"]
 
