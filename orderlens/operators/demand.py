@@ -78,19 +78,15 @@ def top_store_cities_by_orders(order_lines: DataFrame, n: int = 10) -> DataFrame
 def top_customers_by_orders(order_lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` customers with the most distinct orders, with their distinct items.
 
-    Distinct orders and items are counted by first reducing to distinct
-    (customer, order) and (customer, item) pairs, hash-partitioned on both
-    columns, so one very large account is spread over many tasks rather than
-    landing in one.
+    Both distinct counts come from one scan: Spark expands each row once per
+    counted column and first reduces to distinct (customer, value) pairs,
+    hash-partitioned on both, so one very large account is spread over many
+    tasks rather than landing in one.
     """
-    lines = order_lines.where(F.col("customer_id").isNotNull())
-    orders = (lines.select("customer_id", "order_id").distinct()
-              .groupBy("customer_id").agg(F.count("order_id").alias("n_orders")))
-    items = (lines.select("customer_id", "order_item_id").distinct()
-             .groupBy("customer_id").agg(F.count("order_item_id").alias("n_items")))
-    per_customer = orders.join(items, "customer_id", "full").select(
-        "customer_id", F.coalesce("n_orders", F.lit(0)).alias("n_orders"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"))
+    per_customer = (order_lines.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.countDistinct("order_id").alias("n_orders"),
+                         F.countDistinct("order_item_id").alias("n_items")))
     top = per_customer.orderBy(F.desc("n_orders"), F.asc("customer_id")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("n_orders"), F.asc("customer_id")))
     return top.select(rank.alias("rank"), "customer_id", "n_orders", "n_items")

@@ -29,15 +29,16 @@ def _n(cond) -> F.Column:
 def order_record_quality_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows failing each of eight checks; always eight rows ``(check, n_rows)``.
 
-    The per-row checks are conditional counts of one aggregate over the export.
-    ``country_unmatched`` is counted per distinct country first and then matched
-    against the lookup's distinct countries, and ``repeated_row`` is the number
-    of rows minus the number of distinct rows (identified by item and version time); both are aggregations, so no
-    per-row join or collection happens.
+    One aggregation per order country computes every per-row check as a
+    conditional count (partial aggregation absorbs skewed countries); the few
+    country rows are then matched against the lookup's distinct countries and
+    summed.  ``repeated_row`` counts the copies beyond the first of each row,
+    identified by item and version time; nothing is collected.
     """
     order_ts = parse_order_time("order_date")
     ship_ts = parse_order_time("shipping_date")
-    per_row = raw.agg(
+    row_checks = CHECKS[:3] + ["status_unknown", "discount_out_of_range", "days_missing"]
+    per_country = raw.groupBy("order_country").agg(
         _n(F.col("order_date").isNotNull() & order_ts.isNull()).alias("order_date_unparseable"),
         _n(F.col("shipping_date").isNotNull() & ship_ts.isNull()).alias("shipping_date_unparseable"),
         _n(calendar_days(ship_ts, order_ts) < 0).alias("ship_before_order"),
@@ -46,20 +47,24 @@ def order_record_quality_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
         _n(F.col("days_scheduled").isNull() | F.col("days_real").isNull()).alias("days_missing"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    per_country = raw.where(F.col("order_country").isNotNull()).groupBy("order_country").agg(
-        F.count(F.lit(1)).alias("n"))
-    known = bounded_broadcast(codes.select("country").where(F.col("country").isNotNull()).distinct())
-    unmatched = (per_country.join(known, per_country["order_country"] == known["country"], "left_anti")
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("country_unmatched")))
+    known = bounded_broadcast(codes.select(F.col("country").alias("_known")).where(F.col("_known").isNotNull())
+                              .distinct())
+    matched = per_country.join(known, per_country["order_country"] == known["_known"], "left")
+    unmatched = F.when(F.col("order_country").isNotNull() & F.col("_known").isNull(), F.col("_rows"))
+    totals = matched.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in row_checks],
+        F.coalesce(F.sum(unmatched), F.lit(0)).alias("country_unmatched"),
+    )
+    per_row = totals.selectExpr(
+        f"stack({len(CHECKS) - 1}, " + ", ".join(f"'{c}', cast({c} as bigint)" for c in CHECKS[:-1])
+        + ") as (check, n_rows)")
     # Rows equal in (order_item_id, updated_at) are copies of each other, so the
-    # distinct rows are the distinct pairs: a two-column shuffle instead of one
-    # over every column, including the long product names.
-    distinct_rows = (raw.select("order_item_id", "updated_at").distinct()
-                     .agg(F.count(F.lit(1)).alias("_distinct")))
-    wide = per_row.crossJoin(unmatched).crossJoin(distinct_rows).withColumn(
-        "repeated_row", F.col("_rows") - F.col("_distinct"))
-    stacked = ", ".join(f"'{c}', cast({c} as bigint)" for c in CHECKS)
-    return wide.selectExpr(f"stack({len(CHECKS)}, {stacked}) as (check, n_rows)")
+    # copies beyond the first are counted per pair: a two-column shuffle instead
+    # of one over every column, including the long product names.
+    repeated = (raw.groupBy("order_item_id", "updated_at").agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("n_rows"))
+                .select(F.lit("repeated_row").alias("check"), "n_rows"))
+    return per_row.unionByName(repeated)
 
 
 # ---------------------------------------------------------------- reference SQL
