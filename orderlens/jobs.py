@@ -14,7 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators import approx, current, demand, kpis, quality, risk, sales, shipping, traffic
 from orderlens.plans import reports, sql, tables
@@ -356,5 +355,3 @@ def ingest_order_json_lines(spark: SparkSession, export_path: str, quarantine_ro
     tables.write_table(bad, root, "order_json_quarantine", "overwrite")
     return good
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]

@@ -15,7 +15,6 @@ from orderlens.functions.dates import parse_order_time
 from orderlens.schema import (
     ORDER_LINE_COLUMNS,
     RAW_COLUMNS,
-    RAW_SCHEMA,
     SOURCE_FIELDS,
     require_columns,
 )

@@ -77,10 +77,7 @@ def as_set(rows):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables_dir(request, data_dir):
-    path = os.path.join(data_dir, request.param)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
-    return path
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
