@@ -55,7 +55,7 @@ _OWN_NAME = {"updated_at", "ingested_at", "product_name"}
 _RAW_TO_CANONICAL = {src: name for name, _, src in ORDER_LINE_COLUMNS}
 
 
-def _export_field(raw_name: str) -> str:
+def export_field_name(raw_name: str) -> str:
     if raw_name in _OWN_NAME:
         return raw_name
     return _source_name(_RAW_TO_CANONICAL[raw_name])
@@ -67,13 +67,13 @@ def export_schema(timestamps_as_text: bool = False) -> T.StructType:
     for name, dtype in RAW_COLUMNS:
         if timestamps_as_text and isinstance(dtype, T.TimestampNTZType):
             dtype = T.StringType()
-        fields.append(T.StructField(_export_field(name), dtype, True))
+        fields.append(T.StructField(export_field_name(name), dtype, True))
     return T.StructType(fields)
 
 
 def _from_export(df: DataFrame) -> DataFrame:
     """Map an export read under source field names back to raw names, then normalise."""
-    renamed = df.select(*[F.col(f"`{_export_field(n)}`").alias(n) for n, _ in RAW_COLUMNS])
+    renamed = df.select(*[F.col(f"`{export_field_name(n)}`").alias(n) for n, _ in RAW_COLUMNS])
     typed = renamed.select(*[F.col(n).try_cast(t).alias(n) for n, t in RAW_COLUMNS])
     return normalize_order_records(typed)
 
@@ -91,7 +91,7 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False)
             .options(**options))
     header = base.csv(path).columns  # reads the header line only
-    expected = [_export_field(n) for n, _ in RAW_COLUMNS]
+    expected = [export_field_name(n) for n, _ in RAW_COLUMNS]
     require_columns(header, expected, "order CSV export")
     declared = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     return _from_export(base.schema(declared).option("enforceSchema", True).csv(path))
