@@ -6,7 +6,8 @@ A write first lets Spark's committer finish its data folder, and only then
 appends the manifest row that makes it visible.  Readers go through
 :func:`read_table`, which reads the latest overwrite and the appends after it,
 so they see the old table or the new one and never a partial write.  A data
-folder left by a stopped job has no manifest row and is never read.
+folder left by a stopped job has no manifest row and is never read.  Append-only
+streams use Spark's file sink instead, whose own log plays the same part.
 
 Spark's own reader and writer do all I/O, so the same code runs on a local
 disk, HDFS or an object store.
@@ -108,6 +109,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.format(fmt).load([r.path for r in live])
 
 
+def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows a streaming file sink has committed to table ``name`` (read through its own log)."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def committed_rows(spark: SparkSession, root: str, name: str) -> int:
     """Row count of the committed table, from the manifest (no data scan)."""
     return sum(r.n_rows for r in _live(_manifest(spark, root, name)))

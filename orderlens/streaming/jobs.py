@@ -1,6 +1,6 @@
 """Streaming jobs.  Each ``start_*`` function takes a streaming DataFrame, a
-result root and a checkpoint folder, starts the query and returns it; each
-``read_*`` function returns the current result from the root.
+result root and a checkpoint folder, starts the query (or queries) and returns
+it; results are read with ``orderlens.plans.tables.read_table``.
 
 Restarting a job with the same checkpoint folder resumes after the last
 committed micro-batch.
@@ -20,7 +20,7 @@ from orderlens.operators.kpis import finish_kpis, kpi_partials, perfect_order_in
 from orderlens.operators.metrics import rollup_to_codes
 from orderlens.functions.numeric import percentage, to_cents
 from orderlens.functions.predicates import shipped_early
-from orderlens.plans.tables import read_table, write_table
+from orderlens.plans.tables import read_table, table_path, write_table
 from orderlens.schema import ORDER_LINE_NAMES
 from orderlens.sources.documents import parse_order_documents, quarantined_documents
 from orderlens.sources.records import normalize_order_records, with_order_lines
@@ -34,30 +34,41 @@ def _start(df: DataFrame, name: str, checkpoint: str, handler, output_mode: str
     return writer.start()
 
 
-def _append_once(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    write_table(df, root, table, "append", tag=f"batch-{batch_id}")
+def _start_file_sink(df: DataFrame, name: str, path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Append the stream to Parquet files under ``path`` through Spark's file sink.
+
+    The sink's own log (``_spark_metadata``, compacted by Spark) records each
+    committed micro-batch, so rows are written exactly once across restarts and
+    readers of ``path`` see only committed files.
+    """
+    writer = (df.writeStream.queryName(name).outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", path))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 # ---------------------------------------------------------------- ingest
 
 def start_ingest_order_documents(docs: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                                  table: str = "order_documents_parsed",
-                                 quarantine: str = "order_documents_quarantine") -> StreamingQuery:
-    """Parse arriving documents into ``table``; bodies that are not JSON objects go to ``quarantine``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _append_once(parse_order_documents(batch), root, table, batch_id)
-        _append_once(quarantined_documents(batch), root, quarantine, batch_id)
-        batch.unpersist()
-    return _start(docs, "ingest_order_documents", checkpoint, handle, trigger=trigger)
+                                 quarantine: str = "order_documents_quarantine") -> list[StreamingQuery]:
+    """Parse arriving documents into ``table``; bodies that are not JSON objects go to ``quarantine``.
+
+    Two queries over the same source, each with its own file sink and
+    progress, so each output is exactly-once on its own.
+    """
+    return [
+        _start_file_sink(parse_order_documents(docs), "ingest_order_documents", table_path(root, table),
+                         f"{checkpoint}/parsed", trigger),
+        _start_file_sink(quarantined_documents(docs), "quarantine_order_documents",
+                         table_path(root, quarantine), f"{checkpoint}/quarantine", trigger),
+    ]
 
 
 def start_ingest_access_logs(logs: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                              table: str = "access_logs") -> StreamingQuery:
     """Load arriving access-log rows, as they are, into ``table`` exactly once."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_once(batch, root, table, batch_id)
-    return _start(logs, "ingest_access_logs", checkpoint, handle, trigger=trigger)
+    return _start_file_sink(logs, "ingest_access_logs", table_path(root, table), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- current items and dedupe
@@ -67,15 +78,16 @@ def start_current_order_items(records: DataFrame, root: str, checkpoint: str, tr
     """Keep a current order-item table from the arriving export.
 
     Each micro-batch reduces its rows to the newest version per item and
-    appends them; the table's readers (:func:`read_current_order_items`) keep
-    the greatest ``updated_at`` per item, so a late, older version never
-    replaces a newer one and repeats change nothing.  Every ``compact_every``
-    batches the table is rewritten with one row per item.
+    appends them (tagged with the batch id, so a replayed batch is not added
+    twice); the table's readers (:func:`read_current_order_items`) keep the
+    greatest ``updated_at`` per item, so a late, older version never replaces
+    a newer one and repeats change nothing.  Every ``compact_every`` batches
+    the table is rewritten with one row per item.
     """
     lines = normalize_order_records(records)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_once(latest_versions(batch), root, table, batch_id)
+        write_table(latest_versions(batch), root, table, "append", tag=f"batch-{batch_id}")
         if compact_every and batch_id % compact_every == compact_every - 1:
             write_table(read_current_order_items(batch.sparkSession, root, table), root, table, "overwrite",
                         tag=f"compact-{batch_id}")
@@ -94,16 +106,14 @@ def start_dedupe_order_records(records: DataFrame, root: str, checkpoint: str, t
     store keeps only that pair per written row.
     """
     deduped = records.dropDuplicates(["order_item_id", "updated_at"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_once(batch, root, table, batch_id)
-    return _start(deduped, "dedupe_order_records", checkpoint, handle, trigger=trigger)
+    return _start_file_sink(deduped, "dedupe_order_records", table_path(root, table), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- running aggregates
 
 def _replace(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    write_table(df, root, table, "overwrite", tag=f"batch-{batch_id}")
+    """Replace a small running result as a whole; a replayed batch rewrites the same rows."""
+    write_table(df, root, table, "overwrite")
 
 
 def start_orders_by_year_month(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
@@ -195,12 +205,9 @@ def start_order_lines_per_hour_watermarked(records: DataFrame, root: str, checkp
               .groupBy(F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("n_count")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(_as_wall_clock(F.col("window.start")).alias("window_start"),
-                           _as_wall_clock(F.col("window.end")).alias("window_end"), "n_count")
-        _append_once(out, root, table, batch_id)
-    return _start(counts, "order_lines_per_hour_watermarked", checkpoint, handle, output_mode="append",
-                  trigger=trigger)
+    out = counts.select(_as_wall_clock(F.col("window.start")).alias("window_start"),
+                        _as_wall_clock(F.col("window.end")).alias("window_end"), "n_count")
+    return _start_file_sink(out, "order_lines_per_hour_watermarked", table_path(root, table), checkpoint, trigger)
 
 
 # Reference SQL (DuckDB, view ``order_records``): line counts per hour of the order time.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import demand, kpis, shipping
 from orderlens.operators.current import current_order_items
-from orderlens.plans.tables import read_table
+from orderlens.plans.tables import read_stream_table, read_table
 from orderlens.sources.documents import parse_order_documents, quarantined_documents
 from orderlens.sources.records import normalize_order_records
 from orderlens.streaming import jobs as sjobs
@@ -25,7 +25,9 @@ def _two_waves(spark, df, src, start, reader, root, checkpoint):
     first, second = rows[: len(rows) // 2], rows[len(rows) // 2:] + rows[:3]
     for wave in (first, second):
         spark.createDataFrame(wave, df.schema).repartition(3).write.mode("append").parquet(src)
-        start(reader(spark, src, max_files_per_trigger=1), root, checkpoint).awaitTermination()
+        started = start(reader(spark, src, max_files_per_trigger=1), root, checkpoint)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
     return spark.createDataFrame(first + second, df.schema)
 
 
@@ -61,7 +63,7 @@ def test_stream_current_items_and_dedupe(spark, scratch, raw):
     _same(sjobs.read_current_order_items(spark, root), current_order_items(normalize_order_records(raw)))
     _two_waves(spark, raw, f"{scratch}/in2", sjobs.start_dedupe_order_records, sources.order_records_stream,
                root, f"{scratch}/cp2")
-    _same(read_table(spark, root, "order_records_deduped"), raw.distinct())
+    _same(read_stream_table(spark, root, "order_records_deduped"), raw.distinct())
 
 
 def test_stream_hour_windows(spark, scratch, raw):
@@ -81,7 +83,7 @@ def test_stream_watermarked_windows_drop_only_late_rows(spark, scratch, raw):
     root = f"{scratch}/out"
     _two_waves(spark, raw, f"{scratch}/in", sjobs.start_order_lines_per_hour_watermarked,
                sources.order_records_stream, root, f"{scratch}/cp")
-    got = read_table(spark, root, "order_lines_per_hour_closed")
+    got = read_stream_table(spark, root, "order_lines_per_hour_closed")
     assert got.columns == ["window_start", "window_end", "n_count"]
     assert got.select("window_start").distinct().count() == got.count()
     total = normalize_order_records(raw).where(F.col("order_ts").isNotNull()).count()
@@ -94,8 +96,8 @@ def test_stream_document_ingest(spark, scratch):
     root = f"{scratch}/out"
     _two_waves(spark, docs, f"{scratch}/in", sjobs.start_ingest_order_documents, sources.order_documents_stream,
                root, f"{scratch}/cp")
-    parsed = read_table(spark, root, "order_documents_parsed")
-    bad = read_table(spark, root, "order_documents_quarantine")
+    parsed = read_stream_table(spark, root, "order_documents_parsed")
+    bad = read_stream_table(spark, root, "order_documents_quarantine")
     # The second wave delivers three documents again; each delivered row is written.
     delivered = docs.unionByName(spark.createDataFrame(docs.collect()[:3], docs.schema))
     _same(parsed, parse_order_documents(delivered))
