@@ -79,7 +79,7 @@ REPORT_COLUMNS = ["order_country", "order_city", "store_city", "segment", "categ
 DEFAULT_PARALLEL = 4
 
 
-def stage_report_input(order_lines: DataFrame, root: str, table: str = "order_lines") -> DataFrame:
+def stage_report_input(order_lines: DataFrame, root: str, table: str = "_report_input") -> DataFrame:
     """Write the columns the reports read, dates already parsed, once; return the written table.
 
     Seventeen reports then scan this narrow table instead of re-reading and
@@ -133,9 +133,10 @@ def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: s
     """Compute the seventeen reports and write each to its result table under ``root``.
 
     With ``stage=True`` the report columns are first written once as table
-    ``order_lines`` under ``root`` (see :func:`stage_report_input`).  An error
-    stops the run and leaves the tables already committed in place.  Returns
-    one ``(report, n_rows)`` row per table, the rows written by this run.
+    ``_report_input`` under ``root`` (see :func:`stage_report_input`); the
+    leading underscore keeps it out of Spark's listings of the root.  An
+    error stops the run and leaves the tables already committed in place.
+    Returns one ``(report, n_rows)`` row per table, the rows written by this run.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
