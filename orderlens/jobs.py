@@ -119,6 +119,10 @@ def dedupe_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.dedupe_rows(order_records(spark, tables_dir))
 
 
+def document_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.document_quality_by_source(order_documents(spark, tables_dir))
+
+
 def order_record_quality_report(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     root = output_root(spark, "order_record_quality_report", out_root)
     tables.write_table(quality.order_record_quality_report(order_records(spark, tables_dir),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import calendar_days, parse_order_time
 from orderlens.operators.metrics import bounded_broadcast
 from orderlens.schema import KNOWN_STATUSES
+from orderlens.sources.documents import DUCK_IS_OBJECT, document_flags
 from orderlens.sources.records import duckdb_parse_time
 
 CHECKS = [
@@ -91,3 +92,49 @@ WITH r AS (
 SELECT "check", CAST(n_rows AS BIGINT) AS n_rows FROM c
 UNPIVOT (n_rows FOR "check" IN ({", ".join(CHECKS)}))
 """
+
+
+def document_quality_by_source(order_documents: DataFrame) -> DataFrame:
+    """Per sending system: documents, quarantined bodies, re-sends, and parsed
+    documents lacking an item id or with an order date that does not parse.
+
+    A re-send is a document that parses as a JSON object and whose body repeats
+    an earlier such body from the same source.  Bodies are parsed once and
+    compared through their SHA-256 digest, so the shuffle carries a digest per
+    document rather than the body, and every count comes from two aggregations
+    with no join.
+    """
+    flags = document_flags(order_documents)
+    per_body = flags.groupBy("source", "digest", "is_object").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("is_object") & F.col("order_item_id").isNull(), F.lit(1))).alias("no_item"),
+        F.count(F.when(F.col("is_object") & F.col("order_ts").isNull(), F.lit(1))).alias("no_date"),
+    )
+    return per_body.groupBy("source").agg(
+        F.sum("n").alias("n_documents"),
+        F.sum(F.when(~F.col("is_object"), F.col("n")).otherwise(F.lit(0))).alias("n_quarantined"),
+        F.sum(F.when(F.col("is_object"), F.col("n") - 1).otherwise(F.lit(0))).alias("n_resent"),
+        F.sum("no_item").alias("n_without_item_id"),
+        F.sum("no_date").alias("n_order_date_unparseable"),
+    )
+
+
+# Reference SQL (DuckDB, view ``order_documents``): the same counts per source.
+DOCUMENT_QUALITY_BY_SOURCE_SQL = f"""
+WITH d AS (
+  SELECT source, body, {DUCK_IS_OBJECT} AS is_object,
+         CASE WHEN {DUCK_IS_OBJECT} THEN TRY_CAST(json_extract_string(body, '$."Order Item Id"') AS BIGINT) END AS item,
+         CASE WHEN {DUCK_IS_OBJECT} THEN {duckdb_parse_time("json_extract_string(body, '$.\"order date (DateOrders)\"')")} END AS ots
+  FROM order_documents
+), b AS (
+  SELECT source, body, is_object, count(*) AS n,
+         count_if(is_object AND item IS NULL) AS no_item, count_if(is_object AND ots IS NULL) AS no_date
+  FROM d GROUP BY ALL
+)
+SELECT source, CAST(sum(n) AS BIGINT) AS n_documents,
+       CAST(sum(CASE WHEN NOT is_object THEN n ELSE 0 END) AS BIGINT) AS n_quarantined,
+       CAST(sum(CASE WHEN is_object THEN n - 1 ELSE 0 END) AS BIGINT) AS n_resent,
+       CAST(sum(no_item) AS BIGINT) AS n_without_item_id,
+       CAST(sum(no_date) AS BIGINT) AS n_order_date_unparseable
+FROM b GROUP BY source
+"""

@@ -62,6 +62,21 @@ def quarantined_documents(docs: DataFrame) -> DataFrame:
     return df.select("doc_id", "received_at", "source", "body")
 
 
+def document_flags(docs: DataFrame) -> DataFrame:
+    """Per document, in one parse: ``source``, the SHA-256 ``digest`` of its body,
+    ``is_object``, and the parsed ``order_item_id`` and ``order_ts`` (NULL when
+    the body is not an object)."""
+    df = _with_parsed_body(docs)
+    item = F.col("_doc").getField("Order Item Id").try_cast("bigint")
+    order_ts = parse_order_time(F.col("_doc").getField("order date (DateOrders)"))
+    return df.select(
+        "doc_id", "source", F.sha2(F.coalesce("body", F.lit("")), 256).alias("digest"),
+        F.col("_is_object").alias("is_object"),
+        F.when(F.col("_is_object"), item).alias("order_item_id"),
+        F.when(F.col("_is_object"), order_ts).alias("order_ts"),
+    )
+
+
 def split_order_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(parsed, quarantined)``; together they hold every document exactly once."""
     return parse_order_documents(docs), quarantined_documents(docs)
@@ -80,16 +95,16 @@ def _duck_field(src: str, name: str) -> str:
     return f"TRY_CAST({raw} AS {duck_type}) AS {name}"
 
 
-_DUCK_IS_OBJECT = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
+DUCK_IS_OBJECT = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"
 
 # Documents whose body is a JSON object, as order lines.
 INGEST_ORDER_DOCUMENTS_SQL = (
     "SELECT doc_id, received_at, "
     + ", ".join(_duck_field(src, name) for src, name in SOURCE_FIELDS)
-    + f" FROM order_documents WHERE {_DUCK_IS_OBJECT}"
+    + f" FROM order_documents WHERE {DUCK_IS_OBJECT}"
 )
 
 # Documents whose body is not a JSON object, unchanged.
 QUARANTINE_ORDER_DOCUMENTS_SQL = (
-    f"SELECT doc_id, received_at, source, body FROM order_documents WHERE NOT coalesce({_DUCK_IS_OBJECT}, false)"
+    f"SELECT doc_id, received_at, source, body FROM order_documents WHERE NOT coalesce({DUCK_IS_OBJECT}, false)"
 )
