@@ -76,7 +76,7 @@ REPORT_COLUMNS = ["order_country", "order_city", "store_city", "segment", "categ
                   "discount_rate", "order_ts", "ship_ts"]
 # Reports computed at the same time; each is a small aggregate, so several
 # jobs share the executors well.
-DEFAULT_PARALLEL = 4
+DEFAULT_PARALLEL = 8
 
 
 def stage_report_input(order_lines: DataFrame, root: str, table: str = "_report_input") -> DataFrame:
@@ -129,13 +129,16 @@ def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: st
 
 
 def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str = "append",
-                    stage: bool = True, parallel: int = DEFAULT_PARALLEL) -> DataFrame:
+                    stage: bool = False, parallel: int = DEFAULT_PARALLEL) -> DataFrame:
     """Compute the seventeen reports and write each to its result table under ``root``.
 
-    With ``stage=True`` the report columns are first written once as table
-    ``_report_input`` under ``root`` (see :func:`stage_report_input`); the
-    leading underscore keeps it out of Spark's listings of the root.  An
-    error stops the run and leaves the tables already committed in place.
+    Over a columnar export each report reads only its own columns, so the
+    reports scan the export directly.  With ``stage=True`` (worth it for row
+    formats such as CSV or JSON, or a costly source) the report columns are
+    first written once as table ``_report_input`` under ``root`` (see
+    :func:`stage_report_input`); the leading underscore keeps it out of
+    Spark's listings of the root.  An error stops the run and leaves the
+    tables already committed in place.
     Returns one ``(report, n_rows)`` row per table, the rows written by this run.
     """
     if mode not in ("append", "overwrite"):
@@ -146,7 +149,7 @@ def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: s
     return spark.createDataFrame(written, RUN_SCHEMA)
 
 
-def resume_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, stage: bool = True,
+def resume_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, stage: bool = False,
                        parallel: int = DEFAULT_PARALLEL) -> DataFrame:
     """Finish an interrupted overwrite run: write only the tables with no committed version.
 
@@ -172,4 +175,4 @@ def run_all_reports_on_current_items(order_lines: DataFrame, codes: DataFrame, r
     spark = order_lines.sparkSession
     write_table(current_order_items(order_lines), root, current_table, "overwrite")
     current = read_table(spark, root, current_table)
-    return run_all_reports(current, codes, root, mode, stage=True, parallel=parallel)
+    return run_all_reports(current, codes, root, mode, parallel=parallel)

@@ -57,7 +57,8 @@ def test_run_all_reports_writes_every_table(spark, scratch):
         assert stored.columns == want.columns
         assert stored.count() == out[name] == want.count()
         assert stored.exceptAll(want).count() == 0
-    reports.run_all_reports(ol, codes, scratch, "append")
+    staged = {r.report: r.n_rows for r in reports.run_all_reports(ol, codes, scratch, "append", stage=True).collect()}
+    assert staged == out
     assert tables.read_table(spark, scratch, "late_ship_customer_country").count() == 2 * out[
         "late_ship_customer_country"]
 
