@@ -18,3 +18,19 @@ def to_cents(c: Column) -> Column:
 def percentage(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` as a double: multiply first, then divide; NULL on a zero whole."""
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+
+
+def text_to_number(text: Column, dtype) -> Column:
+    """Type a number that arrived as text; text that is no number gives NULL.
+
+    Integer columns accept integral values written with a fraction or an
+    exponent ("4.0", "4e0") and reject fractional ones ("4.5"); other types use
+    ``try_cast``.
+    """
+    name = dtype.simpleString() if hasattr(dtype, "simpleString") else str(dtype)
+    if name in ("int", "bigint", "smallint", "tinyint"):
+        exact = text.try_cast(name)
+        as_decimal = F.trim(text).try_cast("decimal(38,9)")
+        integral = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast(name))
+        return F.coalesce(exact, integral)
+    return text.try_cast(dtype)

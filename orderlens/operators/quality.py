@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import calendar_days, parse_order_time
 from orderlens.operators.metrics import bounded_broadcast
 from orderlens.schema import KNOWN_STATUSES
-from orderlens.sources.documents import DUCK_IS_OBJECT, document_flags
+from orderlens.sources.documents import DUCK_IS_OBJECT, document_flags, duck_document_value
 from orderlens.sources.records import duckdb_parse_time
 
 CHECKS = [
@@ -123,8 +123,8 @@ def document_quality_by_source(order_documents: DataFrame) -> DataFrame:
 DOCUMENT_QUALITY_BY_SOURCE_SQL = f"""
 WITH d AS (
   SELECT source, body, {DUCK_IS_OBJECT} AS is_object,
-         CASE WHEN {DUCK_IS_OBJECT} THEN TRY_CAST(json_extract_string(body, '$."Order Item Id"') AS BIGINT) END AS item,
-         CASE WHEN {DUCK_IS_OBJECT} THEN {duckdb_parse_time("json_extract_string(body, '$.\"order date (DateOrders)\"')")} END AS ots
+         CASE WHEN {DUCK_IS_OBJECT} THEN {duck_document_value("Order Item Id", "order_item_id")} END AS item,
+         CASE WHEN {DUCK_IS_OBJECT} THEN {duck_document_value("order date (DateOrders)", "order_ts")} END AS ots
   FROM order_documents
 ), b AS (
   SELECT source, body, is_object, count(*) AS n,

@@ -2,7 +2,7 @@
 
 A body is parsed once with ``from_json`` against a declared all-text schema, so a
 number sent as text (``"4"``) and a JSON number (``4``) both arrive as text and
-are typed by ``try_cast``; text that is no number gives NULL.  Bodies that are
+are typed by ``text_to_number``; text that is no number gives NULL.  Bodies that are
 not a JSON object are kept apart, unchanged, for inspection and re-sending.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.dates import parse_order_time
+from orderlens.functions.numeric import text_to_number
 from orderlens.schema import ORDER_LINE_COLUMNS, SOURCE_FIELDS, require_columns
 from orderlens.sources.records import duckdb_parse_time, is_json_object
 
@@ -41,7 +42,7 @@ def _typed_fields() -> list[F.Column]:
         if name in ("order_ts", "ship_ts"):
             out.append((name, parse_order_time(raw)))
         else:
-            out.append((name, raw.try_cast(_TYPES[name])))
+            out.append((name, text_to_number(raw, _TYPES[name])))
     by_name = dict(out)
     return [by_name[n].alias(n) for n in DOCUMENT_LINE_NAMES[2:]]
 
@@ -67,7 +68,7 @@ def document_flags(docs: DataFrame) -> DataFrame:
     ``is_object``, and the parsed ``order_item_id`` and ``order_ts`` (NULL when
     the body is not an object)."""
     df = _with_parsed_body(docs)
-    item = F.col("_doc").getField("Order Item Id").try_cast("bigint")
+    item = text_to_number(F.col("_doc").getField("Order Item Id"), T.LongType())
     order_ts = parse_order_time(F.col("_doc").getField("order date (DateOrders)"))
     return df.select(
         "doc_id", "source", F.sha2(F.coalesce("body", F.lit("")), 256).alias("digest"),
@@ -84,15 +85,23 @@ def split_order_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- reference SQL
 
-def _duck_field(src: str, name: str) -> str:
+def duck_document_value(src: str, name: str) -> str:
+    """DuckDB expression for document key ``src`` typed as canonical column ``name``."""
     raw = f"json_extract_string(body, '$.\"{src}\"')"
     if name in ("order_ts", "ship_ts"):
-        return f"{duckdb_parse_time(raw)} AS {name}"
+        return duckdb_parse_time(raw)
     duck_type = {"LongType()": "BIGINT", "IntegerType()": "INTEGER", "DoubleType()": "DOUBLE",
                  "StringType()": "VARCHAR"}[repr(_TYPES[name])]
     if duck_type == "VARCHAR":
-        return f"{raw} AS {name}"
-    return f"TRY_CAST({raw} AS {duck_type}) AS {name}"
+        return raw
+    if duck_type == "DOUBLE":
+        return f"TRY_CAST({raw} AS DOUBLE)"
+    dec = f"TRY_CAST(trim({raw}) AS DECIMAL(38,9))"
+    return f"CASE WHEN {dec} = floor({dec}) THEN TRY_CAST({dec} AS {duck_type}) END"
+
+
+def _duck_field(src: str, name: str) -> str:
+    return f"{duck_document_value(src, name)} AS {name}"
 
 
 DUCK_IS_OBJECT = "(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.dates import parse_order_time
+from orderlens.functions.numeric import text_to_number
 from orderlens.schema import (
     ORDER_LINE_COLUMNS,
     RAW_COLUMNS,
@@ -74,7 +75,9 @@ def export_schema(timestamps_as_text: bool = False) -> T.StructType:
 def _from_export(df: DataFrame) -> DataFrame:
     """Map an export read under source field names back to raw names, then normalise."""
     renamed = df.select(*[F.col(f"`{export_field_name(n)}`").alias(n) for n, _ in RAW_COLUMNS])
-    typed = renamed.select(*[F.col(n).try_cast(t).alias(n) for n, t in RAW_COLUMNS])
+    typed = renamed.select(*[
+        (F.col(n).try_cast(t) if isinstance(t, (T.TimestampNTZType, T.StringType)) else text_to_number(F.col(n), t))
+        .alias(n) for n, t in RAW_COLUMNS])
     return normalize_order_records(typed)
 
 

@@ -68,3 +68,20 @@ def test_cents_round_half_away_and_overflow(spark, ansi):
         assert got == [Decimal("10.13"), Decimal("-0.13"), None, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_text_to_number(spark, ansi):
+    from orderlens.functions.numeric import text_to_number
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        texts = ["4", " 4 ", "4.0", "4e0", "4.5", "-3", "abc", "", None, "1300000001035"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        ints = [r[0] for r in df.select(text_to_number(F.col("t"), "int")).collect()]
+        longs = [r[0] for r in df.select(text_to_number(F.col("t"), "bigint")).collect()]
+        doubles = [r[0] for r in df.select(text_to_number(F.col("t"), "double")).collect()]
+        assert ints == [4, 4, 4, 4, None, -3, None, None, None, None]
+        assert longs[-1] == 1300000001035
+        assert doubles[:5] == [4.0, 4.0, 4.0, 4.0, 4.5] and doubles[6:9] == [None, None, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -38,8 +38,11 @@ def convert(name, value):
                 return None
             if isinstance(value, int):
                 return value
-            if isinstance(value, str) and re.fullmatch(r"\s*[+-]?\d+\s*", value):
-                return int(value)
+            if isinstance(value, float):
+                return int(value) if value.is_integer() else None
+            if isinstance(value, str) and re.fullmatch(r"\s*[+-]?\d+(\.\d*)?\s*", value):
+                number = float(value)
+                return int(number) if number.is_integer() else None
             return None
         return float(value)
     except (TypeError, ValueError):
