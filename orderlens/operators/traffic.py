@@ -15,10 +15,23 @@ REQUEST_COLUMNS = ["ts", "ip", "method", "url", "status_code", "bytes_sent", "us
                    "category_name", "department"]
 
 
-def product_views(access_logs: DataFrame) -> DataFrame:
-    """Successful product page views (GET, status below 400, known category), each request once."""
-    return (access_logs.select(*REQUEST_COLUMNS).distinct()
-            .where((F.col("method") == "GET") & (F.col("status_code") < 400) & F.col("category_name").isNotNull()))
+def _is_product_view() -> F.Column:
+    """Successful product page views: GET, status below 400, known category."""
+    return (F.col("method") == "GET") & (F.col("status_code") < 400) & F.col("category_name").isNotNull()
+
+
+def views_per_category(access_logs: DataFrame) -> DataFrame:
+    """Distinct product-view requests per category.
+
+    A request is identified by the SHA-256 digest of all its fields (NULLs
+    included, through their JSON form), so the shuffle that removes lines
+    logged twice carries a 32-byte digest per view instead of the whole line.
+    """
+    digest = F.sha2(F.to_json(F.struct(*REQUEST_COLUMNS)), 256)
+    return (access_logs.where(_is_product_view())
+            .select(F.col("category_name").alias("category"), digest.alias("_request"))
+            .distinct()
+            .groupBy("category").agg(F.count(F.lit(1)).alias("views")))
 
 
 def category_views_and_orders(access_logs: DataFrame, order_lines: DataFrame) -> DataFrame:
@@ -27,8 +40,7 @@ def category_views_and_orders(access_logs: DataFrame, order_lines: DataFrame) ->
     Both sides are aggregated to one row per category before the (small) full
     outer join; a category seen on only one side has zero on the other.
     """
-    views = product_views(access_logs).groupBy(F.col("category_name").alias("category")).agg(
-        F.count(F.lit(1)).alias("views"))
+    views = views_per_category(access_logs)
     lines = order_lines.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.count(F.when(is_complete(), F.lit(1))).alias("complete_lines"))

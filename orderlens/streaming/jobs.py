@@ -74,7 +74,7 @@ def start_ingest_access_logs(logs: DataFrame, root: str, checkpoint: str, trigge
 # ---------------------------------------------------------------- current items and dedupe
 
 def start_current_order_items(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                              table: str = "current_order_items", compact_every: int = 10) -> StreamingQuery:
+                              table: str = "current_order_items", compact_every: int = 100) -> StreamingQuery:
     """Keep a current order-item table from the arriving export.
 
     Each micro-batch reduces its rows to the newest version per item and
@@ -82,7 +82,8 @@ def start_current_order_items(records: DataFrame, root: str, checkpoint: str, tr
     twice); the table's readers (:func:`read_current_order_items`) keep the
     greatest ``updated_at`` per item, so a late, older version never replaces
     a newer one and repeats change nothing.  Every ``compact_every`` batches
-    the table is rewritten with one row per item.
+    the table is rewritten with one row per item; that rewrite costs a pass
+    over the whole table, so the interval trades read cost against write cost.
     """
     lines = normalize_order_records(records)
 
