@@ -321,6 +321,12 @@ def late_percentage_by_country_current(spark: SparkSession, tables_dir: str) ->
                                                country_codes(spark, tables_dir))
 
 
+def shipping_scorecard_by_country_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shipping scorecard over each order item's latest version only."""
+    return shipping.shipping_scorecard_by_country(current.current_order_items(order_lines(spark, tables_dir)),
+                                                  country_codes(spark, tables_dir))
+
+
 def delay_distribution_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipping.delay_distribution_by_mode(order_lines(spark, tables_dir))
 

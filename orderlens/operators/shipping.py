@@ -168,6 +168,9 @@ SELECT c.ioc, CAST(count(*) AS BIGINT) AS n_lines,
        avg(o.days_real - o.days_scheduled) AS avg_delay
 {_PAIRS} GROUP BY c.ioc
 """)
+# Shipping scorecard per country code over the latest version of each item.
+SHIPPING_SCORECARD_BY_COUNTRY_CURRENT_SQL = SHIPPING_SCORECARD_BY_COUNTRY_SQL.replace(
+    ORDER_LINES_SQL, CURRENT_ORDER_ITEMS_SQL, 1)
 # Histogram of real minus scheduled days per shipping mode.
 DELAY_DISTRIBUTION_BY_MODE_SQL = with_order_lines(
     "SELECT shipping_mode, days_real - days_scheduled AS delay, CAST(count(*) AS BIGINT) AS n_count "

@@ -60,6 +60,7 @@ PAIRS = [
     (jobs.delay_distribution_by_mode, shipping.DELAY_DISTRIBUTION_BY_MODE_SQL),
     (jobs.category_views_and_orders, traffic.CATEGORY_VIEWS_AND_ORDERS_SQL),
     (jobs.document_quality_by_source, quality.DOCUMENT_QUALITY_BY_SOURCE_SQL),
+    (jobs.shipping_scorecard_by_country_current, shipping.SHIPPING_SCORECARD_BY_COUNTRY_CURRENT_SQL),
 ]
 TABLES = ["order_records", "order_documents", "country_codes", "access_logs"]
 
