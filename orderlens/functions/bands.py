@@ -14,14 +14,14 @@ DISCOUNT_BANDS = [
     ("0.15-0.20", 0.15, True, 0.20, False),
     ("0.20-0.25", 0.20, True, 0.25, True),
 ]
-# Label of every rate outside the five bands in the report as first published.
+# Label of every rate outside the five bands in the standard report.
 CATCH_ALL_BAND = "%0"
 
 
 def hour_band(ts: Column | str, closed: str = "both") -> Column:
     """Two-hour band label such as ``"04-06"`` of a timestamp's hour; NULL gives NULL.
 
-    ``closed="both"`` reproduces the published report, whose bands were tested
+    ``closed="both"`` gives the standard report's bands, which are tested
     with an inclusive ``between`` in order: ``00-02`` holds hours 0, 1 and 2,
     ``02-04`` holds 3 and 4, ... ``20-22`` holds 21 and 22, and ``22-24`` only 23.
     ``closed="left"`` gives even bands: hours 0-1 are ``00-02`` ... 22-23 ``22-24``.
@@ -46,7 +46,7 @@ def discount_band(rate: Column | str, split_other: bool = False) -> Column:
     """Label a discount rate with its five-cent band.
 
     By default every rate outside the bands (zero, negative, NULL and above 0.25)
-    gets the catch-all label ``%0``, as in the published report.  With
+    gets the catch-all label ``%0``, as in the standard report.  With
     ``split_other=True`` only an exact 0 gets ``%0``; NULL gives ``missing`` and
     negative or above-0.25 rates give ``out_of_range``.
     """

@@ -15,7 +15,7 @@ from orderlens.schema import BAD_STATUSES, CANCELED, COMPLETE, GOOD_STATUSES
 
 
 def shipped_early() -> Column:
-    """Fewer real than scheduled days: what the published "late shipment" reports count."""
+    """Fewer real than scheduled days: what the standard "late shipment" reports count."""
     return F.col("days_real") < F.col("days_scheduled")
 
 

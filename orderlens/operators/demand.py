@@ -23,7 +23,7 @@ def orders_by_store_city(order_lines: DataFrame) -> DataFrame:
 
 
 def orders_by_segment_hour(order_lines: DataFrame, closed: str = "both") -> DataFrame:
-    """Lines per customer segment and order-hour band (``closed="both"``: the published uneven bands)."""
+    """Lines per customer segment and order-hour band (``closed="both"``: the standard uneven bands)."""
     return count_by(order_lines, "segment", hour_band("order_ts", closed).alias("time"))
 
 

@@ -77,7 +77,7 @@ def supplier_response_time(order_lines: DataFrame) -> DataFrame:
 def perfect_order_index(order_lines: DataFrame, empty_as_zero: bool = False) -> DataFrame:
     """100 * good / (good + bad) by exact status; one row.
 
-    NULL when either side is empty (the published definition sums over no rows);
+    NULL when either side is empty (the standard definition sums over no rows);
     with ``empty_as_zero=True`` an empty side counts as 0, so all-good gives 100.
     """
     return kpi_partials(order_lines).select(perfect_order_index_of(empty_as_zero))

@@ -40,7 +40,7 @@ def avg_sales_by_discount_band(order_lines: DataFrame, split_other: bool = False
     """Unrounded mean sales of COMPLETE lines per category and discount band.
 
     By default zero, negative, NULL and above-0.25 rates share the catch-all
-    band ``%0`` as published; ``split_other=True`` keeps them apart.
+    band ``%0`` as in the standard report; ``split_other=True`` keeps them apart.
     """
     return (order_lines.where(is_complete())
             .groupBy("category", discount_band("discount_rate", split_other).alias("discount_rate"))

@@ -1,7 +1,7 @@
 """Schedule adherence: shipments faster or slower than scheduled, by country and city.
 
-The published reports call a line "late" when it ships in *fewer* real days
-than scheduled.  Those reports are reproduced as published (``direction="early"``,
+The standard reports call a line "late" when it ships in *fewer* real days
+than scheduled.  Those reports keep that definition (``direction="early"``,
 the default); ``direction="late"`` counts lines that really ship late.
 """
 
