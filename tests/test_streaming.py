@@ -1,6 +1,8 @@
 """Streaming jobs: files arrive in two waves with a restart in between, and the
 final result equals the batch report over the same rows."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,8 +88,14 @@ def test_stream_watermarked_windows_drop_only_late_rows(spark, scratch, raw):
     got = read_stream_table(spark, root, "order_lines_per_hour_closed")
     assert got.columns == ["window_start", "window_end", "n_count"]
     assert got.select("window_start").distinct().count() == got.count()
-    total = normalize_order_records(raw).where(F.col("order_ts").isNotNull()).count()
-    assert got.agg(F.coalesce(F.sum("n_count"), F.lit(0))).first()[0] <= total + 3
+    delivered = raw.unionByName(spark.createDataFrame(raw.collect()[:3], raw.schema))
+    ol = normalize_order_records(delivered).where(F.col("order_ts").isNotNull())
+    full = {r.w: r.n for r in ol.groupBy(F.date_trunc("hour", "order_ts").alias("w"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    # A closed window never counts more than all its rows; only rows arriving too late are missing.
+    for r in got.collect():
+        assert r.window_start in full and 0 < r.n_count <= full[r.window_start]
+        assert r.window_end == r.window_start + dt.timedelta(hours=1)
 
 
 def test_stream_document_ingest(spark, scratch):

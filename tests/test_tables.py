@@ -95,3 +95,18 @@ def test_sql_over_results(spark, scratch):
     assert got.first().n == 10
     overview = [tuple(r) for r in sql.sql_over_results(spark, scratch, sql.CODES_OVERVIEW_SQL).collect()]
     assert [r[:2] for r in overview] == [("AVA", 1), ("COR", 1)]
+
+
+def test_reports_on_current_items_equal_plain_run_without_versions(spark, scratch):
+    ol = normalize_order_records(fixture.order_records(spark))
+    codes = fixture.country_codes(spark)
+    plain = {r.report: r.n_rows for r in
+             reports.run_all_reports(ol, codes, f"{scratch}/plain", "overwrite").collect()}
+    current = {r.report: r.n_rows for r in
+               reports.run_all_reports_on_current_items(ol, codes, f"{scratch}/current", "overwrite").collect()}
+    assert plain == current
+    assert tables.is_committed(spark, f"{scratch}/current", "current_order_items")
+    for table in reports.RESULT_TABLES:
+        a = tables.read_table(spark, f"{scratch}/plain", table)
+        b = tables.read_table(spark, f"{scratch}/current", table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
