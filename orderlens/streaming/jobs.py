@@ -1,6 +1,8 @@
 """Streaming jobs.  Each ``start_*`` function takes a streaming DataFrame, a
 result root and a checkpoint folder, starts the query (or queries) and returns
-it; results are read with ``orderlens.plans.tables.read_table``.
+it.  Results of append-only streams are read with
+``orderlens.plans.tables.read_stream_table``, running results with
+``read_table``, and the current items with :func:`read_current_order_items`.
 
 Restarting a job with the same checkpoint folder resumes after the last
 committed micro-batch.
@@ -15,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.dates import year_month
+from orderlens.functions.numeric import percentage, to_cents
+from orderlens.functions.predicates import shipped_early
 from orderlens.operators.current import latest_versions
 from orderlens.operators.kpis import finish_kpis, kpi_partials, perfect_order_index_of
 from orderlens.operators.metrics import rollup_to_codes
-from orderlens.functions.numeric import percentage, to_cents
-from orderlens.functions.predicates import shipped_early
 from orderlens.plans.tables import read_table, table_path, write_table
 from orderlens.schema import ORDER_LINE_NAMES
 from orderlens.sources.documents import parse_order_documents, quarantined_documents
