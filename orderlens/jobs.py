@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, current, demand, kpis, quality, risk, sales, shipping, traffic
+from orderlens.operators import approx, current, demand, kpis, lines, quality, risk, sales, shipping, traffic
 from orderlens.plans import reports, sql, tables
 from orderlens.sources import documents, lookups, records
 
@@ -365,3 +365,45 @@ def ingest_order_json_lines(spark: SparkSession, export_path: str, quarantine_ro
     tables.write_table(bad, root, "order_json_quarantine", "overwrite")
     return good
 
+
+
+# ---------------------------------------------------------------- report steps, line by line
+
+def parsed_order_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.parsed_order_times(order_records(spark, tables_dir))
+
+
+def derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.derived_columns(order_lines(spark, tables_dir))
+
+
+def early_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.early_lines(order_lines(spark, tables_dir))
+
+
+def complete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.complete_lines(order_lines(spark, tables_dir))
+
+
+def not_canceled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.not_canceled_lines(order_lines(spark, tables_dir))
+
+
+def shipped_not_before_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.shipped_not_before_order(order_lines(spark, tables_dir))
+
+
+def good_or_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.good_or_bad_lines(order_lines(spark, tables_dir))
+
+
+def lines_with_country_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.lines_with_country_code(order_lines(spark, tables_dir), country_codes(spark, tables_dir))
+
+
+def early_and_total_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.early_and_total_by_code(order_lines(spark, tables_dir), country_codes(spark, tables_dir))
+
+
+def good_and_bad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.good_and_bad_counts(order_lines(spark, tables_dir))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from orderlens import jobs
-from orderlens.operators import demand, kpis, quality, sales, shipping, traffic
+from orderlens.operators import demand, kpis, lines, quality, sales, shipping, traffic
 from orderlens.sources import documents, lookups, records
 from orderlens.streaming import jobs as streaming_jobs
 
@@ -61,6 +61,17 @@ PAIRS = [
     (jobs.category_views_and_orders, traffic.CATEGORY_VIEWS_AND_ORDERS_SQL),
     (jobs.document_quality_by_source, quality.DOCUMENT_QUALITY_BY_SOURCE_SQL),
     (jobs.shipping_scorecard_by_country_current, shipping.SHIPPING_SCORECARD_BY_COUNTRY_CURRENT_SQL),
+    (jobs.order_lines, records.ORDER_LINES_SQL),
+    (jobs.parsed_order_times, lines.PARSED_ORDER_TIMES_SQL),
+    (jobs.derived_columns, lines.DERIVED_COLUMNS_SQL),
+    (jobs.early_lines, lines.EARLY_LINES_SQL),
+    (jobs.complete_lines, lines.COMPLETE_LINES_SQL),
+    (jobs.not_canceled_lines, lines.NOT_CANCELED_LINES_SQL),
+    (jobs.shipped_not_before_order, lines.SHIPPED_NOT_BEFORE_ORDER_SQL),
+    (jobs.good_or_bad_lines, lines.GOOD_OR_BAD_LINES_SQL),
+    (jobs.lines_with_country_code, lines.LINES_WITH_COUNTRY_CODE_SQL),
+    (jobs.early_and_total_by_code, lines.EARLY_AND_TOTAL_BY_CODE_SQL),
+    (jobs.good_and_bad_counts, lines.GOOD_AND_BAD_COUNTS_SQL),
 ]
 TABLES = ["order_records", "order_documents", "country_codes", "access_logs"]
 
