@@ -45,3 +45,13 @@ def year_month(ts: Column | str) -> Column:
     """``yyyy-MM`` label of a timestamp with a zero-padded month; NULL stays NULL."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(c, "yyyy-MM")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The whole hour a wall-clock time falls in, as ``timestamp_ntz``.
+
+    Built from the time's own fields, so no session time zone is involved
+    (``date_trunc`` would return a zoned timestamp).
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -46,6 +46,11 @@ def risk_features(raw: DataFrame) -> DataFrame:
     )
 
 
+def _wall_clock(moment: dt.datetime) -> F.Column:
+    """A ``timestamp_ntz`` literal of a naive datetime; no time zone is applied."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _pipeline() -> Pipeline:
     idx = [f"{c}_idx" for c in CATEGORICAL]
     vec = [f"{c}_vec" for c in CATEGORICAL]
@@ -61,14 +66,14 @@ def _pipeline() -> Pipeline:
 
 def train_late_risk_model(raw: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> PipelineModel:
     """Fit the pipeline on labelled lines ordered before ``cutoff``."""
-    train = risk_features(raw).where(F.col("label").isNotNull() & (F.col("order_ts") < F.lit(cutoff)))
+    train = risk_features(raw).where(F.col("label").isNotNull() & (F.col("order_ts") < _wall_clock(cutoff)))
     return _pipeline().fit(train)
 
 
 def score_late_risk(model: PipelineModel, raw: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """One row per distinct (order_item_id, updated_at) ordered at or after ``cutoff``,
     with ``late_probability`` in [0, 1], never NULL."""
-    rows = (risk_features(raw).where(F.col("order_ts") >= F.lit(cutoff))
+    rows = (risk_features(raw).where(F.col("order_ts") >= _wall_clock(cutoff))
             .dropDuplicates(["order_item_id", "updated_at"]))
     scored = model.transform(rows)
     return scored.select("order_item_id", "updated_at",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions.dates import year_month
+from orderlens.functions.dates import hour_start, year_month
 from orderlens.functions.numeric import percentage, to_cents
 from orderlens.functions.predicates import shipped_early
 from orderlens.operators.current import latest_versions
@@ -172,7 +172,7 @@ def start_order_lines_per_hour(records: DataFrame, root: str, checkpoint: str, t
                                table: str = "order_lines_per_hour") -> StreamingQuery:
     """Running line counts per one-hour window of the order time; late rows update old windows."""
     lines = normalize_order_records(records).where(F.col("order_ts").isNotNull())
-    counts = lines.groupBy(F.date_trunc("hour", "order_ts").alias("window_start")).agg(
+    counts = lines.groupBy(hour_start("order_ts").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

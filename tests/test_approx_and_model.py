@@ -47,7 +47,8 @@ def test_approx_delay_quantiles_rank_error(spark, sf001):
 def test_late_risk_model_auc_and_scores(spark, sf001, scratch):
     scores = jobs.late_shipment_risk_model(spark, sf001, out_root=scratch)
     raw = read_order_records(spark, f"{sf001}/order_records.parquet")
-    feats = risk.risk_features(raw).where(F.col("order_ts") >= F.lit(risk.DEFAULT_CUTOFF))
+    cutoff = F.lit(risk.DEFAULT_CUTOFF.isoformat(sep=" ")).cast("timestamp_ntz")
+    feats = risk.risk_features(raw).where(F.col("order_ts") >= cutoff)
     expected = feats.select("order_item_id", "updated_at").distinct().count()
     assert scores.count() == expected
     assert scores.select("order_item_id", "updated_at").distinct().count() == expected

@@ -111,3 +111,30 @@ def test_matches_reference_sql(spark, tables_dir, duck, job, sql):
 
 def test_stream_hour_windows_sql_matches_batch_shape(duck):
     assert duck.sql(streaming_jobs.ORDER_LINES_PER_HOUR_SQL).columns == ["window_start", "window_end", "n_count"]
+
+
+ZONED = [
+    (jobs.parsed_order_times, lines.PARSED_ORDER_TIMES_SQL),
+    (jobs.derived_columns, lines.DERIVED_COLUMNS_SQL),
+    (jobs.orders_by_year_month_change, demand.ORDERS_BY_YEAR_MONTH_CHANGE_SQL),
+    (jobs.orders_by_hour_category, demand.ORDERS_BY_HOUR_CATEGORY_SQL),
+    (jobs.kpis_by_year_month, kpis.KPIS_BY_YEAR_MONTH_SQL),
+    (jobs.ingest_order_documents, documents.INGEST_ORDER_DOCUMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", ZONED, ids=[j.__name__ for j, _ in ZONED])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_dir, job, sql):
+    tables_dir = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    old = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = as_set(job(spark, tables_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old[0])
+        spark.conf.set("spark.sql.ansi.enabled", old[1])
+    assert got == as_set(con.sql(sql).fetchall())

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import hour_start
 from orderlens.operators import demand, kpis, shipping
 from orderlens.operators.current import current_order_items
 from orderlens.plans.tables import read_stream_table, read_table
@@ -75,7 +76,7 @@ def test_stream_hour_windows(spark, scratch, raw):
     got = read_table(spark, root, "order_lines_per_hour")
     all_rows = raw.unionByName(spark.createDataFrame(raw.collect()[:3], raw.schema))
     ol = normalize_order_records(all_rows).where(F.col("order_ts").isNotNull())
-    want = ol.groupBy(F.date_trunc("hour", "order_ts").alias("window_start")).agg(F.count(F.lit(1)).alias("n"))
+    want = ol.groupBy(hour_start("order_ts").alias("window_start")).agg(F.count(F.lit(1)).alias("n"))
     assert got.agg(F.sum("n_count")).first()[0] == ol.count()
     assert {r.window_start: r.n_count for r in got.collect()} == {r.window_start: r.n for r in want.collect()}
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
@@ -90,7 +91,7 @@ def test_stream_watermarked_windows_drop_only_late_rows(spark, scratch, raw):
     assert got.select("window_start").distinct().count() == got.count()
     delivered = raw.unionByName(spark.createDataFrame(raw.collect()[:3], raw.schema))
     ol = normalize_order_records(delivered).where(F.col("order_ts").isNotNull())
-    full = {r.w: r.n for r in ol.groupBy(F.date_trunc("hour", "order_ts").alias("w"))
+    full = {r.w: r.n for r in ol.groupBy(hour_start("order_ts").alias("w"))
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     # A closed window never counts more than all its rows; only rows arriving too late are missing.
     for r in got.collect():
