@@ -108,17 +108,19 @@ def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: st
     spark = order_lines.sparkSession
     written = []
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures, failure = [], None
+        futures, failure, frames = [], None, {}
         for _, table, fn in chosen:
             try:
-                futures.append((table, pool.submit(stage_version, fn(order_lines, codes), root, table)))
+                frames[table] = fn(order_lines, codes)
+                futures.append((table, pool.submit(stage_version, frames[table], root, table)))
             except Exception as exc:  # a report that cannot even be planned ends the run here
                 failure = exc
                 break
         try:
             for table, fut in futures:
                 path, n_rows = fut.result()
-                written.append((table, commit_version(spark, root, table, path, n_rows, mode)))
+                written.append((table, commit_version(spark, root, table, path, n_rows, mode,
+                                                      schema=frames[table].schema)))
         except BaseException:
             for _, fut in futures:
                 fut.cancel()

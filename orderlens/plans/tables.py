@@ -15,6 +15,7 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -30,6 +31,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("tag", T.StringType()),
+    T.StructField("options", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -55,33 +58,41 @@ def is_committed(spark: SparkSession, root: str, name: str) -> bool:
     return bool(_manifest(spark, root, name))
 
 
-def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> tuple[str, int]:
+def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
+                  options: dict | None = None) -> tuple[str, int]:
     """Write ``df`` as a new, not yet visible data folder of table ``name``.
 
     Returns the folder and its row count (from the written files' metadata).
-    Until :func:`commit_version` records it, no reader sees it.
+    Until :func:`commit_version` records it, no reader sees it.  ``options``
+    go to the writer unchanged (compression, row-group size, ...).
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = f"{table_path(root, name)}/v-{version}"
-    df.write.format(fmt).mode("errorifexists").save(path)
+    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
     return path, spark.read.format(fmt).load(path).count()
 
 
 def commit_version(spark: SparkSession, root: str, name: str, path: str, n_rows: int, mode: str = "append",
-                   fmt: str = "parquet", tag: str | None = None) -> int:
-    """Make a staged data folder visible: append one row to the table's manifest."""
+                   fmt: str = "parquet", tag: str | None = None, options: dict | None = None,
+                   schema: T.StructType | None = None) -> int:
+    """Make a staged data folder visible: append one row to the table's manifest.
+
+    The writer options and the schema are recorded so that text formats (CSV,
+    JSON) read back with their header handling and column types.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     version = path.rsplit("/v-", 1)[-1]
-    entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"), tag)]
+    entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"), tag,
+              json.dumps(options or {}), schema.json() if schema is not None else None)]
     (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{table_path(root, name)}/_manifest"))
     return n_rows
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt: str = "parquet",
-                tag: str | None = None) -> int:
+                tag: str | None = None, options: dict | None = None) -> int:
     """Write ``df`` as one committed version of table ``name``; return the rows written.
 
     ``mode="append"`` keeps the rows already there (and creates an absent table);
@@ -96,8 +107,8 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt:
         done = [r for r in _manifest(spark, root, name) if r.tag == tag]
         if done:
             return done[-1].n_rows
-    path, n_rows = stage_version(df, root, name, fmt)
-    return commit_version(spark, root, name, path, n_rows, mode, fmt, tag)
+    path, n_rows = stage_version(df, root, name, fmt, options)
+    return commit_version(spark, root, name, path, n_rows, mode, fmt, tag, options, df.schema)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,8 +116,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     live = _live(_manifest(spark, root, name))
     if not live:
         raise FileNotFoundError(f"no committed table {name!r} under {root}")
-    fmt = live[-1].format
-    return spark.read.format(fmt).load([r.path for r in live])
+    last = live[-1]
+    reader = spark.read.format(last.format).options(**json.loads(last.options or "{}"))
+    if last.schema:
+        reader = reader.schema(T.StructType.fromJson(json.loads(last.schema)))
+    return reader.load([r.path for r in live])
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:

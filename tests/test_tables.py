@@ -110,3 +110,14 @@ def test_reports_on_current_items_equal_plain_run_without_versions(spark, scratc
         a = tables.read_table(spark, f"{scratch}/plain", table)
         b = tables.read_table(spark, f"{scratch}/current", table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
+def test_formats_and_writer_options(spark, scratch, fmt):
+    df = spark.range(4).selectExpr("cast(id as string) AS city", "id AS n_count")
+    options = {"header": "true"} if fmt == "csv" else {"compression": "gzip"} if fmt == "json" else {}
+    tables.write_table(df, scratch, "t", "append", fmt=fmt, options=options)
+    tables.write_table(df, scratch, "t", "append", fmt=fmt, options=options)
+    back = tables.read_table(spark, scratch, "t")
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.union(df).collect()))
