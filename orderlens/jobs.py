@@ -2,10 +2,10 @@
 (``order_records``, ``order_documents``, ``country_codes``, ``access_logs``) and
 returns a lazy DataFrame of its result.
 
-Jobs that write take ``out_root``, a folder every executor can reach.  When it
-is omitted they write under the session's checkpoint folder
-(``spark.checkpoint.dir``), in a fresh sub-folder per call so that repeated
-calls never see each other's output.
+Jobs that write take ``out_root``, a folder every executor can reach, and
+write their tables directly under it.  When it is omitted they write under the
+session's checkpoint folder (``spark.checkpoint.dir``), in a fresh sub-folder
+per call so that repeated calls never see each other's output.
 """
 
 from __future__ import annotations
@@ -42,21 +42,23 @@ def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def output_root(spark: SparkSession, job: str, out_root: str | None = None) -> str:
-    """A fresh folder for one call of ``job``.
+    """Where ``job`` writes its tables.
 
-    Uses ``out_root`` if given, else the session's checkpoint folder.  Only a
+    ``out_root`` when given, used as it is, so repeated runs append to or
+    overwrite the same tables.  Otherwise a fresh sub-folder of the session's
+    checkpoint folder, so ad hoc calls never see each other's output; only a
     local-mode session without one gets a temporary folder, set as its
-    checkpoint folder; on a cluster the setting is required.
+    checkpoint folder.  On a cluster the setting is required.
     """
-    if out_root is None:
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            if not spark.sparkContext.master.startswith("local"):
-                raise ValueError("set spark.checkpoint.dir to a shared folder or pass out_root")
-            base = tempfile.mkdtemp(prefix="orderlens-")
-            spark.sparkContext.setCheckpointDir(base)
-        out_root = base
-    return f"{out_root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    if out_root is not None:
+        return out_root.rstrip("/")
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder or pass out_root")
+        base = tempfile.mkdtemp(prefix="orderlens-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 # ---------------------------------------------------------------- ingest and scans

@@ -39,8 +39,8 @@ def test_uncommitted_data_is_invisible(spark, scratch):
 
 def test_sink_jobs(spark, sf001, scratch):
     once = jobs.orders_by_store_city(spark, sf001)
-    appended = jobs.sink_append_report(spark, sf001, out_root=scratch)
-    overwritten = jobs.sink_overwrite_report(spark, sf001, out_root=scratch)
+    appended = jobs.sink_append_report(spark, sf001, out_root=f"{scratch}/append")
+    overwritten = jobs.sink_overwrite_report(spark, sf001, out_root=f"{scratch}/overwrite")
     assert appended.count() == 2 * once.count()
     assert appended.exceptAll(once.unionAll(once)).count() == 0
     assert overwritten.exceptAll(once).count() == 0 and overwritten.count() == once.count()
@@ -121,3 +121,11 @@ def test_formats_and_writer_options(spark, scratch, fmt):
     back = tables.read_table(spark, scratch, "t")
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.union(df).collect()))
+
+
+def test_job_runs_share_a_given_root(spark, sf001, scratch):
+    first = {r.report: r.n_rows for r in jobs.run_all_reports(spark, sf001, out_root=scratch).collect()}
+    jobs.run_all_reports(spark, sf001, out_root=scratch, mode="append")
+    assert tables.read_table(spark, scratch, "order_count_by_date").count() == 2 * first["order_count_by_date"]
+    jobs.run_all_reports(spark, sf001, out_root=scratch, mode="overwrite")
+    assert tables.read_table(spark, scratch, "order_count_by_date").count() == first["order_count_by_date"]
