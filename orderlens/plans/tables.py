@@ -128,6 +128,11 @@ def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def live_versions(spark: SparkSession, root: str, name: str) -> list:
+    """Manifest rows of the versions a reader sees now: the last overwrite and the appends after it."""
+    return _live(_manifest(spark, root, name))
+
+
 def committed_rows(spark: SparkSession, root: str, name: str) -> int:
     """Row count of the committed table, from the manifest (no data scan)."""
     return sum(r.n_rows for r in _live(_manifest(spark, root, name)))

@@ -22,7 +22,7 @@ from orderlens.functions.predicates import shipped_early
 from orderlens.operators.current import latest_versions
 from orderlens.operators.kpis import finish_kpis, kpi_partials, perfect_order_index_of
 from orderlens.operators.metrics import rollup_to_codes
-from orderlens.plans.tables import read_table, table_path, write_table
+from orderlens.plans.tables import live_versions, read_table, table_path, write_table
 from orderlens.schema import ORDER_LINE_NAMES
 from orderlens.sources.documents import parse_order_documents, quarantined_documents
 from orderlens.sources.records import normalize_order_records, with_order_lines
@@ -76,23 +76,28 @@ def start_ingest_access_logs(logs: DataFrame, root: str, checkpoint: str, trigge
 # ---------------------------------------------------------------- current items and dedupe
 
 def start_current_order_items(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                              table: str = "current_order_items", compact_every: int = 100) -> StreamingQuery:
+                              table: str = "current_order_items", compact_ratio: float = 0.5) -> StreamingQuery:
     """Keep a current order-item table from the arriving export.
 
     Each micro-batch reduces its rows to the newest version per item and
     appends them (tagged with the batch id, so a replayed batch is not added
     twice); the table's readers (:func:`read_current_order_items`) keep the
     greatest ``updated_at`` per item, so a late, older version never replaces
-    a newer one and repeats change nothing.  Every ``compact_every`` batches
-    the table is rewritten with one row per item; that rewrite costs a pass
-    over the whole table, so the interval trades read cost against write cost.
+    a newer one and repeats change nothing.  Once the rows appended since the
+    last compaction exceed ``compact_ratio`` times the compacted table, the
+    table is rewritten with one row per item; the rewrites therefore cost a
+    bounded multiple of the data however long the stream runs.
     """
     lines = normalize_order_records(records)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_table(latest_versions(batch), root, table, "append", tag=f"batch-{batch_id}")
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            write_table(read_current_order_items(batch.sparkSession, root, table), root, table, "overwrite",
+        live = live_versions(spark, root, table)
+        compacted = live[0].n_rows if live and live[0].mode == "overwrite" else 0
+        appended = sum(r.n_rows for r in live if r.mode == "append")
+        if appended > compact_ratio * compacted and len(live) > 1:
+            write_table(read_current_order_items(spark, root, table), root, table, "overwrite",
                         tag=f"compact-{batch_id}")
     return _start(lines, "current_order_items", checkpoint, handle, trigger=trigger)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import hour_start
 from orderlens.operators import demand, kpis, shipping
 from orderlens.operators.current import current_order_items
-from orderlens.plans.tables import read_stream_table, read_table
+from orderlens.plans.tables import live_versions, read_stream_table, read_table
 from orderlens.sources.documents import parse_order_documents, quarantined_documents
 from orderlens.sources.records import normalize_order_records
 from orderlens.streaming import jobs as sjobs
@@ -64,6 +64,9 @@ def test_stream_current_items_and_dedupe(spark, scratch, raw):
     _two_waves(spark, raw, f"{scratch}/in", sjobs.start_current_order_items, sources.order_records_stream,
                root, f"{scratch}/cp1")
     _same(sjobs.read_current_order_items(spark, root), current_order_items(normalize_order_records(raw)))
+    live = live_versions(spark, root, "current_order_items")
+    assert live[0].mode == "overwrite"  # compacted at least once
+    assert sum(r.n_rows for r in live[1:]) <= 0.5 * live[0].n_rows
     _two_waves(spark, raw, f"{scratch}/in2", sjobs.start_dedupe_order_records, sources.order_records_stream,
                root, f"{scratch}/cp2")
     _same(read_stream_table(spark, root, "order_records_deduped"), raw.distinct())
