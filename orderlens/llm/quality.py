@@ -25,43 +25,53 @@ def word_hashes(text: Column) -> Column:
     return F.transform(found, lambda word: F.xxhash64(word))
 
 
-def ngrams(hashes: Column, n: int) -> Column:
-    """64-bit hashes of every run of n words, from the hashes of the words."""
-    shifted = [F.slice(hashes, F.lit(k + 1), F.greatest(F.size(hashes) - (n - 1), F.lit(0))).alias(f"word{k}")
-               for k in range(n)]
-    return F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
+def pair_hashes(hashes: Column) -> Column:
+    """Hash of each word and the one before it, by place; the first word stands alone."""
+    return F.transform(hashes, lambda word, i: F.xxhash64(F.get(hashes, i - 1), word))
+
+
+def window_hashes(hashes: Column, pairs: Column) -> Column:
+    """Hash of each word and the four before it, by place; fewer words at the start never equal a whole window."""
+    return F.transform(pairs, lambda pair, i: F.xxhash64(F.get(hashes, i - 4), F.get(pairs, i - 2), pair))
 
 
 def repeat_words(grams: Column, ordered: Column) -> Column:
     """Words inside five-word windows that occur twice or more in the text, the first occurrence included.
 
-    `ordered` holds the windows' starts sorted by the leading bits of their
+    `ordered` holds the windows' last places sorted by the leading bits of their
     hashes, so equal windows stand side by side; full hashes decide.
     """
-    start = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    place = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
     same = lambda x, y: F.coalesce((F.shiftright(x.bitwiseXOR(y), POSITION_BITS) == 0) & (
-        F.get(grams, start(x)) == F.get(grams, start(y))), F.lit(False))
-    starts = F.transform(F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(
-        x, F.get(ordered, k + 1))), start)
+        F.get(grams, place(x)) == F.get(grams, place(y))), F.lit(False))
+    ends = F.transform(F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(
+        x, F.get(ordered, k + 1))), place)
     zero = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
-    return F.aggregate(F.sort_array(starts), zero, lambda acc, i: F.struct(
+    return F.aggregate(F.sort_array(ends), zero, lambda acc, i: F.struct(
         (acc["n"] + F.least(F.lit(WINDOW), i - acc["last"])).alias("n"), i.alias("last")))["n"]
 
 
-def with_measures(docs: DataFrame, text_col: str) -> DataFrame:
-    """`docs` with the columns `_hashes` (of its words) and `_measures` (counts that the base rules read).
+def with_value(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`rows` with one more column, computed once per row whatever reads it.
 
-    The arrays are columns of their own, so each is computed once per row.
+    The optimizer repeats an ordinary column's expression in filters and lambda
+    functions above it, where it would run once per word.
     """
+    return rows.select(*[c for c in rows.columns if c != name], F.explode_outer(F.array(value)).alias(name))
+
+
+def with_measures(docs: DataFrame, text_col: str) -> DataFrame:
+    """`docs` with the columns `_hashes` (of words), `_pairs` (of word pairs) and `_measures` (counts that the base rules read)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE_CHARACTERS))) > 0)
     packed = F.transform("_grams", lambda h, i: h.bitwiseAND(F.lit(-1 << POSITION_BITS)).bitwiseOR(i.cast("bigint")))
     repeats = F.size(F.array_distinct("_grams")) < F.size("_grams")
-    return (docs.withColumn("_hashes", word_hashes(F.col(text_col)))
-            .withColumn("_grams", ngrams(F.col("_hashes"), WINDOW))
-            .withColumn("_lines", lines)
-            .withColumn("_ordered", F.when(repeats, F.sort_array(packed)))
-            .withColumn("_measures", F.struct(
+    rows = with_value(docs, "_hashes", word_hashes(F.col(text_col)))
+    rows = with_value(rows, "_pairs", pair_hashes(F.col("_hashes")))
+    rows = with_value(rows, "_grams", window_hashes(F.col("_hashes"), F.col("_pairs")))
+    rows = with_value(rows, "_ordered", F.when(repeats, F.sort_array(packed)))
+    rows = with_value(rows, "_lines", lines)
+    return (rows.withColumn("_measures", F.struct(
                 F.size("_hashes").cast("bigint").alias("n_words"),
                 F.length(F.regexp_replace(text, SPACES, "")).cast("bigint").alias("word_chars"),
                 F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
@@ -72,7 +82,7 @@ def with_measures(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def bucket(code: Column, buckets: int) -> Column:
-    return F.pmod(code, F.lit(buckets)).cast("int")
+    return code.bitwiseAND(F.lit(buckets - 1)).cast("int")
 
 
 def trusted_sample(labels: DataFrame, docs_id: str, limit: int) -> DataFrame:
@@ -88,10 +98,11 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, *, id_col: str, text_col: st
     task, and exactly `buckets` numbers reach the plan however large the corpus.
     Without trusted words every ratio is zero.
     """
-    hashes = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
-    grams = hashes.select("id", F.concat("words", ngrams(F.col("words"), 2)).alias("grams"))
-    counts = (grams.join(F.broadcast(trusted), F.col("id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().cast("bigint").alias("is_trusted"), F.explode("grams").alias("gram"))
+    hashes = with_value(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "words", word_hashes(F.col("text")))
+    grams = (hashes.join(F.broadcast(trusted), F.col("id") == F.col("trusted_id"), "left")
+             .select(F.col("trusted_id").isNotNull().cast("bigint").alias("is_trusted"),
+                     F.explode_outer(F.concat("words", pair_hashes(F.col("words")))).alias("gram")))
+    counts = (grams.where("gram IS NOT NULL")
               .groupBy(bucket(F.col("gram"), buckets).alias("bucket"))
               .agg(F.count("*").alias("corpus"), F.sum("is_trusted").alias("trusted")).collect())
     all_corpus, all_trusted = sum(r.corpus for r in counts), sum(r.trusted for r in counts)
@@ -118,15 +129,16 @@ def assess_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     repeated rows get equal verdicts; an empty table gives an empty result; a
     column of `docs` named `quality` is replaced.
     """
+    if buckets & (buckets - 1):
+        raise ValueError("buckets must be a power of two")
     trusted = trusted_sample(labels, id_col, max_trusted)
     ratios = fit_ratios(docs, trusted, id_col=id_col, text_col=text_col, buckets=buckets)
 
-    total = F.aggregate(F.concat("_hashes", ngrams(F.col("_hashes"), 2)), F.lit(0).cast("bigint"),
-                        lambda acc, gram: acc + F.get(ratios, bucket(gram, buckets)))
+    total = lambda hashes: F.aggregate(hashes, F.lit(0), lambda acc, code: acc + F.get(ratios, bucket(code, buckets)))
     m = lambda name: F.col("_measures")[name]
     failed = (m("n_words") < min_words) | (100 * m("n_repeat_words") > max_repeat_percent * m("n_words"))
-    return (with_measures(docs, text_col)
-            .withColumn("_score", total / F.greatest(2 * m("n_words") - 1, F.lit(1)) / 100)
-            .withColumn("quality", F.col("_measures").withField("score", F.col("_score")).withField(
-                "base_failed", failed).withField("kept", ~failed & (F.col("_score") >= threshold)))
-            .drop("_hashes", "_measures", "_score"))
+    rows = with_value(with_measures(docs, text_col), "_score", (total("_hashes") + total("_pairs")) / F.greatest(
+        2 * m("n_words"), F.lit(1)) / 100)
+    verdict = F.col("_measures").withField("score", F.col("_score")).withField("base_failed", failed).withField(
+        "kept", ~failed & (F.col("_score") >= threshold))
+    return with_value(rows, "quality", verdict).drop("_hashes", "_pairs", "_measures", "_score")
