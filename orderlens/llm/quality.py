@@ -17,6 +17,8 @@ SPACE_CHARACTERS = " \t\n\v\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 POSITION_BITS = 24
+#: Added to observed and expected counts, so that rare words say little.
+PRIOR = 10
 
 
 def word_hashes(text: Column) -> Column:
@@ -92,7 +94,7 @@ def trusted_sample(labels: DataFrame, docs_id: str, limit: int) -> DataFrame:
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame, *, id_col: str, text_col: str, buckets: int) -> Column:
-    """The log of (trusted share / corpus share) of every bucket, in hundredths, as one constant array.
+    """The log of (count in trusted documents / count expected there from the whole corpus) of every bucket, in hundredths, as one constant array.
 
     Counts cover every document.  Partial sums leave at most `buckets` rows per
     task, and exactly `buckets` numbers reach the plan however large the corpus.
@@ -107,17 +109,15 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, *, id_col: str, text_col: st
               .agg(F.count("*").alias("corpus"), F.sum("is_trusted").alias("trusted")).collect())
     all_corpus, all_trusted = sum(r.corpus for r in counts), sum(r.trusted for r in counts)
     ratios = [0] * buckets
-    if all_trusted:
-        unseen = math.log((all_corpus + buckets) / (all_trusted + buckets))
-        ratios = [round(100 * unseen)] * buckets
-        for r in counts:
-            ratios[r.bucket] = round(100 * (math.log((r.trusted + 1) / (r.corpus + 1)) + unseen))
+    for r in counts:
+        expected = r.corpus * all_trusted / all_corpus
+        ratios[r.bucket] = round(100 * math.log((r.trusted + PRIOR) / (expected + PRIOR)))
     # A constant text, split once while the query is planned: array literals of this size are slow to build.
     return F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<int>")
 
 
 def assess_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                   min_words: int = 10, max_repeat_percent: int = 20, threshold: float = -0.06,
+                   min_words: int = 10, max_repeat_percent: int = 20, threshold: float = -0.08,
                    buckets: int = 1 << 14, max_trusted: int = 20_000) -> DataFrame:
     """All columns of `docs`, and a struct `quality` with the counts, score and verdict of each row.
 
