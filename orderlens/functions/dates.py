@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # "1/31/2018 22:56", and ISO "2018-01-31 22:56:00".
 US_PATTERN = "M/d/yyyy H:mm"
 ISO_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# The parser itself takes more digits than the patterns show.
+US_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # The epoch as a wall clock; cast from text so that no time zone is involved.
 _EPOCH = "1970-01-01 00:00:00"
@@ -27,10 +30,8 @@ def parse_order_time(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     in_utc = F.concat(c, F.lit(" UTC"))
-    instant = F.coalesce(
-        F.try_to_timestamp(in_utc, F.lit(f"{US_PATTERN} VV")),
-        F.try_to_timestamp(in_utc, F.lit(f"{ISO_PATTERN} VV")),
-    )
+    instant = (F.when(c.rlike(US_SHAPE), F.try_to_timestamp(in_utc, F.lit(f"{US_PATTERN} VV")))
+               .when(c.rlike(ISO_SHAPE), F.try_to_timestamp(in_utc, F.lit(f"{ISO_PATTERN} VV"))))
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 

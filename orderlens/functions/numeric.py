@@ -20,14 +20,21 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
 
 
+# Digits with an optional sign, fraction and exponent; spaces around them are allowed.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def text_to_number(text: Column, dtype) -> Column:
     """Type a number that arrived as text; text that is no number gives NULL.
 
     Integer columns accept integral values written with a fraction or an
     exponent ("4.0", "4e0") and reject fractional ones ("4.5"); other types use
-    ``try_cast``.
+    ``try_cast``.  Type suffixes ("12.5d"), "NaN" and "Infinity" are no numbers.
     """
     name = dtype.simpleString() if hasattr(dtype, "simpleString") else str(dtype)
+    if name == "string":
+        return text
+    text = F.when(text.rlike(NUMBER_PATTERN), text)
     if name in ("int", "bigint", "smallint", "tinyint"):
         exact = text.try_cast(name)
         as_decimal = F.trim(text).try_cast("decimal(38,9)")

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import approx, current, demand, kpis, lines, quality, risk, sales, shipping, traffic
 from orderlens.plans import reports, sql, tables
@@ -177,72 +178,86 @@ def sql_over_results(spark: SparkSession, tables_dir: str, out_root: str | None
 
 # ---------------------------------------------------------------- the seventeen reports
 
-def late_shipments_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.late_shipments_by_country(order_lines(spark, tables_dir), country_codes(spark, tables_dir))
+def report_rows(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
+    """The rows of one of the seventeen reports, by its name in ``plans.reports.REPORTS`` (lazy, nothing is written)."""
+    compute = next(f for name, _, f in reports.REPORTS if name == report)
+    return compute(order_lines(spark, tables_dir), country_codes(spark, tables_dir))
 
 
-def shipping_delay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.shipping_delay_by_country(order_lines(spark, tables_dir))
+def append_report(spark: SparkSession, tables_dir: str, report: str, out_root: str | None) -> DataFrame:
+    """Append one report to its result table and return the rows of this run."""
+    table = next(t for name, t, _ in reports.REPORTS if name == report)
+    return tables.append_and_read(report_rows(spark, tables_dir, report), output_root(spark, report, out_root), table)
 
 
-def late_shipments_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.late_shipments_by_city(order_lines(spark, tables_dir))
+def late_shipments_by_country(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "late_shipments_by_country", out_root)
 
 
-def orders_by_country_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.orders_by_country_category(order_lines(spark, tables_dir))
+def shipping_delay_by_country(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "shipping_delay_by_country", out_root)
 
 
-def avg_price_by_country_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.avg_price_by_country_category(order_lines(spark, tables_dir))
+def late_shipments_by_city(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "late_shipments_by_city", out_root)
 
 
-def avg_benefit_by_store_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.avg_benefit_by_store_category(order_lines(spark, tables_dir))
+def orders_by_country_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "orders_by_country_category", out_root)
 
 
-def orders_by_store_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.orders_by_store_city(order_lines(spark, tables_dir))
+def avg_price_by_country_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    rows = append_report(spark, tables_dir, "avg_price_by_country_category", out_root)
+    return rows.orderBy(F.asc_nulls_first("country"), F.asc_nulls_first("category"))
 
 
-def avg_benefit_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.avg_benefit_by_category(order_lines(spark, tables_dir))
+def avg_benefit_by_store_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    rows = append_report(spark, tables_dir, "avg_benefit_by_store_category", out_root)
+    return rows.orderBy(F.asc_nulls_first("city"), F.asc_nulls_first("category"))
 
 
-def orders_by_segment_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.orders_by_segment_hour(order_lines(spark, tables_dir))
+def orders_by_store_city(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "orders_by_store_city", out_root)
 
 
-def orders_by_hour_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.orders_by_hour_category(order_lines(spark, tables_dir))
+def avg_benefit_by_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "avg_benefit_by_category", out_root)
 
 
-def orders_by_month_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.orders_by_month_category(order_lines(spark, tables_dir))
+def orders_by_segment_hour(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "orders_by_segment_hour", out_root)
 
 
-def orders_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demand.orders_by_year_month(order_lines(spark, tables_dir))
+def orders_by_hour_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "orders_by_hour_category", out_root)
 
 
-def avg_sales_by_discount_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.avg_sales_by_discount_band(order_lines(spark, tables_dir))
+def orders_by_month_category(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "orders_by_month_category", out_root)
 
 
-def customer_order_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.customer_order_cycle(order_lines(spark, tables_dir))
+def orders_by_year_month(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "orders_by_year_month", out_root)
 
 
-def supplier_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.supplier_response_time(order_lines(spark, tables_dir))
+def avg_sales_by_discount_band(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "avg_sales_by_discount_band", out_root)
 
 
-def perfect_order_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.perfect_order_index(order_lines(spark, tables_dir))
+def customer_order_cycle(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "customer_order_cycle", out_root)
 
 
-def late_percentage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.late_percentage_by_country(order_lines(spark, tables_dir), country_codes(spark, tables_dir))
+def supplier_response_time(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "supplier_response_time", out_root)
+
+
+def perfect_order_index(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "perfect_order_index", out_root)
+
+
+def late_percentage_by_country(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    return append_report(spark, tables_dir, "late_percentage_by_country", out_root)
 
 
 # ---------------------------------------------------------------- variants and further reports
@@ -355,18 +370,20 @@ def late_shipment_risk_model(spark: SparkSession, tables_dir: str, out_root: str
     return tables.read_table(spark, root, "late_risk_scores")
 
 
-def ingest_order_csv_export(spark: SparkSession, export_path: str) -> DataFrame:
-    """Canonical order lines from an export delivered as CSV under the source field names."""
-    return records.read_order_csv(spark, export_path)
+def ingest_order_csv_export(spark: SparkSession, export_path: str, out_root: str | None = None) -> DataFrame:
+    """Type an export delivered as CSV under the source field names and write it as table ``order_lines``."""
+    root = output_root(spark, "ingest_order_csv_export", out_root)
+    tables.write_table(records.read_order_csv(spark, export_path), root, "order_lines", "overwrite")
+    return tables.read_table(spark, root, "order_lines")
 
 
-def ingest_order_json_lines(spark: SparkSession, export_path: str, quarantine_root: str | None = None) -> DataFrame:
-    """Canonical order lines from an export delivered as JSON Lines; non-object lines are quarantined."""
+def ingest_order_json_lines(spark: SparkSession, export_path: str, out_root: str | None = None) -> DataFrame:
+    """Type an export delivered as JSON Lines and write it as table ``order_lines``; other lines are quarantined."""
     good, bad = records.read_order_json_lines(spark, export_path)
-    root = output_root(spark, "ingest_order_json_lines", quarantine_root)
+    root = output_root(spark, "ingest_order_json_lines", out_root)
     tables.write_table(bad, root, "order_json_quarantine", "overwrite")
-    return good
-
+    tables.write_table(good, root, "order_lines", "overwrite")
+    return tables.read_table(spark, root, "order_lines")
 
 
 # ---------------------------------------------------------------- report steps, line by line

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.metrics import MAX_BROADCAST_ROWS, fits_broadcast
 from orderlens.schema import ORDER_LINE_NAMES
 from orderlens.sources.documents import parse_order_documents
 
@@ -54,8 +53,7 @@ def documents_as_order_lines(parsed_docs: DataFrame) -> DataFrame:
     return parsed_docs.where(F.col("order_item_id").isNotNull()).select(*cols, "doc_id")
 
 
-def merge_documents(current: DataFrame, order_documents: DataFrame,
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def merge_documents(current: DataFrame, order_documents: DataFrame) -> DataFrame:
     """Upsert order documents into current items.
 
     Per item the newest document wins (latest ``received_at``, then the larger
@@ -63,34 +61,19 @@ def merge_documents(current: DataFrame, order_documents: DataFrame,
     ``updated_at``, and items known only from documents are inserted.  A winning
     document supplies every column, so a key it lacks becomes NULL.
 
-    The documents are reduced to one per item first.  When their item ids are
-    few enough to broadcast (checked), only the stored rows of those items are
-    shuffled: the rest of the current table passes through untouched, without
-    an exchange.  Otherwise stored rows and documents are unioned and ranked in
-    one window, which shuffles the current table once.
+    The documents are reduced to one per item first, then stored rows and
+    documents meet in one full join on the item.
     """
     docs = documents_as_order_lines(parse_order_documents(order_documents))
-    latest_docs = latest_doc_per_item(docs)
-    stored = current.select(*ORDER_LINE_NAMES)
-    ids = latest_docs.select("order_item_id")
-    if fits_broadcast(ids, max_broadcast_rows):
-        ids = F.broadcast(ids)
-        untouched = stored.join(ids, "order_item_id", "left_anti")
-        touched = stored.join(ids, "order_item_id", "left_semi")
-        return untouched.unionByName(_pick_winners(touched, latest_docs))
-    return _pick_winners(stored, latest_docs)
+    line = lambda: F.struct(*ORDER_LINE_NAMES)
+    newest = latest_doc_per_item(docs).select("order_item_id", line().alias("sent"))
+    stored = current.select("order_item_id", line().alias("stored"))
+    sent_wins = F.col("stored").isNull() | (F.col("sent.updated_at") > F.col("stored.updated_at"))
+    return stored.join(newest, "order_item_id", "full").select(
+        F.when(sent_wins, F.col("sent")).otherwise(F.col("stored")).alias("line")).select("line.*")
 
 
 def latest_doc_per_item(docs: DataFrame) -> DataFrame:
     """The newest document of each item: latest arrival, then the larger document id."""
     w = Window.partitionBy("order_item_id").orderBy(F.col("updated_at").desc(), F.col("doc_id").desc())
     return docs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def _pick_winners(stored: DataFrame, latest_docs: DataFrame) -> DataFrame:
-    """Per item, the stored row unless a document arrived strictly after it."""
-    a = stored.select(*ORDER_LINE_NAMES, F.lit(None).cast("bigint").alias("doc_id"), F.lit(1).alias("_stored"))
-    b = latest_docs.select(*ORDER_LINE_NAMES, "doc_id", F.lit(0).alias("_stored"))
-    w = Window.partitionBy("order_item_id").orderBy(F.col("updated_at").desc(), F.col("_stored").desc())
-    ranked = a.unionByName(b).withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") == 1).select(*ORDER_LINE_NAMES)

@@ -15,7 +15,7 @@ from orderlens.functions.predicates import (
     is_good,
     shipped_early,
 )
-from orderlens.operators.metrics import bounded_broadcast, rollup_to_codes
+from orderlens.operators.metrics import rollup_to_codes
 from orderlens.schema import CANCELED
 from orderlens.sources.records import duckdb_parse_time, with_order_lines
 
@@ -77,7 +77,7 @@ def good_or_bad_lines(order_lines: DataFrame) -> DataFrame:
 
 def lines_with_country_code(order_lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Each line paired with every lookup row of exactly its country (checked broadcast)."""
-    lookup = bounded_broadcast(codes.select("country", "ioc").where(F.col("country").isNotNull()))
+    lookup = codes.select("country", "ioc").where(F.col("country").isNotNull())
     return order_lines.join(lookup, order_lines["order_country"] == lookup["country"], "inner").drop("country")
 
 

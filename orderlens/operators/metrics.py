@@ -1,31 +1,10 @@
-"""Reusable shapes: checked broadcast of small tables, per-code rollups, counts."""
+"""Reusable shapes: per-code rollups and counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.  The country lookup
-# is a hand-made table of a few dozen rows; a lookup past this size is joined
-# with a shuffle instead.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large ``df`` turns out to be; past the bound the join is left to the planner
-    (sort-merge with adaptive skew handling).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def count_by(df: DataFrame, *keys: Column | str, name: str = "n_count") -> DataFrame:
     """Row count per key combination; NULL keys form their own groups."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -43,6 +22,6 @@ def rollup_to_codes(per_country: DataFrame, codes: DataFrame, sums: list[str],
     so the join and the per-code sum touch only a few rows whatever the data
     size and however skewed the countries are.
     """
-    lookup = bounded_broadcast(codes.select("country", "ioc").where(F.col("country").isNotNull()))
+    lookup = codes.select("country", "ioc").where(F.col("country").isNotNull())
     paired = per_country.join(lookup, per_country[country_col] == lookup["country"], "inner")
     return paired.groupBy("ioc").agg(*[F.sum(c).alias(c) for c in sums])

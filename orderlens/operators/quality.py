@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import calendar_days, parse_order_time
-from orderlens.operators.metrics import bounded_broadcast
 from orderlens.schema import KNOWN_STATUSES
 from orderlens.sources.documents import DUCK_IS_OBJECT, document_flags, duck_document_value
 from orderlens.sources.records import duckdb_parse_time
@@ -48,8 +47,7 @@ def order_record_quality_report(raw: DataFrame, codes: DataFrame) -> DataFrame:
         _n(F.col("days_scheduled").isNull() | F.col("days_real").isNull()).alias("days_missing"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    known = bounded_broadcast(codes.select(F.col("country").alias("_known")).where(F.col("_known").isNotNull())
-                              .distinct())
+    known = codes.select(F.col("country").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     matched = per_country.join(known, per_country["order_country"] == known["_known"], "left")
     unmatched = F.when(F.col("order_country").isNotNull() & F.col("_known").isNull(), F.col("_rows"))
     totals = matched.agg(

@@ -19,8 +19,10 @@ from orderlens.plans.tables import (
     commit_version,
     committed_rows,
     is_committed,
+    last_run,
     read_table,
     stage_version,
+    start_run,
     write_table,
 )
 
@@ -84,21 +86,14 @@ def stage_report_input(order_lines: DataFrame, root: str, table: str = "_report_
 
     Seventeen reports then scan this narrow table instead of re-reading and
     re-parsing the export, and a lost executor recomputes from it rather than
-    from the export.  An input with fewer partitions than the cluster has
-    cores (a small export in one file) is spread first, so the reports run in
-    parallel; a large input is written as it is partitioned, with no shuffle.
+    from the export.
     """
-    spark = order_lines.sparkSession
-    df = order_lines.select(*REPORT_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    write_table(df, root, table, "overwrite")
-    return read_table(spark, root, table)
+    write_table(order_lines.select(*REPORT_COLUMNS), root, table, "overwrite")
+    return read_table(order_lines.sparkSession, root, table)
 
 
 def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str,
-                   chosen: list[tuple[str, str, Report]], parallel: int) -> list[tuple[str, int]]:
+                   chosen: list[tuple[str, str, Report]], parallel: int, run: str | None) -> list[tuple[str, int]]:
     """Compute the chosen reports concurrently, then commit them in order.
 
     Data folders are written in parallel but become visible one by one in
@@ -119,7 +114,7 @@ def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: st
         try:
             for table, fut in futures:
                 path, n_rows = fut.result()
-                written.append((table, commit_version(spark, root, table, path, n_rows, mode,
+                written.append((table, commit_version(spark, root, table, path, n_rows, mode, tag=run,
                                                       schema=frames[table].schema)))
         except BaseException:
             for _, fut in futures:
@@ -147,23 +142,26 @@ def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: s
         raise ValueError("mode must be 'append' or 'overwrite'")
     spark = order_lines.sparkSession
     lines = stage_report_input(order_lines, root) if stage else order_lines
-    written = _write_reports(lines, codes, root, mode, REPORTS, parallel)
+    written = _write_reports(lines, codes, root, mode, REPORTS, parallel, start_run(spark, root, mode))
     return spark.createDataFrame(written, RUN_SCHEMA)
 
 
 def resume_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, stage: bool = False,
                        parallel: int = DEFAULT_PARALLEL) -> DataFrame:
-    """Finish an interrupted overwrite run: write only the tables with no committed version.
+    """Finish the run that started last under ``root``: write only the tables that it did not commit.
 
-    A table whose write was cut short has no commit and is written again;
-    committed tables are left untouched.  Returns ``(report, n_rows, rewritten)``.
+    Commits of earlier runs do not count.  A table whose write was cut short has
+    no commit and is written again; tables that the run committed are left
+    untouched.  Where no start of a run is recorded, any commit counts and
+    missing tables are overwritten.  Returns ``(report, n_rows, rewritten)``.
     """
     spark: SparkSession = order_lines.sparkSession
-    missing = [r for r in REPORTS if not is_committed(spark, root, r[1])]
+    run, mode = last_run(spark, root) or (None, "overwrite")
+    missing = [r for r in REPORTS if not is_committed(spark, root, r[1], run)]
     rewritten = {}
     if missing:
         lines = stage_report_input(order_lines, root) if stage else order_lines
-        rewritten = dict(_write_reports(lines, codes, root, "overwrite", missing, parallel))
+        rewritten = dict(_write_reports(lines, codes, root, mode, missing, parallel, run))
     out = [(t, rewritten[t], True) if t in rewritten else (t, committed_rows(spark, root, t), False)
            for _, t, _ in REPORTS]
     return spark.createDataFrame(out, RESUME_SCHEMA)

@@ -5,7 +5,8 @@ A table ``<root>/<name>`` holds one data folder per write and a small manifest
 A write first lets Spark's committer finish its data folder, and only then
 appends the manifest row that makes it visible.  Readers go through
 :func:`read_table`, which reads the latest overwrite and the appends after it,
-so they see the old table or the new one and never a partial write.  A data
+so they see the old table or the new one and never a partial write.  Writes
+count in the order in which they commit, whenever they started.  A data
 folder left by a stopped job has no manifest row and is never read.  Append-only
 streams use Spark's file sink instead, whose own log plays the same part.
 
@@ -35,6 +36,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("schema", T.StringType()),
 ])
 
+RUN_SCHEMA = "started string, run string, mode string"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -53,9 +56,9 @@ def _live(entries: list) -> list:
     return entries[last_overwrite:]
 
 
-def is_committed(spark: SparkSession, root: str, name: str) -> bool:
-    """True when at least one write of the table has committed."""
-    return bool(_manifest(spark, root, name))
+def is_committed(spark: SparkSession, root: str, name: str, tag: str | None = None) -> bool:
+    """True when at least one write of the table (with this ``tag``, if given) has committed."""
+    return any(tag is None or r.tag == tag for r in _manifest(spark, root, name))
 
 
 def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
@@ -83,7 +86,7 @@ def commit_version(spark: SparkSession, root: str, name: str, path: str, n_rows:
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    version = path.rsplit("/v-", 1)[-1]
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     entry = [(version, mode, path, fmt, n_rows, time.strftime("%Y-%m-%dT%H:%M:%S"), tag,
               json.dumps(options or {}), schema.json() if schema is not None else None)]
     (spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
@@ -111,6 +114,30 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt:
     return commit_version(spark, root, name, path, n_rows, mode, fmt, tag, options, df.schema)
 
 
+def append_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Append ``df`` to table ``name`` and return the rows of this write, read back from it."""
+    path, n_rows = stage_version(df, root, name)
+    commit_version(df.sparkSession, root, name, path, n_rows, schema=df.schema)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def start_run(spark: SparkSession, root: str, mode: str) -> str:
+    """Record the start of a run that writes several tables under ``root``; returns the id that tags its writes."""
+    run = uuid.uuid4().hex
+    (spark.createDataFrame([(f"{time.time_ns():020d}", run, mode)], RUN_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{root.rstrip('/')}/_runs"))
+    return run
+
+
+def last_run(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    """Id and mode of the run that started last under ``root``."""
+    try:
+        row = spark.read.schema(RUN_SCHEMA).json(f"{root.rstrip('/')}/_runs").orderBy("started", ascending=False).first()
+    except AnalysisException:
+        return None
+    return (row.run, row.mode) if row else None
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The committed rows of table ``name``; raises ``FileNotFoundError`` if it has none."""
     live = _live(_manifest(spark, root, name))

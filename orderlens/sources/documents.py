@@ -15,12 +15,9 @@ from pyspark.sql import types as T
 from orderlens.functions.dates import parse_order_time
 from orderlens.functions.numeric import text_to_number
 from orderlens.schema import ORDER_LINE_COLUMNS, SOURCE_FIELDS, require_columns
-from orderlens.sources.records import duckdb_parse_time, is_json_object
+from orderlens.sources.records import duckdb_parse_time, parse_json_object
 
-_BODY_SCHEMA = T.StructType(
-    [T.StructField(src, T.StringType(), True) for src, _ in SOURCE_FIELDS]
-    + [T.StructField("_corrupt", T.StringType(), True)]
-)
+_BODY_SCHEMA = T.StructType([T.StructField(src, T.StringType(), True) for src, _ in SOURCE_FIELDS])
 _TYPES = {name: dtype for name, dtype, _ in ORDER_LINE_COLUMNS}
 
 # Columns of a parsed document: the document id and arrival time, then the order line.
@@ -31,8 +28,8 @@ DOCUMENT_LINE_NAMES = ["doc_id", "received_at"] + [
 
 def _with_parsed_body(docs: DataFrame) -> DataFrame:
     require_columns(docs.columns, ["doc_id", "received_at", "body"], "order documents")
-    parsed = F.from_json("body", _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    return docs.withColumn("_doc", parsed).withColumn("_is_object", is_json_object("body", "_doc"))
+    return (docs.withColumn("_doc", parse_json_object(F.col("body"), _BODY_SCHEMA))
+            .withColumn("_is_object", F.col("_doc").isNotNull()))
 
 
 def _typed_fields() -> list[F.Column]:

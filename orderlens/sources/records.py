@@ -86,12 +86,13 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
     Fields are read as declared text columns (never inferred) and typed by name
     with ``try_cast``, so a field that does not fit its type becomes NULL and
-    surrounding spaces are kept.  A missing header column raises ``ValueError``
+    surrounding spaces are kept.  Quotes inside a field are doubled.  A missing header column raises ``ValueError``
     naming it; columns may come in any order.
     """
     base = (spark.read.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
             .options(**options))
     header = base.csv(path).columns  # reads the header line only
     expected = [export_field_name(n) for n, _ in RAW_COLUMNS]
@@ -110,25 +111,27 @@ def read_order_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, Da
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     schema = export_schema(timestamps_as_text=True)
-    parse_schema = T.StructType(
-        [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-        + [T.StructField("_corrupt", T.StringType(), True)]
-    )
-    parsed = lines.withColumn(
-        "_doc", F.from_json("line", parse_schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    ).withColumn("_ok", is_json_object("line", "_doc"))
-    good = parsed.where("_ok").select(
+    parse_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    parsed = lines.withColumn("_doc", parse_json_object(F.col("line"), parse_schema))
+    good = parsed.where("_doc IS NOT NULL").select(
         *[F.col("_doc").getField(f.name).alias(f.name) for f in schema.fields]
     )
-    return _from_export(good), parsed.where(~F.col("_ok")).select("line")
+    return _from_export(good), parsed.where("_doc IS NULL").select("line")
+
 
+def parse_json_object(text: F.Column, schema: T.StructType) -> F.Column:
+    """The fields of a text that is exactly one JSON object; NULL for anything else.
 
-def is_json_object(text_col: str, parsed_col: str) -> F.Column:
-    """True when the text parsed as a JSON object (not an array, scalar, null or broken text)."""
-    return (F.col(text_col).isNotNull()
-            & F.col(text_col).rlike(r"^\s*\{")
-            & F.col(parsed_col).isNotNull()
-            & F.col(parsed_col).getField("_corrupt").isNull())
+    The parser stops at the end of the first value, so the text is wrapped with a
+    field after it: text behind the object, or a second one, breaks the whole.
+    """
+    wrapped = T.StructType([T.StructField("doc", schema), T.StructField("doc_end", T.IntegerType()),
+                            T.StructField("_corrupt", T.StringType())])
+    options = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"doc": '), text, F.lit(', "doc_end": 1}')), wrapped, options)
+    whole = text.rlike(r"^\s*\{") & parsed["_corrupt"].isNull() & (parsed["doc_end"] == 1)
+    return F.when(whole, parsed["doc"])
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -80,7 +80,7 @@ def start_current_order_items(records: DataFrame, root: str, checkpoint: str, tr
     """Keep a current order-item table from the arriving export.
 
     Each micro-batch reduces its rows to the newest version per item and
-    appends them (tagged with the batch id, so a replayed batch is not added
+    appends them (tagged with the query and batch id, so a replayed batch is not added
     twice); the table's readers (:func:`read_current_order_items`) keep the
     greatest ``updated_at`` per item, so a late, older version never replaces
     a newer one and repeats change nothing.  Once the rows appended since the
@@ -92,13 +92,15 @@ def start_current_order_items(records: DataFrame, root: str, checkpoint: str, tr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_table(latest_versions(batch), root, table, "append", tag=f"batch-{batch_id}")
+        # A new checkpoint starts a new query, whose batches are numbered from zero again.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_table(latest_versions(batch), root, table, "append", tag=f"{query}-batch-{batch_id}")
         live = live_versions(spark, root, table)
         compacted = live[0].n_rows if live and live[0].mode == "overwrite" else 0
         appended = sum(r.n_rows for r in live if r.mode == "append")
         if appended > compact_ratio * compacted and len(live) > 1:
             write_table(read_current_order_items(spark, root, table), root, table, "overwrite",
-                        tag=f"compact-{batch_id}")
+                        tag=f"{query}-compact-{batch_id}")
     return _start(lines, "current_order_items", checkpoint, handle, trigger=trigger)
 
 
