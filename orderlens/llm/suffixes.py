@@ -84,8 +84,12 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     names, docs = chunks.flat(table["blocks"]), chunks.flat(table["docs"])
     data, offsets = text_bytes(pa.concat_arrays([c.flatten() for c in table["texts"].chunks]))
     sizes = np.diff(offsets) - length + 1
-    block = np.repeat(np.arange(len(names)), sizes)
-    place = np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # Of equal blocks only the one of the first document is sorted; all its suffixes are earlier than the others'.
+    order = np.lexsort((docs, names))
+    chosen = order[np.r_[True, names[order][1:] != names[order][:-1]][: len(order)]]
+    original = chosen[np.searchsorted(names[chosen], names)]
+    block = np.repeat(chosen, sizes[chosen])
+    place = np.arange(len(block)) - np.repeat(np.cumsum(sizes[chosen]) - sizes[chosen], sizes[chosen])
     same = equal_suffixes(data, offsets[block] + place, length)
     order = np.lexsort((docs[block], same))
     first = np.r_[True, same[order][1:] != same[order][:-1]][: len(order)]
@@ -94,6 +98,7 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     earlier = lowest < docs[block]
     masks = np.zeros(len(names), np.int64)
     np.bitwise_or.at(masks, block[earlier], np.int64(1) << place[earlier])
+    masks = np.where(docs > docs[original], (np.int64(1) << sizes) - 1, masks[original])
     owner = np.repeat(table["chunk"].to_numpy(), pc.list_value_length(table["blocks"]).to_numpy())
     hit = masks != 0
     return pa.table({"chunk": pa.array(owner[hit], pa.int32()), "block": pa.array(names[hit]), "mask": pa.array(masks[hit])})
