@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.pieces import encode_texts
+from orderlens.llm.pieces import Encode, encode_texts
 
 #: A space at the end, or one that white space follows: there the words' tokens depend on each other.
 IRREGULAR = r" (?:$|[\pZ\t-\r\x1c-\x1f\x{85}])|^ |^$"
@@ -34,6 +34,20 @@ def tokenizer(model: str) -> Tokenizer:
     return loaded
 
 
+class Remembered:
+    """An encoder that keeps the ids of up to `limit` words for later batches."""
+
+    def __init__(self, encode: Encode, limit: int = 400_000) -> None:
+        self.encode, self.limit, self.known = encode, limit, {}
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        if len(self.known) > self.limit:
+            self.known = {}
+        new = [w for w in words if w not in self.known]
+        self.known.update(zip(new, self.encode(new), strict=True))
+        return [self.known[w] for w in words]
+
+
 def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id: int, id_col: str = "doc_id",
                     text_col: str = "text", batch_rows: int = 2000) -> None:
     """Write (part, doc_id, start, ids) for every document, `end_id` last, in ascending order of ids.
@@ -48,12 +62,12 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id:
     def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(model.value)
         encode = lambda texts: [e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        later = Remembered(lambda words: encode([f" {w}" for w in words]))
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, len(whole), batch_rows):
                 batch = whole.slice(at, batch_rows)
-                ids = encode_texts(batch["text"], first=encode, later=lambda words: encode([f" {w}" for w in words]),
-                                   whole=encode, irregular=IRREGULAR)
+                ids = encode_texts(batch["text"], first=encode, later=later, whole=encode, irregular=IRREGULAR)
                 sizes = pc.list_value_length(ids).to_numpy()
                 ends = np.cumsum(sizes + 1)
                 values = np.full(ends[-1], end_id, np.int32)
