@@ -35,7 +35,7 @@ def _rows(df):
 def test_csv_round_trip(spark, scratch):
     raw, export = _export(spark)
     (export.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/csv"))
+     .option("ignoreTrailingWhiteSpace", False).option("escape", '"').csv(f"{scratch}/csv"))
     got = read_order_csv(spark, f"{scratch}/csv")
     want = normalize_order_records(raw)
     # An empty text field and a missing one are the same in CSV.
