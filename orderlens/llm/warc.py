@@ -27,8 +27,10 @@ READ_STEP = 1 << 15
 
 def train_dictionary(pages: DataFrame, html_col: str, id_col: str, *, samples: int = 500, size: int = 1 << 16) -> bytes:
     """A dictionary from at most `samples` pages, those with the smallest hashes of their ids; empty for too few pages."""
-    rows = (pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"), F.xxhash64(id_col).alias("h"))
-            .orderBy("h", "html").limit(samples).collect())
+    filled = pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"), F.xxhash64(id_col).alias("h"))
+    # Only hashes are ranked: ranking whole pages would send some from every task.
+    chosen = filled.select("h").orderBy("h").limit(samples)
+    rows = filled.join(F.broadcast(chosen), "h", "left_semi").limit(samples).collect()
     try:
         return zstandard.train_dictionary(size, [r.html.encode() for r in rows]).as_bytes()
     except zstandard.ZstdError:
