@@ -118,7 +118,9 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     dealt = chunks.into_chunks(docs, id_col=id_col, text_col=text_col, chunk_bytes=chunk_bytes, bucket_bytes=bucket_bytes)
     groups, buckets = dealt.docs.groupBy("chunk"), dealt.buckets
     # Limits of the ranges only balance the load; a bounded sample of documents sets them.
-    sample = docs.select(text_col).where(F.octet_length(text_col) >= length).orderBy(F.xxhash64(text_col)).limit(100).toArrow()
+    long = docs.where(F.octet_length(text_col) >= length).select(text_col, F.xxhash64(text_col).alias("_hash"))
+    chosen = long.select("_hash").orderBy("_hash").limit(100)
+    sample = long.join(F.broadcast(chosen), "_hash", "left_semi").select(text_col).limit(100).toArrow()
     seen = np.sort(Suffixes(sample[text_col].combine_chunks(), length).tokens)
     limits = np.unique(seen[np.arange(1, buckets) * len(seen) // buckets]) if len(seen) else seen
 
