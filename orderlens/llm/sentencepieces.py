@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.pieces import encode_texts
+from orderlens.llm.pieces import Remembered, as_lists, encode_texts
 
 MARKER = "▁"
 #: Spaces at either end, runs of spaces, or the marker itself as a character of the text.
@@ -51,10 +51,11 @@ def encode_and_decode(docs: DataFrame, model_path: str, *, text_col: str = "text
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = processor(shared.value)
         encode = lambda words: pieces.encode(words, num_threads=1)
+        later = Remembered(lambda words: as_lists(encode(words)))
         for whole in batches:
             for at in range(0, len(whole), batch_rows):
                 batch = whole.slice(at, batch_rows)
-                ids = encode_texts(batch["text"], first=encode, later=encode, whole=encode, irregular=irregular)
+                ids = encode_texts(batch["text"], first=encode, later=later, whole=encode, irregular=irregular)
                 decoded = pieces.decode(ids.to_pylist(), num_threads=1)
                 yield pa.RecordBatch.from_arrays([batch["row"], ids.cast(pa.list_(pa.int32())), pa.array(decoded, pa.string())],
                                                  ["row", "ids", "decoded"])

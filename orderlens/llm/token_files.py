@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm.pieces import Encode, encode_texts
+from orderlens.llm.pieces import Remembered, encode_texts
 
+#: How byte-level vocabularies write a space.
+SPACE = "Ġ"
 #: A space at the end, or one that white space follows: there the words' tokens depend on each other.
 IRREGULAR = r" (?:$|[\pZ\t-\r\x1c-\x1f\x{85}])|^ |^$"
 
@@ -34,25 +36,27 @@ def tokenizer(model: str) -> Tokenizer:
     return loaded
 
 
-class Remembered:
-    """An encoder that keeps the ids of up to `limit` words for later batches."""
+def word_ids(encoder: Tokenizer, run: int = 500) -> Callable[[list[str]], pa.LargeListArray]:
+    """An encoder of words that follow a space, `run` of them at a time as one text.
 
-    def __init__(self, encode: Encode, limit: int = 400_000) -> None:
-        self.encode, self.limit, self.known = encode, limit, {}
+    No word starts with white space, so each has one token that begins with the
+    space before it, and the ids of a text fall apart there.
+    """
+    opens = np.array([(encoder.id_to_token(i) or "").startswith(SPACE) for i in range(encoder.get_vocab_size())])
+
+    def encode(words: list[str]) -> pa.LargeListArray:
+        texts = ["".join(f" {w}" for w in words[at: at + run]) for at in range(0, len(words), run)]
+        ids = np.concatenate([np.asarray(e.ids, np.int32) for e in encoder.encode_batch_fast(texts, add_special_tokens=False)])
+        return pa.LargeListArray.from_arrays(pa.array(np.r_[np.flatnonzero(opens[ids]), len(ids)]), pa.array(ids))
 
-    def __call__(self, words: list[str]) -> list[list[int]]:
-        if len(self.known) > self.limit:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.encode(new), strict=True))
-        return [self.known[w] for w in words]
+    return encode
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id: int, id_col: str = "doc_id",
                     text_col: str = "text", batch_rows: int = 2000) -> None:
-    """Write (part, doc_id, start, ids) for every document, `end_id` last, in ascending order of ids.
+    """Write (part, doc_id, start, size, ids) for every document, `end_id` last, in ascending order of ids.
 
-    `start` counts the token ids before the document in its part.  Whole texts
+    `start` counts the token ids before the document in its part, `size` its own.  Whole texts
     are encoded, without special tokens.  NULL and empty texts have `end_id` only;
     rows with equal ids follow each other by text; rows without an id come last.
     """
@@ -62,7 +66,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id:
     def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(model.value)
         encode = lambda texts: [e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-        later = Remembered(lambda words: encode([f" {w}" for w in words]))
+        later = Remembered(word_ids(encoder))
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, len(whole), batch_rows):
@@ -75,15 +79,15 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id:
                 inner[ends - 1] = False
                 values[inner] = ids.flatten().to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(batch), part, np.int32)), batch["doc_id"], pa.array(start + ends - sizes - 1),
+                    [pa.array(np.full(len(batch), part, np.int32)), batch["doc_id"], pa.array(start + ends - sizes - 1), pa.array(sizes + 1, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))],
-                    ["part", "doc_id", "start", "ids"])
+                    ["part", "doc_id", "start", "size", "ids"])
                 start += int(ends[-1])
 
     order = F.col("doc_id").asc_nulls_last()
     ranged = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).repartitionByRange(order).sortWithinPartitions(order, "text")
     kind = docs.schema[id_col].dataType.simpleString()
-    (ranged.mapInArrow(of_part, f"part int, doc_id {kind}, start bigint, ids array<int>").write
+    (ranged.mapInArrow(of_part, f"part int, doc_id {kind}, start bigint, size int, ids array<int>").write
      .option("orc.bloom.filter.columns", "doc_id").option("orc.create.index", "true").option("orc.compress", "ZSTD").orc(path))
 
 
@@ -91,7 +95,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     """Rows (doc_id, start, ids) of written files, `start` counted over all of them."""
     rows = spark.read.orc(path)
     # One row per part: their number follows that of the files.
-    parts = rows.groupBy("part").agg(F.max(F.col("start") + F.size("ids")).alias("size"))
+    parts = rows.groupBy("part").agg(F.max(F.col("start") + F.col("size")).alias("size"))
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     bases = parts.select("part", F.coalesce(before, F.lit(0)).alias("base"))
     return rows.join(F.broadcast(bases), "part").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "ids")
