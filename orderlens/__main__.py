@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from orderlens import jobs
 
 _HELPERS = {"order_records", "order_lines", "country_codes", "order_documents", "output_root",
-            "ingest_order_csv_export", "ingest_order_json_lines"}
+            "ingest_order_csv_export", "ingest_order_json_lines", "run_all_reports_from"}
 
 
 def available_jobs() -> list[str]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +162,27 @@ def run_all_reports(spark: SparkSession, tables_dir: str, out_root: str | None =
     return reports.run_all_reports(order_lines(spark, tables_dir), country_codes(spark, tables_dir), root, mode)
 
 
+@dataclass(frozen=True)
+class Source:
+    """An input by location, format and reader options, or by its name in the catalog (``fmt="catalog"``)."""
+
+    location: str
+    fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.fmt == "catalog":
+            return spark.table(self.location)
+        return spark.read.format(self.fmt).options(**self.options).load(self.location)
+
+
+def run_all_reports_from(spark: SparkSession, orders: Source, codes: Source, root: str, mode: str = "append",
+                         fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Write all seventeen reports on inputs of any format, as tables of the format ``fmt``."""
+    return reports.run_all_reports(records.normalize_order_records(orders.read(spark)), codes.read(spark), root, mode,
+                                   fmt=fmt, options=options)
+
+
 def run_all_reports_on_current_items(spark: SparkSession, tables_dir: str, out_root: str | None = None,
                                      mode: str = "append") -> DataFrame:
     root = output_root(spark, "run_all_reports_on_current_items", out_root)

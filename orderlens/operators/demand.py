@@ -52,11 +52,12 @@ def orders_by_year_month_change(order_lines: DataFrame) -> DataFrame:
     monthly = (order_lines.where(F.col("order_ts").isNotNull())
                .groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month"))
                .agg(F.count(F.lit(1)).alias("n_count")))
-    span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    filled = (calendar.join(monthly, "month", "left")
-              .select("month", F.coalesce("n_count", F.lit(0)).cast("long").alias("n_count")))
     w = Window.orderBy("month")
+    # Each month with lines brings along the empty ones up to the next.
+    until = F.coalesce(F.add_months(F.lead("month").over(w), -1), F.col("month"))
+    filled = (monthly.withColumn("until", until)
+              .select("n_count", F.posexplode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("gap", "month"))
+              .select("month", F.when(F.col("gap") == 0, F.col("n_count")).otherwise(F.lit(0)).cast("long").alias("n_count")))
     prev = F.lag("n_count").over(w)
     return filled.select(
         F.date_format("month", "yyyy-MM").alias("month_year"),

@@ -93,7 +93,8 @@ def stage_report_input(order_lines: DataFrame, root: str, table: str = "_report_
 
 
 def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str,
-                   chosen: list[tuple[str, str, Report]], parallel: int, run: str | None) -> list[tuple[str, int]]:
+                   chosen: list[tuple[str, str, Report]], parallel: int, run: str | None,
+                   fmt: str = "parquet", options: dict | None = None) -> list[tuple[str, int]]:
     """Compute the chosen reports concurrently, then commit them in order.
 
     Data folders are written in parallel but become visible one by one in
@@ -107,15 +108,15 @@ def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: st
         for _, table, fn in chosen:
             try:
                 frames[table] = fn(order_lines, codes)
-                futures.append((table, pool.submit(stage_version, frames[table], root, table)))
+                futures.append((table, pool.submit(stage_version, frames[table], root, table, fmt, options)))
             except Exception as exc:  # a report that cannot even be planned ends the run here
                 failure = exc
                 break
         try:
             for table, fut in futures:
                 path, n_rows = fut.result()
-                written.append((table, commit_version(spark, root, table, path, n_rows, mode, tag=run,
-                                                      schema=frames[table].schema)))
+                written.append((table, commit_version(spark, root, table, path, n_rows, mode, fmt, run, options,
+                                                      frames[table].schema)))
         except BaseException:
             for _, fut in futures:
                 fut.cancel()
@@ -126,7 +127,8 @@ def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: st
 
 
 def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str = "append",
-                    stage: bool = False, parallel: int = DEFAULT_PARALLEL) -> DataFrame:
+                    stage: bool = False, parallel: int = DEFAULT_PARALLEL, fmt: str = "parquet",
+                    options: dict | None = None) -> DataFrame:
     """Compute the seventeen reports and write each to its result table under ``root``.
 
     Over a columnar export each report reads only its own columns, so the
@@ -134,7 +136,8 @@ def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: s
     formats such as CSV or JSON, or a costly source) the report columns are
     first written once as table ``_report_input`` under ``root`` (see
     :func:`stage_report_input`); the leading underscore keeps it out of
-    Spark's listings of the root.  An error stops the run and leaves the
+    Spark's listings of the root.  Result tables are written in any file format
+    ``fmt`` of Spark, with its ``options``.  An error stops the run and leaves the
     tables already committed in place.
     Returns one ``(report, n_rows)`` row per table, the rows written by this run.
     """
@@ -142,7 +145,7 @@ def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: s
         raise ValueError("mode must be 'append' or 'overwrite'")
     spark = order_lines.sparkSession
     lines = stage_report_input(order_lines, root) if stage else order_lines
-    written = _write_reports(lines, codes, root, mode, REPORTS, parallel, start_run(spark, root, mode))
+    written = _write_reports(lines, codes, root, mode, REPORTS, parallel, start_run(spark, root, mode), fmt, options)
     return spark.createDataFrame(written, RUN_SCHEMA)
 
 

@@ -65,7 +65,7 @@ def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
                   options: dict | None = None) -> tuple[str, int]:
     """Write ``df`` as a new, not yet visible data folder of table ``name``.
 
-    Returns the folder and its row count (from the written files' metadata).
+    Returns the folder and the number of rows that a reader finds in it.
     Until :func:`commit_version` records it, no reader sees it.  ``options``
     go to the writer unchanged (compression, row-group size, ...).
     """
@@ -73,7 +73,7 @@ def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = f"{table_path(root, name)}/v-{version}"
     df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-    return path, spark.read.format(fmt).load(path).count()
+    return path, spark.read.format(fmt).options(**(options or {})).schema(df.schema).load(path).count()
 
 
 def commit_version(spark: SparkSession, root: str, name: str, path: str, n_rows: int, mode: str = "append",

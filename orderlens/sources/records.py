@@ -87,7 +87,8 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     Fields are read as declared text columns (never inferred) and typed by name
     with ``try_cast``, so a field that does not fit its type becomes NULL and
     surrounding spaces are kept.  Quotes inside a field are doubled.  A missing header column raises ``ValueError``
-    naming it; columns may come in any order.
+    naming it.  Columns may come in any order, but in the same one in all files of
+    a delivery: a file with another header fails the read, which names the file.
     """
     base = (spark.read.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
@@ -98,7 +99,7 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     expected = [export_field_name(n) for n, _ in RAW_COLUMNS]
     require_columns(header, expected, "order CSV export")
     declared = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    return _from_export(base.schema(declared).option("enforceSchema", True).csv(path))
+    return _from_export(base.schema(declared).option("enforceSchema", False).csv(path))
 
 
 def read_order_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

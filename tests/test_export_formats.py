@@ -4,6 +4,8 @@ errors that name missing columns."""
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import jobs
+from orderlens.plans import reports, tables
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources.records import (
     export_field_name,
@@ -51,6 +53,30 @@ def test_csv_missing_header_column_is_named(spark, scratch):
         read_order_csv(spark, f"{scratch}/csv")
 
 
+def test_csv_file_with_another_header_is_named(spark, scratch):
+    _, export = _export(spark)
+    turned = export.select(*reversed(export.columns))
+    for part, frame in (("a", export), ("b", turned)):
+        frame.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{scratch}/csv/{part}")
+    with pytest.raises(Exception, match=r"(?s)header.*csv/[ab]/part"):
+        read_order_csv(spark, f"{scratch}/csv/*").collect()
+
+
+def test_reports_from_orc_and_catalog_equal_those_from_parquet(spark, scratch):
+    raw, codes = fixture.order_records(spark, fixture.ROWS + ODD), fixture.country_codes(spark)
+    raw.write.orc(f"{scratch}/orders")
+    codes.write.option("path", f"{scratch}/codes").saveAsTable("codes_of_formats_test")
+    orders, lookup = jobs.Source(f"{scratch}/orders", "orc"), jobs.Source("codes_of_formats_test", "catalog")
+    jobs.run_all_reports_from(spark, orders, lookup, f"{scratch}/orc", fmt="orc", options={"compression": "zlib"})
+    written = jobs.run_all_reports_from(spark, orders, lookup, f"{scratch}/csv", fmt="csv", options={"header": "true"})
+    reports.run_all_reports(normalize_order_records(raw), codes, f"{scratch}/parquet")
+    counts = {r.report: r.n_rows for r in written.collect()}
+    for table in reports.RESULT_TABLES:
+        want = _rows(tables.read_table(spark, f"{scratch}/parquet", table))
+        assert _rows(tables.read_table(spark, f"{scratch}/orc", table)) == want
+        assert counts[table] == len(want)
+
+
 def test_json_lines_round_trip_and_quarantine(spark, scratch):
     raw, export = _export(spark)
     export.write.json(f"{scratch}/json/records")
