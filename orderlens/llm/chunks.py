@@ -70,7 +70,13 @@ def key_rows(chunk: int, keys: np.ndarray, docs: np.ndarray | None, buckets: int
                      "keys": pick(keys), "docs": pick(docs) if docs is not None else lists([np.zeros(0, np.int64)] * len(filled))})
 
 
-def _answer(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+def even_range(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each 64-bit hash, if all buckets hold equally wide ranges."""
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def answer(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """Rows (chunk, keys): the keys that `choose` picks among those of one bucket, for the chunks that sent them."""
     keys, docs = flat(table["keys"]).view(np.uint64), flat(table["docs"])
     sizes = pc.list_value_length(table["keys"]).to_numpy()
     wanted = choose(keys, docs)
@@ -99,7 +105,7 @@ def in_earlier_chunks(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def ask(keys: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Rows (chunk, keys): the keys of each chunk that `choose` picks among all keys of their bucket."""
-    return keys.groupBy("bucket").applyInArrow(lambda table: _answer(table, choose), ANSWERS)
+    return keys.groupBy("bucket").applyInArrow(lambda table: answer(table, choose), ANSWERS)
 
 
 def member(values: np.ndarray, answers: pa.Table) -> np.ndarray:

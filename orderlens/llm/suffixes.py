@@ -5,7 +5,9 @@ token is the run of 16 bytes with the smallest hash in it, so equal strings have
 equal leading tokens.  Only tokens that several documents have can lead repeated
 strings; the text around those is dealt into ranges of tokens whose limits come
 from a sample, and each range sorts its suffixes and compares neighbours.
-Suffixes with the same leading token never fall into different ranges.
+Suffixes with the same leading token never fall into different ranges, unless
+very many blocks of text have that token: then each of its suffixes is dealt by
+its own hash, so that no range has to hold them all.
 """
 
 from __future__ import annotations
@@ -17,12 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import chunks
-from orderlens.llm.tokens import BYTE_CODES, covered, span_hashes, text_bytes
+from orderlens.llm.tokens import BYTE_CODES, covered, hashes_between, running_sums, span_hashes, text_bytes
 
 TOKEN = 16
 #: Suffixes in a block share one leading token and one mask of 63 bits.
 BLOCK = 63
-BLOCKS = "bucket int, chunk int, blocks array<bigint>, docs array<bigint>, texts array<binary>"
+#: Bytes of text that are searched for blocks at a time.
+PIECE = 1 << 18
+BLOCKS = "bucket int, chunk int, blocks array<bigint>, docs array<bigint>, texts array<binary>, frequent array<bigint>"
+
+
+def each(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these sizes the run of every member, and its place there."""
+    runs = np.repeat(np.arange(len(sizes)), sizes)
+    return runs, np.arange(len(runs)) - (np.cumsum(sizes) - sizes)[runs]
 
 
 class Suffixes:
@@ -31,26 +41,46 @@ class Suffixes:
     def __init__(self, texts: pa.Array, length: int) -> None:
         self.data, self.offsets = text_bytes(texts)
         self.length = length
-        codes = BYTE_CODES[self.data]
-        places = np.arange(max(0, len(codes) - TOKEN + 1))
-        low = span_hashes(codes, places, places + TOKEN)
+        # Some texts at a time, as every byte needs several numbers while blocks are sought.
+        cuts = np.unique(np.searchsorted(self.offsets, np.arange(0, len(self.data) + PIECE, PIECE)).clip(max=len(self.offsets) - 1))
+        found = [self.blocks(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)] or [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 2]
+        self.starts, self.sizes, self.tokens, self.names = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.rows = np.searchsorted(self.offsets, self.starts, side="right") - 1
+        self.alone = np.zeros(len(self.names), bool)
+
+    def blocks(self, first: int, last: int) -> tuple[np.ndarray, ...]:
+        """Starts, sizes, tokens and names of the blocks of a range of texts."""
+        length, offsets = self.length, self.offsets[first: last + 1] - self.offsets[first]
+        sums = running_sums(BYTE_CODES[self.data[self.offsets[first]: self.offsets[last]]])
+        places = max(0, len(sums) - TOKEN)
+        low = hashes_between(sums, slice(0, places), slice(TOKEN, TOKEN + places))
         span, reach = 1, length - TOKEN + 1
         while span < reach:
             step = min(span, reach - span)
             low = np.minimum(low[:-step], low[step:]) if len(low) > step else low[:0]
             span += step
-        rows = np.repeat(np.arange(len(self.offsets) - 1), np.maximum(np.diff(self.offsets) - length + 1, 0))
-        first = np.r_[0, np.cumsum(np.maximum(np.diff(self.offsets) - length + 1, 0))]
-        starts = np.arange(len(rows)) - first[rows] + self.offsets[rows]
-        low = low[starts]
-        new = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (rows[1:] != rows[:-1])]) if len(low) else np.zeros(0, int)
-        sizes = np.diff(np.r_[new, len(low)])
-        parts = -(-sizes // BLOCK)
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        at = np.repeat(new, parts) + part * BLOCK
-        self.sizes = np.minimum(np.repeat(sizes, parts) - part * BLOCK, BLOCK)
-        self.starts, self.rows, self.tokens = starts[at], rows[at], low[at]
-        self.names = span_hashes(codes, self.starts, self.starts + self.sizes + length - 1)
+        # Whole suffixes start anywhere but in the last bytes of a text; a block ends where they or the token do.
+        whole = np.maximum(np.diff(offsets) - length + 1, 0)
+        inside = np.repeat(np.tile([True, False], len(whole)), np.c_[whole, np.diff(offsets) - whole].ravel())[: len(low)]
+        edge = np.r_[True, (low[1:] != low[:-1]) | (inside[1:] != inside[:-1]), True]
+        new = np.flatnonzero(inside & edge[:-1][: len(low)])
+        sizes = np.flatnonzero(inside & edge[1:][: len(low)]) + 1 - new
+        block, part = each(-(-sizes // BLOCK))
+        starts = new[block] + part * BLOCK
+        sizes = np.minimum(sizes[block] - part * BLOCK, BLOCK)
+        return starts + self.offsets[first], sizes, low[starts], hashes_between(sums, starts, starts + sizes + length - 1)
+
+    def split(self, frequent: np.ndarray) -> None:
+        """Make each suffix that one of these tokens leads a block of its own."""
+        if not len(frequent):
+            return
+        alone = np.isin(self.tokens, frequent)
+        block, place = each(np.where(alone, self.sizes, 1))
+        self.alone, self.starts = alone[block], self.starts[block] + place
+        self.rows, self.tokens, self.names = self.rows[block], self.tokens[block], self.names[block]
+        self.sizes = np.where(self.alone, 1, self.sizes[block])
+        starts = self.starts[self.alone]
+        self.names[self.alone] = span_hashes(BYTE_CODES[self.data], starts, starts + self.length)
 
 
 def several_documents(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -60,6 +90,17 @@ def several_documents(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return np.unique(t[1:][(t[1:] == t[:-1]) & (d[1:] != d[:-1])])
 
 
+def in_many_blocks(keys: np.ndarray, blocks: np.ndarray, most: int) -> np.ndarray:
+    """Tokens that several chunks have sent, with more than `most` blocks in all."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]][: len(keys)])
+    sizes = np.diff(np.r_[starts, len(keys)])
+    found = np.zeros(len(keys), bool)
+    if len(keys):
+        found[order] = np.repeat((np.add.reduceat(blocks[order], starts) > most) & (sizes > 1), sizes)
+    return found
+
+
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for each suffix, equal for equal ones: sorts eight bytes at a time, going on only where they tie."""
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
@@ -80,10 +121,14 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
 
 
 def compare(table: pa.Table, length: int) -> pa.Table:
-    """For each block the suffixes that a document before its own has: a mask, for blocks that have any."""
+    """For each block the suffixes that a document before its own has: a mask, for blocks that have any.
+
+    Suffixes of frequent tokens come without text, as equal names settle them.
+    The frequent tokens of a chunk go back to it with an empty mask.
+    """
     names, docs = chunks.flat(table["blocks"]), chunks.flat(table["docs"])
     data, offsets = text_bytes(pa.concat_arrays([c.flatten() for c in table["texts"].chunks]))
-    sizes = np.diff(offsets) - length + 1
+    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
     # Of equal blocks only the one of the first document is sorted; all its suffixes are earlier than the others'.
     order = np.lexsort((docs, names))
     chosen = order[np.r_[True, names[order][1:] != names[order][:-1]][: len(order)]]
@@ -98,14 +143,17 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     earlier = lowest < docs[block]
     masks = np.zeros(len(names), np.int64)
     np.bitwise_or.at(masks, block[earlier], np.int64(1) << place[earlier])
-    masks = np.where(docs > docs[original], (np.int64(1) << sizes) - 1, masks[original])
-    owner = np.repeat(table["chunk"].to_numpy(), pc.list_value_length(table["blocks"]).to_numpy())
-    hit = masks != 0
-    return pa.table({"chunk": pa.array(owner[hit], pa.int32()), "block": pa.array(names[hit]), "mask": pa.array(masks[hit])})
+    masks = np.where(docs > docs[original], (np.int64(1) << np.maximum(sizes, 1)) - 1, masks[original])
+    owner = lambda column: np.repeat(table["chunk"].to_numpy(), pc.list_value_length(table[column]).to_numpy())
+    hit, frequent = masks != 0, chunks.flat(table["frequent"])
+    return pa.table({"chunk": pa.array(np.r_[owner("blocks")[hit], owner("frequent")], pa.int32()),
+                     "block": pa.array(np.r_[names[hit], frequent]),
+                     "mask": pa.array(np.r_[masks[hit], np.zeros(len(frequent), np.int64)])})
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   chunk_bytes: int = 3 << 20, bucket_bytes: int = 8 << 20) -> DataFrame:
+                   chunk_bytes: int = 3 << 20, bucket_bytes: int = 8 << 20,
+                   most_blocks: int = 10_000) -> DataFrame:
     """Cut every byte covered by a string of `length` bytes that also starts in a document with a smaller id.
 
     Returns `row` (a struct of all columns but the text), `kept` (the bytes left),
@@ -113,7 +161,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     `docs`.  Strings are judged on the input and never cross documents.  Whole
     texts are read.  NULL texts are empty; rows with equal ids, repeated ones
     included, count as one document and keep what they share; rows without an id
-    count as one last document.  An empty table gives an empty result.
+    count as one last document.  An empty table gives an empty result.  The
+    suffixes of a token that leads more than `most_blocks` blocks are dealt one by one.
     """
     dealt = chunks.into_chunks(docs, id_col=id_col, text_col=text_col, chunk_bytes=chunk_bytes, bucket_bytes=bucket_bytes)
     groups, buckets = dealt.docs.groupBy("chunk"), dealt.buckets
@@ -125,30 +174,41 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     limits = np.unique(seen[np.arange(1, buckets) * len(seen) // buckets]) if len(seen) else seen
 
     def send_tokens(table: pa.Table) -> pa.Table:
-        tokens = np.unique(Suffixes(table["text"].combine_chunks(), length).tokens)
-        return chunks.key_rows(table["chunk"][0].as_py(), tokens, None, buckets)
+        found = Suffixes(table["text"].combine_chunks(), length)
+        distinct = np.unique(found.names, return_index=True)[1]
+        tokens, blocks = np.unique(found.tokens[distinct], return_counts=True)
+        return chunks.key_rows(table["chunk"][0].as_py(), tokens, blocks, buckets)
+
+    def share_tokens(table: pa.Table) -> pa.Table:
+        many = lambda keys, blocks: in_many_blocks(keys, blocks, most_blocks)
+        answers = [chunks.answer(table, choose) for choose in (chunks.in_other_chunks, many)]
+        return pa.concat_tables([a.append_column("frequent", pa.array([k == 1] * len(a), pa.bool_())) for k, a in enumerate(answers)])
 
     def send_blocks(table: pa.Table, shared: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         ids, found = table["id"].to_numpy(), Suffixes(table["text"].combine_chunks(), length)
+        frequent = chunks.flat(shared.filter(shared["frequent"])["keys"]).view(np.uint64)
+        found.split(frequent)
         wanted = chunks.member(found.tokens, shared) | np.isin(found.tokens, several_documents(found.tokens, ids[found.rows]))
         names, at = np.unique(found.names[wanted], return_index=True)
         at = np.flatnonzero(wanted)[at]
-        bucket = np.searchsorted(limits, found.tokens[at], side="right")
+        bucket = np.where(found.alone[at], chunks.even_range(names, buckets), np.searchsorted(limits, found.tokens[at], side="right"))
         order = np.argsort(bucket, kind="stable")
         at, names, bucket = at[order], names[order], bucket[order]
         filled, starts = np.unique(bucket, return_index=True)
         view = memoryview(np.ascontiguousarray(found.data))
-        texts = pa.array([view[a:b] for a, b in zip(found.starts[at].tolist(), (
-            found.starts[at] + found.sizes[at] + length - 1).tolist(), strict=True)], pa.binary())
+        sent = np.where(found.alone[at], 0, found.sizes[at] + length - 1)
+        texts = pa.array([view[a:b] for a, b in zip(found.starts[at].tolist(), (found.starts[at] + sent).tolist(), strict=True)], pa.binary())
         ends = pa.array(np.r_[starts, len(at)].astype(np.int32))
         in_lists = lambda values: pa.ListArray.from_arrays(ends, values)
         return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array(np.full(len(filled), table["chunk"][0].as_py() if len(table) else 0), pa.int32()),
-                         "blocks": in_lists(pa.array(names.view(np.int64))), "docs": in_lists(pa.array(ids[found.rows[at]])), "texts": in_lists(texts)})
+                         "blocks": in_lists(pa.array(names.view(np.int64))), "docs": in_lists(pa.array(ids[found.rows[at]])), "texts": in_lists(texts),
+                         "frequent": chunks.lists([frequent if k == 0 else frequent[:0] for k in range(len(filled))])})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         ids, found = table["id"].to_numpy(), Suffixes(table["text"].combine_chunks(), length)
+        found.split(answers.filter(pc.equal(answers["mask"], 0))["block"].to_numpy().view(np.uint64))
         # The answer holds for the first document with a block; what that has, all later ones repeat.
         _, first, same = np.unique(found.names, return_index=True, return_inverse=True)
         later = ids[found.rows] > ids[found.rows[first]][same]
@@ -160,18 +220,19 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             masks = np.where(known[at] == found.names.view(np.int64), answers["mask"].to_numpy()[order][at], 0)
         masks = np.where(later, (np.int64(1) << found.sizes) - 1, masks)
         hit = np.flatnonzero(masks)
-        which, place = np.nonzero((masks[hit][:, None] >> np.arange(BLOCK)) & 1)
-        starts = found.starts[hit][which] + place
+        which, place = each(found.sizes[hit])
+        starts = (found.starts[hit][which] + place)[(masks[hit][which] >> place) & 1 == 1]
         removed = covered(len(found.data), starts, starts + length)
         before = np.r_[False, removed[:-1]][: len(removed)]
         before[found.offsets[:-1][found.offsets[:-1] < len(removed)]] = False
-        total = lambda flags: np.diff(np.r_[0, np.cumsum(flags)][found.offsets])
-        left = np.r_[0, np.cumsum(~removed)][found.offsets].astype(np.int32)
+        total = lambda flags: np.diff(np.r_[np.int32(0), np.cumsum(flags, dtype=np.int32)][found.offsets])
+        left = np.r_[np.int32(0), np.cumsum(~removed, dtype=np.int32)][found.offsets]
         kept = pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(left), pa.py_buffer(found.data[~removed])])
         return pa.table({"row": table["row"], "kept": kept, "n_bytes": pa.array(np.diff(found.offsets)),
-                         "n_removed": pa.array(total(removed)), "n_spans": pa.array(total(removed & ~before))})
+                         "n_removed": pa.array(total(removed), pa.int64()), "n_spans": pa.array(total(removed & ~before), pa.int64())})
 
-    shared = chunks.ask(groups.applyInArrow(send_tokens, chunks.KEYS), chunks.in_other_chunks)
+    shared = groups.applyInArrow(send_tokens, chunks.KEYS).groupBy("bucket").applyInArrow(
+        share_tokens, f"{chunks.ANSWERS}, frequent boolean")
     blocks = groups.cogroup(shared.groupBy("chunk")).applyInArrow(send_blocks, BLOCKS)
     answers = blocks.groupBy("bucket").applyInArrow(lambda table: compare(table, length), "chunk int, block bigint, mask bigint")
     kind = dealt.docs.schema["row"].dataType.simpleString()

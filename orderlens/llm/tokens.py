@@ -17,9 +17,12 @@ SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit numbers over all their bits (a bijection)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 @functools.lru_cache(maxsize=2)
@@ -33,12 +36,20 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(1 << max(16, (size + 1).bit_length()))
 
 
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums from which `hashes_between` takes the hash of any span of the codes."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.multiply(codes, powers(len(codes))[0][: len(codes)], out=sums[1:])
+    return np.cumsum(sums, out=sums)
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * powers(len(sums) - 1)[1][starts])
+
+
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of codes[start:end] for every span; equal runs of codes have equal hashes wherever they stand."""
-    up, down = powers(len(codes))
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * up[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return hashes_between(running_sums(codes), starts, ends)
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -81,11 +82,42 @@ def test_repeated_strings(docs, rows, none):
         seen.update(own)
         spans = int((cut & ~np.r_[False, cut[:-1]][: len(cut)]).sum())
         expected[i] = (np.frombuffer(data, np.uint8)[~cut].tobytes(), len(data), int(cut.sum()), spans)
-    got = suffixes.remove_repeats(docs, chunk_bytes=2000, bucket_bytes=4000).collect()
-    assert {r.row.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
+    for most_blocks in (3, 10_000):
+        got = suffixes.remove_repeats(docs, chunk_bytes=2000, bucket_bytes=4000, most_blocks=most_blocks).collect()
+        assert {r.row.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
     assert suffixes.remove_repeats(none).count() == 0
 
 
+@pytest.fixture()
+def range_sizes(scratch, monkeypatch):
+    """Bytes of text that each range of suffixes has compared so far."""
+    compare = suffixes.compare
+
+    def measured(rows, length):
+        with open(os.path.join(scratch, uuid.uuid4().hex), "w") as file:
+            file.write(str(sum(len(text) for row in rows["texts"].to_pylist() for text in row)))
+        return compare(rows, length)
+
+    monkeypatch.setattr(suffixes, "compare", measured)
+    return lambda: [int(open(os.path.join(scratch, name)).read()) for name in os.listdir(scratch)]
+
+
+def test_strings_around_a_frequent_line_are_spread(spark, range_sizes):
+    """Made-up texts that share one line after different words: no range gets the blocks of all of them."""
+    rng = random.Random(5)
+    line = "this made-up line stands in every one of the texts, whatever comes before it"
+    texts = ["".join(rng.choices("abcdefgh ", k=90)) + line + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        own = [text[k:k + 50] for k in range(len(text) - 49)]
+        expected[i] = len({k + j for k, string in enumerate(own) if string in seen for j in range(50)})
+        seen.update(own)
+    got = suffixes.remove_repeats(table, chunk_bytes=4000, bucket_bytes=4000, most_blocks=50).collect()
+    assert {r.row.doc_id: r.n_removed for r in got} == expected
+    assert max(range_sizes()) < 10_000
+
+
 def test_rows_with_the_same_or_no_id(spark):
     text = " ".join(map(str, range(30)))
     odd = spark.createDataFrame([(None, text), (None, text), (4, text), (4, text)], "doc_id bigint, text string")
