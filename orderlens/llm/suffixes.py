@@ -3,8 +3,9 @@
 A suffix is cut off after 50 bytes, the shortest string that counts.  Its leading
 token is the run of 16 bytes with the smallest hash in it, so equal strings have
 equal leading tokens.  Only tokens that several documents have can lead repeated
-strings; the text around those is dealt into ranges of tokens whose limits come
-from a sample, and each range sorts its suffixes and compares neighbours.
+strings; the text around those is dealt into ranges of tokens, and each range sorts its
+suffixes and compares neighbours.  Leading tokens have small hashes, so these are
+mixed once more; ranges of equal width then hold about as many tokens each.
 Suffixes with the same leading token never fall into different ranges, unless
 very many blocks of text have that token: then each of its suffixes is dealt by
 its own hash, so that no range has to hold them all.
@@ -16,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.llm import chunks
-from orderlens.llm.tokens import BYTE_CODES, covered, hashes_between, running_sums, span_hashes, text_bytes
+from orderlens.llm.tokens import BYTE_CODES, covered, hashes_between, mix, running_sums, span_hashes, text_bytes
 
 TOKEN = 16
 #: Suffixes in a block share one leading token and one mask of 63 bits.
@@ -166,12 +166,6 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     dealt = chunks.into_chunks(docs, id_col=id_col, text_col=text_col, chunk_bytes=chunk_bytes, bucket_bytes=bucket_bytes)
     groups, buckets = dealt.docs.groupBy("chunk"), dealt.buckets
-    # Limits of the ranges only balance the load; a bounded sample of documents sets them.
-    long = docs.where(F.octet_length(text_col) >= length).select(text_col, F.xxhash64(text_col).alias("_hash"))
-    chosen = long.select("_hash").orderBy("_hash").limit(100)
-    sample = long.join(F.broadcast(chosen), "_hash", "left_semi").select(text_col).limit(100).toArrow()
-    seen = np.sort(Suffixes(sample[text_col].combine_chunks(), length).tokens)
-    limits = np.unique(seen[np.arange(1, buckets) * len(seen) // buckets]) if len(seen) else seen
 
     def send_tokens(table: pa.Table) -> pa.Table:
         found = Suffixes(table["text"].combine_chunks(), length)
@@ -192,7 +186,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         wanted = chunks.member(found.tokens, shared) | np.isin(found.tokens, several_documents(found.tokens, ids[found.rows]))
         names, at = np.unique(found.names[wanted], return_index=True)
         at = np.flatnonzero(wanted)[at]
-        bucket = np.where(found.alone[at], chunks.even_range(names, buckets), np.searchsorted(limits, found.tokens[at], side="right"))
+        bucket = chunks.even_range(np.where(found.alone[at], names, mix(found.tokens[at])), buckets)
         order = np.argsort(bucket, kind="stable")
         at, names, bucket = at[order], names[order], bucket[order]
         filled, starts = np.unique(bucket, return_index=True)

@@ -118,6 +118,17 @@ def test_strings_around_a_frequent_line_are_spread(spark, range_sizes):
     assert max(range_sizes()) < 10_000
 
 
+def test_many_copies_of_one_text_leave_all_ranges(spark, range_sizes):
+    """Made-up texts, two of each, and 200 of the one with the smallest hash."""
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=200)) for _ in range(300)]
+    copied = min(texts, key=lambda t: np.uint64(xxhash.xxh64_intdigest(t.encode(), 42)).astype(np.int64))
+    table = spark.createDataFrame(list(enumerate(texts * 2 + [copied] * 200)), "doc_id bigint, text string").repartition(3)
+    got = suffixes.remove_repeats(table, chunk_bytes=8000, bucket_bytes=4000).collect()
+    assert sum(r.n_removed for r in got) == 500 * 200
+    assert len(range_sizes()) == 800 * 200 // 4000
+
+
 def test_rows_with_the_same_or_no_id(spark):
     text = " ".join(map(str, range(30)))
     odd = spark.createDataFrame([(None, text), (None, text), (4, text), (4, text)], "doc_id bigint, text string")
