@@ -1,7 +1,7 @@
 """Exchange of hashed keys between chunks of documents.
 
 To find out which windows of text occur in more than one document, documents
-are dealt into chunks by a hash of their id.  A chunk sends each of its distinct
+are dealt into chunks by a hash of their id and text.  A chunk sends each of its distinct
 keys once, to the bucket that holds that range of keys; the bucket answers with
 the keys that matter to the chunk.  A key that half the corpus shares so costs
 one entry per chunk, not one per document, and texts are shuffled once.
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEYS = "bucket int, chunk int, keys array<bigint>, docs array<bigint>"
+KEYS = "bucket int, chunk int, keys array<bigint>, docs array<bigint>, ties array<bigint>"
 ANSWERS = "chunk int, keys array<bigint>"
 #: Stands for a NULL id: such rows form one document after all others.
 NO_ID = np.iinfo(np.int64).max
@@ -26,7 +26,7 @@ NO_ID = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Chunked:
-    """Documents as (chunk, id, text, row), where `row` keeps every column but the text."""
+    """Documents as (chunk, id, tie, text, row): `tie` orders texts with one id, `row` keeps every column but the text."""
 
     docs: DataFrame
     chunks: int
@@ -38,16 +38,16 @@ def into_chunks(docs: DataFrame, *, id_col: str, text_col: str, chunk_bytes: int
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     chunks = -(-size // chunk_bytes) or 1
     rest = [F.col(c) for c in docs.columns if c != text_col]
-    dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(chunks)).cast("int").alias("chunk"),
+    dealt = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk"),
                         F.coalesce(F.col(id_col).cast("bigint"), F.lit(int(NO_ID))).alias("id"),
-                        F.col(text_col).alias("text"), F.struct(*rest).alias("row"))
+                        F.xxhash64(text_col).alias("tie"), F.col(text_col).alias("text"), F.struct(*rest).alias("row"))
     return Chunked(dealt, chunks, -(-size // bucket_bytes) or 1)
 
 
 def in_order(table: pa.Table) -> pa.Table:
-    """Documents of a chunk by id, then text, so that every run numbers them alike."""
-    return table.select(["chunk", "id", "text", "row"]).take(
-        pc.sort_indices(table.select(["id", "text"]), [("id", "ascending"), ("text", "ascending")]))
+    """Documents of a chunk by id, then hash of the text, so that every run and every bucket orders them alike."""
+    return table.select(["chunk", "id", "tie", "text", "row"]).take(
+        pc.sort_indices(table.select(["id", "tie", "text"]), [(c, "ascending") for c in ("id", "tie", "text")]))
 
 
 def lists(parts: list[np.ndarray]) -> pa.Array:
@@ -60,14 +60,14 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0, np.int64)])
 
 
-def key_rows(chunk: int, keys: np.ndarray, docs: np.ndarray | None, buckets: int) -> pa.Table:
-    """Distinct sorted 64-bit keys, and the first document of each, as one row per bucket."""
+def key_rows(chunk: int, keys: np.ndarray, docs: np.ndarray | None, buckets: int, ties: np.ndarray | None = None) -> pa.Table:
+    """Distinct sorted 64-bit keys, and id and tie of the first document of each, as one row per bucket."""
     limits = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
     parts = lambda x: np.split(x, np.searchsorted(keys, limits))
     filled = [b for b, p in enumerate(parts(keys)) if len(p)]
-    pick = lambda x: lists([p for p in parts(x) if len(p)])
+    pick = lambda x: lists([np.zeros(0, np.int64)] * len(filled) if x is None else [p for p in parts(x) if len(p)])
     return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array([chunk] * len(filled), pa.int32()),
-                     "keys": pick(keys), "docs": pick(docs) if docs is not None else lists([np.zeros(0, np.int64)] * len(filled))})
+                     "keys": pick(keys), "docs": pick(docs), "ties": pick(ties)})
 
 
 def even_range(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -75,18 +75,18 @@ def even_range(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def answer(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+def answer(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
     """Rows (chunk, keys): the keys that `choose` picks among those of one bucket, for the chunks that sent them."""
-    keys, docs = flat(table["keys"]).view(np.uint64), flat(table["docs"])
+    keys, docs, ties = flat(table["keys"]).view(np.uint64), flat(table["docs"]), flat(table["ties"])
     sizes = pc.list_value_length(table["keys"]).to_numpy()
-    wanted = choose(keys, docs)
+    wanted = choose(keys, docs, ties)
     parts = [k[w].view(np.int64) for k, w in zip(*(np.split(x, np.cumsum(sizes)[:-1]) for x in (keys, wanted)), strict=True)]
     filled = [i for i, p in enumerate(parts) if len(p)]
     return pa.table({"chunk": table["chunk"].combine_chunks().take(pa.array(filled, pa.int64())),
                      "keys": lists([parts[i] for i in filled])})
 
 
-def in_other_chunks(keys: np.ndarray, _: np.ndarray) -> np.ndarray:
+def in_other_chunks(keys: np.ndarray, *_: np.ndarray) -> np.ndarray:
     """Keys that more than one chunk has sent."""
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
@@ -95,15 +95,15 @@ def in_other_chunks(keys: np.ndarray, _: np.ndarray) -> np.ndarray:
     return found
 
 
-def in_earlier_chunks(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Keys that another chunk has sent with a smaller document."""
-    order = np.lexsort((docs, keys))
+def in_earlier_chunks(keys: np.ndarray, docs: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """Keys that another chunk has sent with an earlier document."""
+    order = np.lexsort((ties, docs, keys))
     found = np.zeros(len(keys), bool)
     found[order[1:]] = keys[order][1:] == keys[order][:-1]
     return found
 
 
-def ask(keys: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def ask(keys: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Rows (chunk, keys): the keys of each chunk that `choose` picks among all keys of their bucket."""
     return keys.groupBy("bucket").applyInArrow(lambda table: answer(table, choose), ANSWERS)
 

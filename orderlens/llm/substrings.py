@@ -64,9 +64,9 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     the text), `text` (what is left), `n_words` and `n_removed` for each row of
     `docs`.  Whole texts are read.  NULL texts stay NULL and have no words; rows
     without an id count as one last document; of rows with the same id, the
-    smaller text comes first, so a repeated row loses its repeated windows.  An
-    empty table gives an empty result.  Memory per task follows `chunk_bytes`,
-    or the longest text.
+    text with the smaller hash comes first, so a repeated row loses its repeated
+    windows.  An empty table gives an empty result.  Memory per task follows
+    `chunk_bytes`, the longest text, or all copies of a row with the same id and text.
     """
     if window < PERIOD:
         raise ValueError(f"window must have at least {PERIOD} words")
@@ -84,8 +84,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         words = Words(table["text"].combine_chunks())
         starts, hashes = candidates(words, shared, window)
         keys, first = np.unique(hashes, return_index=True)
-        ids = table["id"].to_numpy()[words.rows[starts[first]]]
-        return chunks.key_rows(table["chunk"][0].as_py(), keys, ids, buckets)
+        ids, ties = (table[c].to_numpy()[words.rows[starts[first]]] for c in ("id", "tie"))
+        return chunks.key_rows(table["chunk"][0].as_py(), keys, ids, buckets, ties)
 
     def cut(table: pa.Table, earlier: pa.Table) -> pa.Table:
         table = chunks.in_order(table)

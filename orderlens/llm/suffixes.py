@@ -174,7 +174,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         return chunks.key_rows(table["chunk"][0].as_py(), tokens, blocks, buckets)
 
     def share_tokens(table: pa.Table) -> pa.Table:
-        many = lambda keys, blocks: in_many_blocks(keys, blocks, most_blocks)
+        many = lambda keys, blocks, _: in_many_blocks(keys, blocks, most_blocks)
         answers = [chunks.answer(table, choose) for choose in (chunks.in_other_chunks, many)]
         return pa.concat_tables([a.append_column("frequent", pa.array([k == 1] * len(a), pa.bool_())) for k, a in enumerate(answers)])
 

@@ -13,7 +13,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from orderlens.llm import decontaminate, quality, sentencepieces, sharding, simhash, substrings, suffixes, token_files
+from orderlens.llm import chunks, decontaminate, quality, sentencepieces, sharding, simhash, substrings, suffixes, token_files
 
 SCHEMA = "doc_id bigint, text string, chunk string, row int"
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +138,21 @@ def test_rows_with_the_same_or_no_id(spark):
     assert sorted((r.row.doc_id or 99, r.n_removed > 0) for r in strings) == [(4, False), (4, False), (99, True), (99, True)]
 
 
+def test_rows_without_ids_are_dealt_over_chunks(spark):
+    """Made-up texts that share a passage, all without an id or all with the same one."""
+    shared = " ".join(f"s{k}" for k in range(25))
+    texts = [f"{shared} " + " ".join(f"t{i}x{k}" for k in range(30)) for i in range(60)]
+    for same in (None, 7):
+        table = spark.createDataFrame([(same, t) for t in texts], "doc_id bigint, text string")
+        dealt = chunks.into_chunks(table, id_col="doc_id", text_col="text", chunk_bytes=1000, bucket_bytes=1000)
+        assert max(r["count"] for r in dealt.docs.groupBy("chunk").count().collect()) < 15
+        cut = substrings.remove_repeats(table, chunk_bytes=1000, bucket_bytes=1000).collect()
+        first = min(texts, key=lambda t: np.uint64(xxhash.xxh64_intdigest(t.encode(), 42)).astype(np.int64))
+        assert sorted(r.text for r in cut) == sorted([first] + [t[len(shared) + 1:] for t in texts if t != first])
+        strings = suffixes.remove_repeats(table, chunk_bytes=1000, bucket_bytes=1000).collect()
+        assert {r.n_removed for r in strings} == {0}
+
+
 def test_near_duplicates(docs, rows, none):
     prints = {}
     for i, text in rows:
