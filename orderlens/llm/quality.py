@@ -16,7 +16,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\v\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
-POSITION_BITS = 24
 #: Added to observed and expected counts, so that rare words say little.
 PRIOR = 10
 
@@ -37,17 +36,15 @@ def window_hashes(hashes: Column, pairs: Column) -> Column:
     return F.transform(pairs, lambda pair, i: F.xxhash64(F.get(hashes, i - 4), F.get(pairs, i - 2), pair))
 
 
-def repeat_words(grams: Column, ordered: Column) -> Column:
-    """Words inside five-word windows that occur twice or more in the text, the first occurrence included.
+def ordered_windows(grams: Column) -> Column:
+    """Hashes of windows with their last places, sorted so that equal windows stand side by side."""
+    return F.sort_array(F.transform(grams, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
 
-    `ordered` holds the windows' last places sorted by the leading bits of their
-    hashes, so equal windows stand side by side; full hashes decide.
-    """
-    place = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
-    same = lambda x, y: F.coalesce((F.shiftright(x.bitwiseXOR(y), POSITION_BITS) == 0) & (
-        F.get(grams, place(x)) == F.get(grams, place(y))), F.lit(False))
-    ends = F.transform(F.filter(ordered, lambda x, k: same(x, F.get(ordered, k - 1)) | same(
-        x, F.get(ordered, k + 1))), place)
+
+def repeat_words(ordered: Column) -> Column:
+    """Words inside five-word windows that occur twice or more in the text, the first occurrence included."""
+    same = lambda x, k: F.coalesce(x["hash"] == F.get(ordered, k)["hash"], F.lit(False))
+    ends = F.transform(F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["place"])
     zero = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
     return F.aggregate(F.sort_array(ends), zero, lambda acc, i: F.struct(
         (acc["n"] + F.least(F.lit(WINDOW), i - acc["last"])).alias("n"), i.alias("last")))["n"]
@@ -66,20 +63,18 @@ def with_measures(docs: DataFrame, text_col: str) -> DataFrame:
     """`docs` with the columns `_hashes` (of words), `_pairs` (of word pairs) and `_measures` (counts that the base rules read)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE_CHARACTERS))) > 0)
-    packed = F.transform("_grams", lambda h, i: h.bitwiseAND(F.lit(-1 << POSITION_BITS)).bitwiseOR(i.cast("bigint")))
     repeats = F.size(F.array_distinct("_grams")) < F.size("_grams")
     rows = with_value(docs, "_hashes", word_hashes(F.col(text_col)))
     rows = with_value(rows, "_pairs", pair_hashes(F.col("_hashes")))
     rows = with_value(rows, "_grams", window_hashes(F.col("_hashes"), F.col("_pairs")))
-    rows = with_value(rows, "_ordered", F.when(repeats, F.sort_array(packed)))
+    rows = with_value(rows, "_ordered", F.when(repeats, ordered_windows(F.col("_grams"))))
     rows = with_value(rows, "_lines", lines)
     return (rows.withColumn("_measures", F.struct(
                 F.size("_hashes").cast("bigint").alias("n_words"),
                 F.length(F.regexp_replace(text, SPACES, "")).cast("bigint").alias("word_chars"),
                 F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-                F.when(F.col("_ordered").isNull(), 0).otherwise(repeat_words(
-                    F.col("_grams"), F.col("_ordered"))).cast("bigint").alias("n_repeat_words")))
+                F.when(F.col("_ordered").isNull(), 0).otherwise(repeat_words(F.col("_ordered"))).cast("bigint").alias("n_repeat_words")))
             .drop("_grams", "_lines", "_ordered"))
 
 

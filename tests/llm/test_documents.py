@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import chunks, decontaminate, quality, sentencepieces, sharding, simhash, substrings, suffixes, token_files
@@ -233,6 +234,13 @@ def repeated_words(words: list) -> int:
     return len({k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)})
 
 
+def test_repeated_windows_with_similar_hashes(spark):
+    """Two different windows whose hashes share their leading bits stand between each other's copies."""
+    windows = [(7 << 24) + 1 if k in (10, 30) else (7 << 24) + 2 if k in (20, 40) else k for k in range(50)]
+    table = spark.createDataFrame([(windows,)], "grams array<bigint>").withColumn("ordered", quality.ordered_windows(F.col("grams")))
+    assert table.select(quality.repeat_words(F.col("ordered"))).first()[0] == 4 * 5
+
+
 def test_quality_counts_and_verdicts(spark, docs, rows, none):
     extra = [(1000, "x y z q w e r t y u\nx y z q w e r t y u\n \n# | $ a"), (1001, "a b c d e f a b c d e f a b c d e")]
     table = docs.union(spark.createDataFrame([(i, t, "other", i) for i, t in extra], SCHEMA))
