@@ -22,10 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and those without an id."""
-    groups = simhash.group_near_duplicates(docs)
-    first = groups.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates().union(docs.where("doc_id IS NULL")).select(docs.columns)
+    """One document of each near-duplicate group, that with the smallest id if any has one."""
+    return simhash.first_of_each_group(docs).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -100,6 +100,30 @@ def variants() -> Column:
     return F.array(*keys)
 
 
+def linked_prints(prints: DataFrame, name: str, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Rows (print, group) of all distinct prints, and rows (group, first) with the smallest `name` in each group."""
+    distinct = prints.groupBy("print").agg(F.min(name).alias("first"))
+    keyed = distinct.select("print", F.explode(variants()).alias("key")).repartition("key").sortWithinPartitions("key", "print")
+    links = keyed.mapInArrow(lambda batches: link_runs(batches, max_bits), "a bigint, b bigint").distinct()
+    members = connected_components(links).withColumnRenamed("node", "print")
+    known = distinct.join(members, "print", "left").select("print", "first", F.coalesce("component", "print").alias("group"))
+    return known.select("print", "group"), known.groupBy("group").agg(F.min("first").alias("first"))
+
+
+def first_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                        max_bits: int = 3) -> DataFrame:
+    """One row of `docs` for each group of near-duplicates: that with the smallest id, then the smallest hash of all columns.
+
+    Rows without an id come last, so one of them stays only if its whole group has none.
+    """
+    row_hash = F.xxhash64(*docs.columns)
+    name = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), row_hash.alias("hash"))
+    prints = cut_lineage(docs.select(name.alias("name"), fingerprint_column(shingle)(F.col(text_col)).alias("print")))
+    first = linked_prints(prints, "name", max_bits)[1].select(F.col("first.id").alias("_id"), F.col("first.hash").alias("_hash"))
+    chosen = (row_hash == F.col("_hash")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    return docs.join(first, chosen, "left_semi").dropDuplicates()
+
+
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                           max_bits: int = 3) -> DataFrame:
     """Rows (id, fingerprint, component): the fingerprint of each row and the smallest id of its group.
@@ -113,11 +137,6 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be from 0 to 3")
     prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint_column(shingle)(F.col(text_col)).alias("print")))
-    distinct = prints.groupBy("print").agg(F.min("id").alias("first"))
-    keyed = distinct.select("print", F.explode(variants()).alias("key")).repartition("key").sortWithinPartitions("key", "print")
-    links = keyed.mapInArrow(lambda batches: link_runs(batches, max_bits), "a bigint, b bigint").distinct()
-    members = connected_components(links).withColumnRenamed("node", "print")
-    known = distinct.join(members, "print", "left").select("print", "first", F.coalesce("component", "print").alias("group"))
-    firsts = known.groupBy("group").agg(F.min("first").alias("component"))
-    return (prints.join(known.join(firsts, "group").select("print", "component"), "print")
+    known, firsts = linked_prints(prints, "id", max_bits)
+    return (prints.join(known.join(firsts, "group").select("print", F.col("first").alias("component")), "print")
             .select("id", F.col("print").alias("fingerprint"), "component"))

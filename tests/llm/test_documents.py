@@ -170,6 +170,14 @@ def test_near_duplicates(docs, rows, none):
     assert simhash.group_near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up copies with missing and repeated ids."""
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(None, a), (3, a), (None, b), (None, b), (5, c), (5, c.upper()), (5, c), (9, c)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, b), (3, a), (5, c)]
+
+
 def test_near_links_connect_a_chain():
     chain = np.array([(1 << k) - 1 for k in range(0, 60, 3)], np.int64)
     assert len(simhash.near_links(chain, 3)) == len(chain) - 1
