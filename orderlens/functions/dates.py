@@ -42,6 +42,13 @@ def calendar_days(end: Column | str, start: Column | str) -> Column:
     return F.datediff(F.to_date(e), F.to_date(s))
 
 
+def hours_between(end: Column | str, start: Column | str) -> Column:
+    """Hours from ``start`` to ``end`` with fractions, between wall-clock times (no time zone is involved)."""
+    gap = (F.col(end) if isinstance(end, str) else end) - (F.col(start) if isinstance(start, str) else start)
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    return part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600
+
+
 def year_month(ts: Column | str) -> Column:
     """``yyyy-MM`` label of a timestamp with a zero-padded month; NULL stays NULL."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -17,7 +17,25 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import approx, current, demand, kpis, lines, quality, risk, sales, shipping, traffic
+from orderlens.operators import (
+    approx,
+    cleaning,
+    current,
+    demand,
+    drivers,
+    forecast,
+    kpis,
+    lines,
+    loyalty,
+    quality,
+    risk,
+    sales,
+    sessions,
+    shipping,
+    suppliers,
+    traffic,
+    transitions,
+)
 from orderlens.plans import reports, sql, tables
 from orderlens.sources import documents, lookups, records
 
@@ -382,6 +400,48 @@ def category_views_and_orders(spark: SparkSession, tables_dir: str) -> DataFrame
     return traffic.category_views_and_orders(scan_access_logs(spark, tables_dir), order_lines(spark, tables_dir))
 
 
+def web_shop_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.web_shop_sessions(scan_access_logs(spark, tables_dir))
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transitions.order_status_transitions(order_records(spark, tables_dir))
+
+
+def repeat_orders_after_delivery(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the customers' orders as table ``customer_orders``, then see which of them were followed by another."""
+    root = output_root(spark, "repeat_orders_after_delivery", out_root)
+    tables.write_table(loyalty.customer_orders(current.current_order_items(order_lines(spark, tables_dir))), root,
+                       "customer_orders", "overwrite")
+    return loyalty.repeat_orders_after_delivery(tables.read_table(spark, root, "customer_orders"))
+
+
+def late_shipment_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.late_shipment_drivers(order_records(spark, tables_dir))
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Forecast each category's demand and write it as a table."""
+    root = output_root(spark, "category_demand_forecast", out_root)
+    tables.write_table(forecast.category_demand_forecast(order_lines(spark, tables_dir)), root,
+                       "category_demand_forecast", "overwrite")
+    return tables.read_table(spark, root, "category_demand_forecast")
+
+
+def cleaned_order_items(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Clean the current order items and write them as a table."""
+    root = output_root(spark, "cleaned_order_items", out_root)
+    lines = order_lines(spark, tables_dir)
+    tables.write_table(cleaning.clean_order_items(current.current_order_items(lines), country_codes(spark, tables_dir), lines),
+                       root, "cleaned_order_items", "overwrite")
+    return tables.read_table(spark, root, "cleaned_order_items")
+
+
+def supplier_response_time_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suppliers.supplier_response_time_by_supplier(
+        *[spark.read.parquet(_table(tables_dir, name)) for name in ("lineitem", "orders", "supplier")])
+
+
 def late_shipment_risk_model(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Train on lines ordered before the cut-off, save the model, write and return the scores."""
     root = output_root(spark, "late_shipment_risk_model", out_root)

@@ -15,21 +15,30 @@ REQUEST_COLUMNS = ["ts", "ip", "method", "url", "status_code", "bytes_sent", "us
                    "category_name", "department"]
 
 
-def _is_product_view() -> F.Column:
+def is_product_view() -> F.Column:
     """Successful product page views: GET, status below 400, known category."""
     return (F.col("method") == "GET") & (F.col("status_code") < 400) & F.col("category_name").isNotNull()
 
 
+def is_cart_addition() -> F.Column:
+    """Successful requests that put a product into the cart."""
+    return (F.col("method") == "POST") & F.col("status_code").isin(200, 304) & F.col("url").startswith("/add_to_cart/")
+
+
+def request_digest() -> F.Column:
+    """SHA-256 of all fields of a request, NULLs included through their JSON form, times to the microsecond."""
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.sha2(F.to_json(F.struct(*REQUEST_COLUMNS), {"timestampFormat": micros, "timestampNTZFormat": micros}), 256)
+
+
 def views_per_category(access_logs: DataFrame) -> DataFrame:
     """Distinct product-view requests per category.
 
-    A request is identified by the SHA-256 digest of all its fields (NULLs
-    included, through their JSON form), so the shuffle that removes lines
-    logged twice carries a 32-byte digest per view instead of the whole line.
+    A request is identified by the digest of all its fields, so the shuffle that
+    removes lines logged twice carries a digest per view instead of the whole line.
     """
-    digest = F.sha2(F.to_json(F.struct(*REQUEST_COLUMNS)), 256)
-    return (access_logs.where(_is_product_view())
-            .select(F.col("category_name").alias("category"), digest.alias("_request"))
+    return (access_logs.where(is_product_view())
+            .select(F.col("category_name").alias("category"), request_digest().alias("_request"))
             .distinct()
             .groupBy("category").agg(F.count(F.lit(1)).alias("views")))
 

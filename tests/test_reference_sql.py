@@ -8,7 +8,21 @@ import duckdb
 import pytest
 
 from orderlens import jobs
-from orderlens.operators import demand, kpis, lines, quality, sales, shipping, traffic
+from orderlens.operators import (
+    cleaning,
+    demand,
+    drivers,
+    kpis,
+    lines,
+    loyalty,
+    quality,
+    sales,
+    sessions,
+    shipping,
+    suppliers,
+    traffic,
+    transitions,
+)
 from orderlens.sources import documents, lookups, records
 from orderlens.streaming import jobs as streaming_jobs
 
@@ -59,6 +73,12 @@ PAIRS = [
     (jobs.late_percentage_by_country_current, shipping.LATE_PERCENTAGE_BY_COUNTRY_CURRENT_SQL),
     (jobs.delay_distribution_by_mode, shipping.DELAY_DISTRIBUTION_BY_MODE_SQL),
     (jobs.category_views_and_orders, traffic.CATEGORY_VIEWS_AND_ORDERS_SQL),
+    (jobs.web_shop_sessions, sessions.WEB_SHOP_SESSIONS_SQL),
+    (jobs.order_status_transitions, transitions.ORDER_STATUS_TRANSITIONS_SQL),
+    (jobs.repeat_orders_after_delivery, loyalty.REPEAT_ORDERS_AFTER_DELIVERY_SQL),
+    (jobs.late_shipment_drivers, drivers.LATE_SHIPMENT_DRIVERS_SQL),
+    (jobs.cleaned_order_items, cleaning.CLEANED_ORDER_ITEMS_SQL),
+    (jobs.supplier_response_time_by_supplier, suppliers.SUPPLIER_RESPONSE_TIME_BY_SUPPLIER_SQL),
     (jobs.document_quality_by_source, quality.DOCUMENT_QUALITY_BY_SOURCE_SQL),
     (jobs.shipping_scorecard_by_country_current, shipping.SHIPPING_SCORECARD_BY_COUNTRY_CURRENT_SQL),
     (jobs.order_lines, records.ORDER_LINES_SQL),
@@ -73,7 +93,7 @@ PAIRS = [
     (jobs.early_and_total_by_code, lines.EARLY_AND_TOTAL_BY_CODE_SQL),
     (jobs.good_and_bad_counts, lines.GOOD_AND_BAD_COUNTS_SQL),
 ]
-TABLES = ["order_records", "order_documents", "country_codes", "access_logs"]
+TABLES = ["order_records", "order_documents", "country_codes", "access_logs", "lineitem", "orders", "supplier"]
 
 
 def normalise(v):
