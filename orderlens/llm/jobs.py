@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs import output_root
-from orderlens.llm import decontaminate, quality, sentencepieces, sharding, simhash, substrings, suffixes, warc
+from orderlens.llm import decontaminate, filter_audit, quality, sentencepieces, sharding, simhash, substrings, suffixes, warc
 from orderlens.llm.token_files import ids_crc32, read_token_ids, write_token_ids
 
 
@@ -87,3 +87,9 @@ def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents").select("doc_id", "text")
     return suffixes.remove_repeats(docs).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters and on average."""
+    counts = filter_audit.failure_counts(table(spark, tables, "documents"), table(spark, tables, "labels"))
+    return filter_audit.audit_filters(counts)
