@@ -20,8 +20,8 @@ def status_stays(raw: DataFrame) -> DataFrame:
     Neighbouring versions with the same status are one stay; versions without a
     status are passed over.  Copies of a version are merged before the shuffle.
     """
-    versions = raw.where(F.col("order_status").isNotNull()).groupBy("order_item_id", "updated_at").agg(
-        F.min(F.upper(stripped("order_status"))).alias("status"))
+    versions = raw.where(F.col("order_status").isNotNull()).select(
+        "order_item_id", "updated_at", F.upper(stripped("order_status")).alias("status")).distinct()
     return (versions.withColumn("before", before("status")).where(F.col("before").isNull() | (F.col("before") != F.col("status")))
             .select("order_item_id", "status", "updated_at"))
 
