@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs import output_root
-from orderlens.llm import decontaminate, filter_audit, quality, sentencepieces, sharding, simhash, substrings, suffixes, warc
+from orderlens.llm import decontaminate, embeddings, filter_audit, quality, sentencepieces, sharding, simhash, substrings, suffixes, warc
 from orderlens.llm.token_files import ids_crc32, read_token_ids, write_token_ids
 
 
@@ -93,3 +93,10 @@ def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
     """What each of five filters removes from every source, in every order of the filters and on average."""
     counts = filter_audit.failure_counts(table(spark, tables, "documents"), table(spark, tables, "labels"))
     return filter_audit.audit_filters(counts)
+
+
+def group_near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and group of every embedding vector; the first of each group is kept."""
+    groups = embeddings.group_near_vectors(table(spark, tables, "embeddings"))
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
