@@ -60,21 +60,21 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0, np.int64)])
 
 
-def key_rows(chunk: int, keys: np.ndarray, docs: np.ndarray | None, buckets: int, ties: np.ndarray | None = None) -> pa.Table:
-    """Distinct sorted 64-bit keys, and id and tie of the first document of each, as one row per bucket."""
-    limits = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-    parts = lambda x: np.split(x, np.searchsorted(keys, limits))
-    filled = [b for b, p in enumerate(parts(keys)) if len(p)]
-    pick = lambda x: lists([np.zeros(0, np.int64)] * len(filled) if x is None else [p for p in parts(x) if len(p)])
-    return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array([chunk] * len(filled), pa.int32()),
-                     "keys": pick(keys), "docs": pick(docs), "ties": pick(ties)})
-
-
 def even_range(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash, if all buckets hold equally wide ranges."""
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def key_rows(chunk: int, keys: np.ndarray, docs: np.ndarray | None, buckets: int, ties: np.ndarray | None = None) -> pa.Table:
+    """Distinct sorted 64-bit keys, and id and tie of the first document of each, as one row for each bucket that gets any."""
+    filled, starts = np.unique(even_range(keys, buckets), return_index=True)
+    ends = pa.array(np.r_[starts, len(keys)].astype(np.int32))
+    none = pa.array([[]] * len(filled), pa.list_(pa.int64()))
+    pick = lambda x: none if x is None else pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64)))
+    return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array(np.full(len(filled), chunk), pa.int32()),
+                     "keys": pick(keys), "docs": pick(docs), "ties": pick(ties)})
+
+
 def answer(table: pa.Table, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
     """Rows (chunk, keys): the keys that `choose` picks among those of one bucket, for the chunks that sent them."""
     keys, docs, ties = flat(table["keys"]).view(np.uint64), flat(table["docs"]), flat(table["ties"])

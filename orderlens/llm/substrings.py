@@ -51,7 +51,7 @@ def without(words: Words, removed: np.ndarray) -> pa.Array:
     data = words.data.copy()
     data[words.ends[followed]] = 0x20
     keep[words.ends[followed]] = True
-    offsets = np.r_[0, np.cumsum(keep)][words.offsets]
+    offsets = np.r_[np.int32(0), np.cumsum(keep, dtype=np.int32)][words.offsets]
     return pa.Array.from_buffers(pa.large_string(), rows, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[keep])])
 
 

@@ -2,31 +2,33 @@
 
 A suffix is cut off after 50 bytes, the shortest string that counts.  Its leading
 token is the run of 16 bytes with the smallest hash in it, so equal strings have
-equal leading tokens.  Only tokens that several documents have can lead repeated
-strings; the text around those is dealt into ranges of tokens, and each range sorts its
-suffixes and compares neighbours.  Leading tokens have small hashes, so these are
-mixed once more; ranges of equal width then hold about as many tokens each.
-Suffixes with the same leading token never fall into different ranges, unless
-very many blocks of text have that token: then each of its suffixes is dealt by
-its own hash, so that no range has to hold them all.
+equal leading tokens, and neighbouring suffixes mostly share one and travel together.
+Only tokens that several documents have can lead repeated strings.  Splitters taken
+from a sample of the suffixes cut the order of tokens into ranges of about equal
+size; each range sorts its suffixes and compares neighbours.  Every frequent token is
+itself a splitter, or several; its suffixes are dealt one by one over the ranges on
+both sides, so that none has to hold them all and equal ones still meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.llm import chunks
-from orderlens.llm.tokens import BYTE_CODES, covered, hashes_between, mix, running_sums, span_hashes, text_bytes
+from orderlens.llm.tokens import BYTE_CODES, PIECE, covered, hashes_between, mix, running_sums, span_hashes, text_bytes
 
 TOKEN = 16
 #: Suffixes in a block share one leading token and one mask of 63 bits.
 BLOCK = 63
-#: Bytes of text that are searched for blocks at a time.
-PIECE = 1 << 18
-BLOCKS = "bucket int, chunk int, blocks array<bigint>, docs array<bigint>, texts array<binary>, frequent array<bigint>"
+BLOCKS = "bucket int, chunk int, blocks array<bigint>, docs array<bigint>, texts array<binary>"
+#: One text in so many is sampled for the splitters.
+SAMPLED = 64
 
 
 def each(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,17 +72,61 @@ class Suffixes:
         sizes = np.minimum(sizes[block] - part * BLOCK, BLOCK)
         return starts + self.offsets[first], sizes, low[starts], hashes_between(sums, starts, starts + sizes + length - 1)
 
-    def split(self, frequent: np.ndarray) -> None:
-        """Make each suffix that one of these tokens leads a block of its own."""
-        if not len(frequent):
+    def split(self, ranges: Ranges) -> None:
+        """Make each suffix whose token several ranges hold a block of its own."""
+        alone = ranges.divided(self.tokens)
+        if not alone.any():
             return
-        alone = np.isin(self.tokens, frequent)
         block, place = each(np.where(alone, self.sizes, 1))
         self.alone, self.starts = alone[block], self.starts[block] + place
         self.rows, self.tokens, self.names = self.rows[block], self.tokens[block], self.names[block]
         self.sizes = np.where(self.alone, 1, self.sizes[block])
         starts = self.starts[self.alone]
-        self.names[self.alone] = span_hashes(BYTE_CODES[self.data], starts, starts + self.length)
+        self.names[self.alone] = span_hashes(self.data, starts, starts + self.length, BYTE_CODES)
+
+
+def order_of(tokens: np.ndarray) -> np.ndarray:
+    """The place of tokens in the order of ranges: 52 bits, which percentiles keep exact.
+
+    Leading tokens have small hashes; mixed once more, they spread.
+    """
+    return (mix(tokens) >> np.uint64(12)).view(np.int64)
+
+
+class Ranges:
+    """Ranges of leading tokens between sorted splitters."""
+
+    def __init__(self, splitters: list[int]) -> None:
+        self.splitters = np.array(splitters, np.int64)
+
+    def around(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last range in which each token can stand."""
+        return tuple(np.searchsorted(self.splitters, order_of(tokens), side) for side in ("left", "right"))
+
+    def divided(self, tokens: np.ndarray) -> np.ndarray:
+        """Tokens on which a splitter falls; all others have fewer suffixes than a range should."""
+        first, last = self.around(tokens)
+        return last > first
+
+    def of(self, found: Suffixes) -> np.ndarray:
+        """The range of each block; suffixes dealt one by one go by their own hash."""
+        first, last = self.around(found.tokens)
+        return np.where(found.alone, first + chunks.even_range(found.names, last - first + 1), first)
+
+
+def sampled_ranges(docs: DataFrame, length: int, ranges: int, sampled: int) -> Ranges:
+    """Splitters from the suffixes of one text in `sampled`; copies of a text count once, as they are shipped."""
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Suffixes(batch["text"], length)
+            yield pa.RecordBatch.from_arrays([pa.array(order_of(found.tokens)), pa.array(found.names.view(np.int64))], ["token", "name"])
+
+    if ranges < 2:
+        return Ranges([])
+    sample = docs.where(F.pmod("tie", F.lit(sampled)) == 0).select("text").mapInArrow(tokens, "token bigint, name bigint").distinct()
+    shares = F.lit(np.arange(1, ranges) / ranges)
+    return Ranges(sample.agg(F.percentile_approx("token", shares, max(10_000, 20 * ranges))).first()[0] or [])
 
 
 def several_documents(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -90,30 +136,17 @@ def several_documents(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return np.unique(t[1:][(t[1:] == t[:-1]) & (d[1:] != d[:-1])])
 
 
-def in_many_blocks(keys: np.ndarray, blocks: np.ndarray, most: int) -> np.ndarray:
-    """Tokens that several chunks have sent, with more than `most` blocks in all."""
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]][: len(keys)])
-    sizes = np.diff(np.r_[starts, len(keys)])
-    found = np.zeros(len(keys), bool)
-    if len(keys):
-        found[order] = np.repeat((np.add.reduceat(blocks[order], starts) > most) & (sizes > 1), sizes)
-    return found
-
-
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for each suffix, equal for equal ones: sorts eight bytes at a time, going on only where they tie."""
-    padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
-    eight = np.zeros(len(data) + 1, np.uint64)
-    for i in range(8):
-        eight |= padded[i: i + len(eight)] << np.uint64(8 * (7 - i))
-    groups, tied = np.zeros(len(starts), np.int64), np.arange(len(starts))
+    groups, tied = np.zeros(len(starts), np.int32), np.arange(len(starts), dtype=np.int32)
     for depth in [*range(0, length - 7, 8), length - 8]:
-        words = eight[starts[tied] + depth]
-        order = np.lexsort((words, groups[tied]))
+        at, words = starts[tied] + depth, np.zeros(len(tied), np.uint64)
+        for i in range(8):
+            words = words << np.uint64(8) | data[at + i]
+        order = np.lexsort((words, groups[tied])).astype(np.int32)
         g, w = groups[tied][order], words[order]
         new = np.r_[True, (g[1:] != g[:-1]) | (w[1:] != w[:-1])][: len(g)]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(g)), 0))
+        first = np.maximum.accumulate(np.where(new, np.arange(len(g), dtype=np.int32), np.int32(0)))
         groups[tied[order]] = tied[order][first]
         alone = np.r_[new[1:], True][: len(g)] & new
         tied = np.sort(tied[order][~alone])
@@ -123,8 +156,7 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
 def compare(table: pa.Table, length: int) -> pa.Table:
     """For each block the suffixes that a document before its own has: a mask, for blocks that have any.
 
-    Suffixes of frequent tokens come without text, as equal names settle them.
-    The frequent tokens of a chunk go back to it with an empty mask.
+    Suffixes dealt one by one come without text, as equal names settle them.
     """
     names, docs = chunks.flat(table["blocks"]), chunks.flat(table["docs"])
     data, offsets = text_bytes(pa.concat_arrays([c.flatten() for c in table["texts"].chunks]))
@@ -144,16 +176,13 @@ def compare(table: pa.Table, length: int) -> pa.Table:
     masks = np.zeros(len(names), np.int64)
     np.bitwise_or.at(masks, block[earlier], np.int64(1) << place[earlier])
     masks = np.where(docs > docs[original], (np.int64(1) << np.maximum(sizes, 1)) - 1, masks[original])
-    owner = lambda column: np.repeat(table["chunk"].to_numpy(), pc.list_value_length(table[column]).to_numpy())
-    hit, frequent = masks != 0, chunks.flat(table["frequent"])
-    return pa.table({"chunk": pa.array(np.r_[owner("blocks")[hit], owner("frequent")], pa.int32()),
-                     "block": pa.array(np.r_[names[hit], frequent]),
-                     "mask": pa.array(np.r_[masks[hit], np.zeros(len(frequent), np.int64)])})
+    owner = np.repeat(table["chunk"].to_numpy(), pc.list_value_length(table["blocks"]).to_numpy())
+    hit = masks != 0
+    return pa.table({"chunk": pa.array(owner[hit], pa.int32()), "block": pa.array(names[hit]), "mask": pa.array(masks[hit])})
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   chunk_bytes: int = 3 << 20, bucket_bytes: int = 8 << 20,
-                   most_blocks: int = 10_000) -> DataFrame:
+                   chunk_bytes: int = 3 << 20, bucket_bytes: int = 2 << 20, sampled: int = SAMPLED) -> DataFrame:
     """Cut every byte covered by a string of `length` bytes that also starts in a document with a smaller id.
 
     Returns `row` (a struct of all columns but the text), `kept` (the bytes left),
@@ -166,27 +195,20 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     dealt = chunks.into_chunks(docs, id_col=id_col, text_col=text_col, chunk_bytes=chunk_bytes, bucket_bytes=bucket_bytes)
     groups, buckets = dealt.docs.groupBy("chunk"), dealt.buckets
+    ranges = sampled_ranges(dealt.docs, length, buckets, sampled)
 
     def send_tokens(table: pa.Table) -> pa.Table:
-        found = Suffixes(table["text"].combine_chunks(), length)
-        distinct = np.unique(found.names, return_index=True)[1]
-        tokens, blocks = np.unique(found.tokens[distinct], return_counts=True)
-        return chunks.key_rows(table["chunk"][0].as_py(), tokens, blocks, buckets)
-
-    def share_tokens(table: pa.Table) -> pa.Table:
-        many = lambda keys, blocks, _: in_many_blocks(keys, blocks, most_blocks)
-        answers = [chunks.answer(table, choose) for choose in (chunks.in_other_chunks, many)]
-        return pa.concat_tables([a.append_column("frequent", pa.array([k == 1] * len(a), pa.bool_())) for k, a in enumerate(answers)])
+        tokens = np.unique(Suffixes(table["text"].combine_chunks(), length).tokens)
+        return chunks.key_rows(table["chunk"][0].as_py(), tokens, None, buckets)
 
     def send_blocks(table: pa.Table, shared: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         ids, found = table["id"].to_numpy(), Suffixes(table["text"].combine_chunks(), length)
-        frequent = chunks.flat(shared.filter(shared["frequent"])["keys"]).view(np.uint64)
-        found.split(frequent)
+        found.split(ranges)
         wanted = chunks.member(found.tokens, shared) | np.isin(found.tokens, several_documents(found.tokens, ids[found.rows]))
         names, at = np.unique(found.names[wanted], return_index=True)
         at = np.flatnonzero(wanted)[at]
-        bucket = chunks.even_range(np.where(found.alone[at], names, mix(found.tokens[at])), buckets)
+        bucket = ranges.of(found)[at]
         order = np.argsort(bucket, kind="stable")
         at, names, bucket = at[order], names[order], bucket[order]
         filled, starts = np.unique(bucket, return_index=True)
@@ -196,13 +218,12 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         ends = pa.array(np.r_[starts, len(at)].astype(np.int32))
         in_lists = lambda values: pa.ListArray.from_arrays(ends, values)
         return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array(np.full(len(filled), table["chunk"][0].as_py() if len(table) else 0), pa.int32()),
-                         "blocks": in_lists(pa.array(names.view(np.int64))), "docs": in_lists(pa.array(ids[found.rows[at]])), "texts": in_lists(texts),
-                         "frequent": chunks.lists([frequent if k == 0 else frequent[:0] for k in range(len(filled))])})
+                         "blocks": in_lists(pa.array(names.view(np.int64))), "docs": in_lists(pa.array(ids[found.rows[at]])), "texts": in_lists(texts)})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         ids, found = table["id"].to_numpy(), Suffixes(table["text"].combine_chunks(), length)
-        found.split(answers.filter(pc.equal(answers["mask"], 0))["block"].to_numpy().view(np.uint64))
+        found.split(ranges)
         # The answer holds for the first document with a block; what that has, all later ones repeat.
         _, first, same = np.unique(found.names, return_index=True, return_inverse=True)
         later = ids[found.rows] > ids[found.rows[first]][same]
@@ -225,8 +246,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         return pa.table({"row": table["row"], "kept": kept, "n_bytes": pa.array(np.diff(found.offsets)),
                          "n_removed": pa.array(total(removed), pa.int64()), "n_spans": pa.array(total(removed & ~before), pa.int64())})
 
-    shared = groups.applyInArrow(send_tokens, chunks.KEYS).groupBy("bucket").applyInArrow(
-        share_tokens, f"{chunks.ANSWERS}, frequent boolean")
+    shared = chunks.ask(groups.applyInArrow(send_tokens, chunks.KEYS), chunks.in_other_chunks)
     blocks = groups.cogroup(shared.groupBy("chunk")).applyInArrow(send_blocks, BLOCKS)
     answers = blocks.groupBy("bucket").applyInArrow(lambda table: compare(table, length), "chunk int, block bigint, mask bigint")
     kind = dealt.docs.schema["row"].dataType.simpleString()

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
+#: Codes that are hashed at a time.
+PIECE = 1 << 18
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
 
 
@@ -25,15 +27,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@functools.lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, `size` of each."""
     return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, np.uint64(b))])
                  for b in (BASE, pow(BASE, -1, 1 << 64)))
 
 
+@functools.lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(2 * PIECE)
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(16, (size + 1).bit_length()))
+    """At least `size` powers of the base and of its inverse; only those that most pieces need are kept."""
+    return _usual_powers() if size <= 2 * PIECE else _powers(size)
 
 
 def running_sums(codes: np.ndarray) -> np.ndarray:
@@ -44,12 +51,24 @@ def running_sums(codes: np.ndarray) -> np.ndarray:
 
 
 def hashes_between(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    return mix((sums[ends] - sums[starts]) * powers(len(sums) - 1)[1][starts])
+    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
+
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """Hash of codes[start:end] for every span; equal runs of codes have equal hashes wherever they stand.
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for every span; equal runs of codes have equal hashes wherever they stand."""
-    return hashes_between(running_sums(codes), starts, ends)
+    Neither starts nor ends may fall.  Spans are hashed a piece of the codes at a time, as
+    every code needs a few numbers then.  `table` gives the codes of small numbers.
+    """
+    hashes, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        last = max(first + 1, np.searchsorted(starts, starts[first] + PIECE))
+        base = starts[first]
+        piece = codes[base: ends[last - 1]]
+        sums = running_sums(piece if table is None else table[piece])
+        hashes[first:last] = hashes_between(sums, starts[first:last] - base, ends[first:last] - base)
+        first = last
+    return hashes
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
@@ -79,7 +98,7 @@ class Words:
         self.starts = np.flatnonzero(inside & (~before | edges))
         self.ends = np.flatnonzero(before & (~inside | edges))
         self.rows = np.searchsorted(self.offsets, self.starts, side="right") - 1
-        self.hashes = span_hashes(BYTE_CODES[codes], self.starts, self.ends)
+        self.hashes = span_hashes(codes, self.starts, self.ends, BYTE_CODES)
         #: First word of each row, and the number of words last.
         self.first = np.searchsorted(self.starts, self.offsets)
 
@@ -97,6 +116,10 @@ WHITESPACE_FOLD[list(SPACE_BYTES)] = 0
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of `size` places lie in any of the spans."""
-    change = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(change[:size]) > 0
+    """Which of `size` places lie in any of the spans; neither starts nor ends may fall."""
+    edges = np.zeros(size + 1, np.int8)
+    if len(starts):
+        apart = starts[1:] > ends[:-1]
+        edges[starts[np.r_[True, apart]]] = 1
+        edges[ends[np.r_[apart, True]]] = -1
+    return np.cumsum(edges[:size], dtype=np.int8).view(bool)
