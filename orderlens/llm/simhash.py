@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.components import connected_components, cut_lineage
 
 SEED = 42
+#: Prints under one key that are compared without sorting them first.
+MANY = 500
 #: Rows (byte value) by columns (bit of the byte, lowest first).
 BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 
@@ -47,7 +49,23 @@ def fingerprint_column(size: int) -> Column:
 
 
 def near_links(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
-    """Links that connect all prints within reach of each other; each print leaves the search once it is reached."""
+    """Links that connect all prints within reach of each other; each print leaves the search once it is reached.
+
+    Prints under one key share most of a half.  Where there are many, only those are
+    compared that have one of the four bytes of the other half in common, as near ones must.
+    """
+    if len(prints) > MANY:
+        links = []
+        half = max((prints & 0xFFFFFFFF, prints >> 32), key=lambda h: len(np.unique(h)))
+        for byte in ((half >> shift) & 0xFF for shift in (0, 8, 16, 24)):
+            order = np.argsort(byte, kind="stable")
+            runs = np.split(prints[order], np.flatnonzero(np.diff(byte[order])) + 1)
+            links += [link for run in runs for link in near_links_among(run, bits)]
+        return links
+    return near_links_among(prints, bits)
+
+
+def near_links_among(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
     links, rest = [], prints
     while len(rest):
         queue, rest = [rest[0]], rest[1:]
@@ -103,7 +121,10 @@ def variants() -> Column:
 def linked_prints(prints: DataFrame, name: str, max_bits: int) -> tuple[DataFrame, DataFrame]:
     """Rows (print, group) of all distinct prints, and rows (group, first) with the smallest `name` in each group."""
     distinct = prints.groupBy("print").agg(F.min(name).alias("first"))
-    keyed = distinct.select("print", F.explode(variants()).alias("key")).repartition("key").sortWithinPartitions("key", "print")
+    # Spread again, as Spark would merge the small partitions before each print becomes 64 rows.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (distinct.select("print").repartition(tasks, "print").select("print", F.explode(variants()).alias("key"))
+             .repartition("key").sortWithinPartitions("key", "print"))
     links = keyed.mapInArrow(lambda batches: link_runs(batches, max_bits), "a bigint, b bigint").distinct()
     members = connected_components(links).withColumnRenamed("node", "print")
     known = distinct.join(members, "print", "left").select("print", "first", F.coalesce("component", "print").alias("group"))
