@@ -25,9 +25,10 @@ URN = "urn:page:"
 READ_STEP = 1 << 15
 
 
-def train_dictionary(pages: DataFrame, html_col: str, id_col: str, *, samples: int = 500, size: int = 1 << 16) -> bytes:
-    """A dictionary from at most `samples` pages, those with the smallest hashes of their ids; empty for too few pages."""
-    filled = pages.where(F.length(html_col) > 0).select(F.col(html_col).alias("html"), F.xxhash64(id_col).alias("h"))
+def train_dictionary(pages: DataFrame, html_col: str, id_col: str, *, samples: int = 500, size: int = 1 << 16,
+                     most_bytes: int = 1 << 16) -> bytes:
+    """A dictionary from at most `samples` pages of at most `most_bytes`, those with the smallest hashes of their ids; empty for too few pages."""
+    filled = pages.where(F.octet_length(html_col).between(1, most_bytes)).select(F.col(html_col).alias("html"), F.xxhash64(id_col).alias("h"))
     # Only hashes are ranked: ranking whole pages would send some from every task.
     chosen = filled.select("h").orderBy("h").limit(samples)
     rows = filled.join(F.broadcast(chosen), "h", "left_semi").limit(samples).collect()
@@ -52,8 +53,8 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                   min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a record for every page, one archive per task.
+                   min_revisit_bytes: int = 0, archive_bytes: int = 32 << 20, date: str = "1970-01-01T00:00:00Z") -> None:
+    """Write a record for every page, in archives of about `archive_bytes` that readers can take whole.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the
     largest id is stored in full and the others refer to it; rows that repeat its
@@ -70,18 +71,22 @@ def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(dict_data=known, write_checksum=True)
-        lead = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
+        lead = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+        archive = bytearray(lead)
         for batch in batches:
             for at in range(0, len(batch), 200):
-                out = lead
                 for r in batch.slice(at, 200).to_pylist():
                     revisit = r["latest"] is not None and r["page_id"] is not None and r["page_id"] != r["latest"]
-                    out.append(packer.compress(record(r["page_id"], r["url"], r["html"].encode(), r["latest"], revisit, date)))
-                lead = []
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["frame"])
-
-    (known.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 0).text(path))
+                    archive += packer.compress(record(r["page_id"], r["url"], r["html"].encode(), r["latest"], revisit, date))
+                    if len(archive) >= archive_bytes:
+                        yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)], pa.binary())], ["archive"])
+                        archive = bytearray(lead)
+        if len(archive) > len(lead):
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)], pa.binary())], ["archive"])
+
+    # One row, with the dictionary in front, is one file.
+    (known.mapInArrow(frames, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", EMPTY_FRAME).option("compression", "none").option("maxRecordsPerFile", 1).text(path))
 
 
 def frames_of(archive: memoryview) -> Iterator[bytes]:

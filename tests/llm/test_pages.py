@@ -26,6 +26,15 @@ def test_archives_round_trip(spark, scratch):
         assert (None if r.payload is None else bytes(r.payload).decode()) == (text if full else None)
 
 
+def test_large_sets_of_pages_fill_several_archives(spark, scratch):
+    pages = spark.range(300).selectExpr("id AS page_id", "concat('http://h/', id) AS url", "repeat(sha2(string(id), 256), 20) AS html").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/many", archive_bytes=20_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{scratch}/many").select("length").collect()]
+    assert len(sizes) > 3 and max(sizes) < 200_000
+    assert {(r.page_id, bytes(r.payload).decode()) for r in warc.read_archives(spark, f"{scratch}/many").collect()} == {
+        (r.page_id, r.html) for r in pages.collect()}
+
+
 def test_archives_of_small_payloads_and_no_pages(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id bigint, url string, html string")
     warc.write_archives(pages, f"{scratch}/small", min_revisit_bytes=3)
