@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -31,9 +32,7 @@ IRREGULAR = r" (?:$|[\pZ\t-\r\x1c-\x1f\x{85}])|^ |^$"
 @functools.lru_cache(maxsize=1)
 def tokenizer(model: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    loaded = Tokenizer.from_str(model)
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_str(model)
 
 
 def word_ids(encoder: Tokenizer, run: int = 500) -> Callable[[list[str]], pa.LargeListArray]:
@@ -57,7 +56,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id:
     """Write (part, doc_id, start, size, ids) for every document, `end_id` last, in ascending order of ids.
 
     `start` counts the token ids before the document in its part, `size` its own.  Whole texts
-    are encoded, without special tokens.  NULL and empty texts have `end_id` only;
+    are encoded, and no special tokens are added to them.  NULL and empty texts have `end_id` only;
     rows with equal ids follow each other by text; rows without an id come last.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -66,12 +65,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_path: str, *, end_id:
     def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(model.value)
         encode = lambda texts: [e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        # Names of special tokens in a text are encoded as those, whatever stands beside them.
+        irregular = "|".join([IRREGULAR, *(re.escape(t.content) for t in encoder.get_added_tokens_decoder().values())])
         later = Remembered(word_ids(encoder))
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, len(whole), batch_rows):
                 batch = whole.slice(at, batch_rows)
-                ids = encode_texts(batch["text"], first=encode, later=later, whole=encode, irregular=IRREGULAR)
+                ids = encode_texts(batch["text"], first=encode, later=later, whole=encode, irregular=irregular)
                 sizes = pc.list_value_length(ids).to_numpy()
                 ends = np.cumsum(sizes + 1)
                 values = np.full(ends[-1], end_id, np.int32)

@@ -83,8 +83,9 @@ def test_repeated_strings(docs, rows, none):
         seen.update(own)
         spans = int((cut & ~np.r_[False, cut[:-1]][: len(cut)]).sum())
         expected[i] = (np.frombuffer(data, np.uint8)[~cut].tobytes(), len(data), int(cut.sum()), spans)
-    for most_blocks in (3, 10_000):
-        got = suffixes.remove_repeats(docs, chunk_bytes=2000, bucket_bytes=4000, most_blocks=most_blocks).collect()
+    # Tiny chunks, and ranges so small that frequent tokens fill several.
+    for bucket_bytes in (200, 4000):
+        got = suffixes.remove_repeats(docs, chunk_bytes=2000, bucket_bytes=bucket_bytes, sampled=1).collect()
         assert {r.row.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
     assert suffixes.remove_repeats(none).count() == 0
 
@@ -114,7 +115,7 @@ def test_strings_around_a_frequent_line_are_spread(spark, range_sizes):
         own = [text[k:k + 50] for k in range(len(text) - 49)]
         expected[i] = len({k + j for k, string in enumerate(own) if string in seen for j in range(50)})
         seen.update(own)
-    got = suffixes.remove_repeats(table, chunk_bytes=4000, bucket_bytes=4000, most_blocks=50).collect()
+    got = suffixes.remove_repeats(table, chunk_bytes=4000, bucket_bytes=4000, sampled=1).collect()
     assert {r.row.doc_id: r.n_removed for r in got} == expected
     assert max(range_sizes()) < 10_000
 
@@ -125,7 +126,7 @@ def test_many_copies_of_one_text_leave_all_ranges(spark, range_sizes):
     texts = ["".join(rng.choices("abcdefgh ", k=200)) for _ in range(300)]
     copied = min(texts, key=lambda t: np.uint64(xxhash.xxh64_intdigest(t.encode(), 42)).astype(np.int64))
     table = spark.createDataFrame(list(enumerate(texts * 2 + [copied] * 200)), "doc_id bigint, text string").repartition(3)
-    got = suffixes.remove_repeats(table, chunk_bytes=8000, bucket_bytes=4000).collect()
+    got = suffixes.remove_repeats(table, chunk_bytes=8000, bucket_bytes=4000, sampled=1).collect()
     assert sum(r.n_removed for r in got) == 500 * 200
     assert len(range_sizes()) == 800 * 200 // 4000
 
@@ -184,6 +185,22 @@ def test_near_links_connect_a_chain():
     assert not simhash.near_links(np.array([0, 15], np.int64), 3)
 
 
+def test_near_links_of_many_prints_under_one_key_connect_the_same_groups():
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 32, 900)
+    prints = np.unique(np.r_[base, base[:300] ^ (1 << rng.integers(0, 32, 300)), base[:200] ^ 7 << 5]) + (5 << 40)
+
+    def groups(links):
+        names = {p: p for p in prints.tolist()}
+        for _ in range(20):
+            for a, b in links:
+                names[a] = names[b] = min(names[a], names[b])
+        return names
+
+    assert len(prints) > simhash.MANY
+    assert groups(simhash.near_links(prints, 3)) == groups(simhash.near_links_among(prints, 3))
+
+
 def test_benchmark_passages(spark, docs, rows, none):
     texts = [t or "" for _, t in rows]
     items = [("a", " ".join(texts[9].split()[2:30]).upper()), ("b", texts[11] + "!"), ("b", texts[11]), ("c", "ONE"), ("d", None), ("e", "..."), (None, "two spaces"), ("f", "nowhere to be found")]
@@ -221,9 +238,11 @@ def test_piece_ids(docs, rows, none):
 
 
 def test_token_files(spark, docs, rows, none, scratch):
+    named = ["x<|endoftext|>y", "a <|endoftext|> b c", "<|endoftext|>", "<|endoftext |>"]
+    rows = rows + [(2000 + i, t) for i, t in enumerate(named)]
+    docs = docs.union(spark.createDataFrame([(i, t, "other", i) for i, t in rows[-4:]], SCHEMA))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     token_files.write_token_ids(docs, f"{scratch}/ids", path, end_id=2, batch_rows=17)
     got = token_files.read_token_ids(spark, f"{scratch}/ids")
     expected, start = {}, 0
