@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import chunks
-from orderlens.llm.tokens import BYTE_CODES, PIECE, covered, hashes_between, mix, running_sums, span_hashes, text_bytes
+from orderlens.llm.tokens import BYTE_CODES, PIECE, hashes_between, mix, running_sums, span_hashes, text_bytes
 
 TOKEN = 16
 #: Suffixes in a block share one leading token and one mask of 63 bits.
 BLOCK = 63
 BLOCKS = "bucket int, chunk int, blocks array<bigint>, docs array<bigint>, texts array<binary>"
+#: Blocks whose single suffixes are listed at a time.
+PART = 1 << 12
 #: One text in so many is sampled for the splitters.
 SAMPLED = 64
 
@@ -37,6 +39,16 @@ def each(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - (np.cumsum(sizes) - sizes)[runs]
 
 
+def slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """data[start: start + size] for every pair, gathered some at a time."""
+    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    out = np.empty(offsets[-1], np.uint8)
+    for at in range(0, len(starts), PART):
+        run, place = each(sizes[at: at + PART])
+        out[offsets[at]: offsets[min(at + PART, len(starts))]] = data[starts[at: at + PART][run] + place]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+
+
 class Suffixes:
     """Blocks of neighbouring suffixes of a column of texts that share a leading token."""
 
@@ -182,7 +194,7 @@ def compare(table: pa.Table, length: int) -> pa.Table:
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   chunk_bytes: int = 3 << 20, bucket_bytes: int = 2 << 20, sampled: int = SAMPLED) -> DataFrame:
+                   chunk_bytes: int = 3 << 20, bucket_bytes: int = 1 << 20, sampled: int = SAMPLED) -> DataFrame:
     """Cut every byte covered by a string of `length` bytes that also starts in a document with a smaller id.
 
     Returns `row` (a struct of all columns but the text), `kept` (the bytes left),
@@ -212,9 +224,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         order = np.argsort(bucket, kind="stable")
         at, names, bucket = at[order], names[order], bucket[order]
         filled, starts = np.unique(bucket, return_index=True)
-        view = memoryview(np.ascontiguousarray(found.data))
         sent = np.where(found.alone[at], 0, found.sizes[at] + length - 1)
-        texts = pa.array([view[a:b] for a, b in zip(found.starts[at].tolist(), (found.starts[at] + sent).tolist(), strict=True)], pa.binary())
+        texts = slices(found.data, found.starts[at], sent)
         ends = pa.array(np.r_[starts, len(at)].astype(np.int32))
         in_lists = lambda values: pa.ListArray.from_arrays(ends, values)
         return pa.table({"bucket": pa.array(filled, pa.int32()), "chunk": pa.array(np.full(len(filled), table["chunk"][0].as_py() if len(table) else 0), pa.int32()),
@@ -235,9 +246,15 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             masks = np.where(known[at] == found.names.view(np.int64), answers["mask"].to_numpy()[order][at], 0)
         masks = np.where(later, (np.int64(1) << found.sizes) - 1, masks)
         hit = np.flatnonzero(masks)
-        which, place = each(found.sizes[hit])
-        starts = (found.starts[hit][which] + place)[(masks[hit][which] >> place) & 1 == 1]
-        removed = covered(len(found.data), starts, starts + length)
+        begins = np.zeros(len(found.data) + 1, np.int32)
+        for at in range(0, len(hit), PART):
+            part = hit[at: at + PART]
+            which, place = each(found.sizes[part])
+            repeated = (masks[part][which] >> place) & 1 == 1
+            begins[found.starts[part][which[repeated]] + place[repeated] + 1] = 1
+        # A byte goes if a repeated string begins at it or less than its length before.
+        begun = np.cumsum(begins, out=begins)
+        removed = begun[1:] > np.r_[np.zeros(min(length, len(found.data)), np.int32), begun[1: max(1, len(begun) - length)]]
         before = np.r_[False, removed[:-1]][: len(removed)]
         before[found.offsets[:-1][found.offsets[:-1] < len(removed)]] = False
         total = lambda flags: np.diff(np.r_[np.int32(0), np.cumsum(flags, dtype=np.int32)][found.offsets])

@@ -131,6 +131,11 @@ def test_many_copies_of_one_text_leave_all_ranges(spark, range_sizes):
     assert len(range_sizes()) == 800 * 200 // 4000
 
 
+def test_strings_of_a_few_short_texts(spark):
+    table = spark.createDataFrame([(1, "x" * 40), (2, None), (3, "")], "doc_id bigint, text string")
+    assert {r.row.doc_id: bytes(r.kept) for r in suffixes.remove_repeats(table).collect()} == {1: b"x" * 40, 2: b"", 3: b""}
+
+
 def test_rows_with_the_same_or_no_id(spark):
     text = " ".join(map(str, range(30)))
     odd = spark.createDataFrame([(None, text), (None, text), (4, text), (4, text)], "doc_id bigint, text string")
