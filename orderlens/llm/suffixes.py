@@ -26,6 +26,7 @@ from orderlens.llm.tokens import BYTE_CODES, PIECE, hashes_between, mix, running
 TOKEN = 16
 #: Suffixes in a block share one leading token and one mask of 63 bits.
 BLOCK = 63
+MARKS = "bucket int, chunk int, marks array<int>"
 BLOCKS = "bucket int, chunk int, blocks array<bigint>, docs array<bigint>, texts array<binary>"
 #: Blocks whose single suffixes are listed at a time.
 PART = 1 << 12
@@ -141,6 +142,33 @@ def sampled_ranges(docs: DataFrame, length: int, ranges: int, sampled: int) -> R
     return Ranges(sample.agg(F.percentile_approx("token", shares, max(10_000, 20 * ranges))).first()[0] or [])
 
 
+def marks_of(tokens: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each token and 32 more bits of its hash: enough to tell most tokens of a bucket apart.
+
+    Tokens taken for equal only cost a comparison.
+    """
+    spread = mix(tokens)
+    return chunks.even_range(spread, buckets).astype(np.uint64) << np.uint64(32) | spread & np.uint64(0xFFFFFFFF)
+
+
+def mark_rows(chunk: int, tokens: np.ndarray, buckets: int) -> pa.Table:
+    """The marks of a chunk, one row per bucket."""
+    marks = np.unique(marks_of(tokens, buckets))
+    filled, starts = np.unique(marks >> np.uint64(32), return_index=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(marks)].astype(np.int32)), pa.array(marks.astype(np.uint32).view(np.int32)))
+    return pa.table({"bucket": pa.array(filled.astype(np.int32)), "chunk": pa.array(np.full(len(filled), chunk), pa.int32()), "marks": lists})
+
+
+def shared_marks(table: pa.Table) -> pa.Table:
+    """Rows (chunk, keys): the marks of one bucket that several chunks have sent, with the bucket in front."""
+    marks = table["marks"].combine_chunks()
+    keys = marks.flatten().to_numpy().view(np.uint32).astype(np.int64) | table["bucket"][0].as_py() << 32
+    sizes = np.r_[0, np.cumsum(pc.list_value_length(marks).to_numpy())].astype(np.int32)
+    none = pa.array([[]] * len(table), pa.list_(pa.int64()))
+    return chunks.answer(pa.table({"chunk": table["chunk"], "keys": pa.ListArray.from_arrays(pa.array(sizes), pa.array(keys)),
+                                   "docs": none, "ties": none}), chunks.in_other_chunks)
+
+
 def several_documents(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Tokens that more than one document of the chunk has."""
     order = np.lexsort((ids, tokens))
@@ -210,14 +238,13 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     ranges = sampled_ranges(dealt.docs, length, buckets, sampled)
 
     def send_tokens(table: pa.Table) -> pa.Table:
-        tokens = np.unique(Suffixes(table["text"].combine_chunks(), length).tokens)
-        return chunks.key_rows(table["chunk"][0].as_py(), tokens, None, buckets)
+        return mark_rows(table["chunk"][0].as_py(), Suffixes(table["text"].combine_chunks(), length).tokens, buckets)
 
     def send_blocks(table: pa.Table, shared: pa.Table) -> pa.Table:
         table = chunks.in_order(table)
         ids, found = table["id"].to_numpy(), Suffixes(table["text"].combine_chunks(), length)
         found.split(ranges)
-        wanted = chunks.member(found.tokens, shared) | np.isin(found.tokens, several_documents(found.tokens, ids[found.rows]))
+        wanted = chunks.member(marks_of(found.tokens, buckets), shared) | np.isin(found.tokens, several_documents(found.tokens, ids[found.rows]))
         names, at = np.unique(found.names[wanted], return_index=True)
         at = np.flatnonzero(wanted)[at]
         bucket = ranges.of(found)[at]
@@ -263,7 +290,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         return pa.table({"row": table["row"], "kept": kept, "n_bytes": pa.array(np.diff(found.offsets)),
                          "n_removed": pa.array(total(removed), pa.int64()), "n_spans": pa.array(total(removed & ~before), pa.int64())})
 
-    shared = chunks.ask(groups.applyInArrow(send_tokens, chunks.KEYS), chunks.in_other_chunks)
+    shared = groups.applyInArrow(send_tokens, MARKS).groupBy("bucket").applyInArrow(shared_marks, chunks.ANSWERS)
     blocks = groups.cogroup(shared.groupBy("chunk")).applyInArrow(send_blocks, BLOCKS)
     answers = blocks.groupBy("bucket").applyInArrow(lambda table: compare(table, length), "chunk int, block bigint, mask bigint")
     kind = dealt.docs.schema["row"].dataType.simpleString()
