@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Column of combined order lines: how many lines a row stands for.
+LINES = "_lines"
+
+
 def count_by(df: DataFrame, *keys: Column | str, name: str = "n_count") -> DataFrame:
-    """Row count per key combination; NULL keys form their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    """Order lines per key combination, single or combined ones; NULL keys form their own groups."""
+    return df.groupBy(*keys).agg((F.sum(LINES) if LINES in df.columns else F.count(F.lit(1))).alias(name))
 
 
 def rollup_to_codes(per_country: DataFrame, codes: DataFrame, sums: list[str],

@@ -34,8 +34,14 @@ def late_shipments_by_country(order_lines: DataFrame, codes: DataFrame, directio
     Columns ``ioc, n_count``; codes without such a line are absent.
     """
     per_country = (order_lines.where(_direction(direction))
-                   .groupBy("order_country").agg(F.count(F.lit(1)).alias("n_count")))
-    return rollup_to_codes(per_country, codes, ["n_count"]).select("ioc", "n_count")
+                   .groupBy("order_country").agg(F.count(F.lit(1)).alias("late")))
+    return late_counts_by_code(per_country, codes)
+
+
+def late_counts_by_code(per_country: DataFrame, codes: DataFrame) -> DataFrame:
+    """The report from its count ``late`` per order country."""
+    late = per_country.where(F.col("late") > 0)
+    return rollup_to_codes(late, codes, ["late"]).select("ioc", F.col("late").alias("n_count"))
 
 
 def late_shipments_by_city(order_lines: DataFrame, direction: str = "early") -> DataFrame:
@@ -58,6 +64,11 @@ def late_percentage_by_country(order_lines: DataFrame, codes: DataFrame, directi
         F.sum(_flag(_direction(direction))).alias("late"),
         F.count(F.lit(1)).alias("total"),
     )
+    return late_percentages_by_code(per_country, codes, keep_zero)
+
+
+def late_percentages_by_code(per_country: DataFrame, codes: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """The report from its counts ``late`` and ``total`` per order country."""
     per_code = rollup_to_codes(per_country, codes, ["late", "total"])
     if not keep_zero:
         per_code = per_code.where(F.col("late") > 0)

@@ -7,6 +7,7 @@ writes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from orderlens.operators import demand, kpis, sales, shipping
 from orderlens.operators.current import current_order_items
+from orderlens.plans.shared import FROM_PARTIALS, PARTIALS
 from orderlens.plans.tables import (
     commit_version,
     committed_rows,
@@ -92,10 +94,19 @@ def stage_report_input(order_lines: DataFrame, root: str, table: str = "_report_
     return read_table(order_lines.sparkSession, root, table)
 
 
+def write_partials(order_lines: DataFrame, root: str, names: list[str], pool: ThreadPoolExecutor) -> dict[str, DataFrame]:
+    """Reduce the order lines to the rows that reports share, each in one scan, and read them back."""
+    folder = f"{root.rstrip('/')}/_partials-{uuid.uuid4().hex[:12]}"
+    frames = {name: PARTIALS[name](order_lines) for name in names}
+    for written in [pool.submit(frame.write.parquet, f"{folder}/{name}") for name, frame in frames.items()]:
+        written.result()
+    return {name: order_lines.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in frames.items()}
+
+
 def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: str,
                    chosen: list[tuple[str, str, Report]], parallel: int, run: str | None,
                    fmt: str = "parquet", options: dict | None = None) -> list[tuple[str, int]]:
-    """Compute the chosen reports concurrently, then commit them in order.
+    """Compute the chosen reports concurrently, from shared partial sums where they have any, then commit them in order.
 
     Data folders are written in parallel but become visible one by one in
     report order; at the first failure nothing more is committed, so the
@@ -105,9 +116,15 @@ def _write_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: st
     written = []
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures, failure, frames = [], None, {}
-        for _, table, fn in chosen:
+        needed = {FROM_PARTIALS[name][0]: None for name, _, _ in chosen if name in FROM_PARTIALS}
+        partials = write_partials(order_lines, root, list(needed), pool)
+        for name, table, fn in chosen:
             try:
-                frames[table] = fn(order_lines, codes)
+                if name in FROM_PARTIALS:
+                    source, finish = FROM_PARTIALS[name]
+                    frames[table] = finish(partials[source], codes)
+                else:
+                    frames[table] = fn(order_lines, codes)
                 futures.append((table, pool.submit(stage_version, frames[table], root, table, fmt, options)))
             except Exception as exc:  # a report that cannot even be planned ends the run here
                 failure = exc
@@ -131,8 +148,8 @@ def run_all_reports(order_lines: DataFrame, codes: DataFrame, root: str, mode: s
                     options: dict | None = None) -> DataFrame:
     """Compute the seventeen reports and write each to its result table under ``root``.
 
-    Over a columnar export each report reads only its own columns, so the
-    reports scan the export directly.  With ``stage=True`` (worth it for row
+    Reports that group by the same columns share partial sums (see ``plans.shared``), written
+    under ``root``, so the export is scanned six times, each time for a few columns.  With ``stage=True`` (worth it for row
     formats such as CSV or JSON, or a costly source) the report columns are
     first written once as table ``_report_input`` under ``root`` (see
     :func:`stage_report_input`); the leading underscore keeps it out of

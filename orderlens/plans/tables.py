@@ -21,7 +21,8 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType([
@@ -65,15 +66,15 @@ def stage_version(df: DataFrame, root: str, name: str, fmt: str = "parquet",
                   options: dict | None = None) -> tuple[str, int]:
     """Write ``df`` as a new, not yet visible data folder of table ``name``.
 
-    Returns the folder and the number of rows that a reader finds in it.
+    Returns the folder and the number of rows in it, counted while they are written.
     Until :func:`commit_version` records it, no reader sees it.  ``options``
     go to the writer unchanged (compression, row-group size, ...).
     """
-    spark = df.sparkSession
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = f"{table_path(root, name)}/v-{version}"
-    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-    return path, spark.read.format(fmt).options(**(options or {})).schema(df.schema).load(path).count()
+    rows = Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
+    return path, rows.get.get("n", 0)
 
 
 def commit_version(spark: SparkSession, root: str, name: str, path: str, n_rows: int, mode: str = "append",

@@ -86,7 +86,8 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
     Fields are read as declared text columns (never inferred) and typed by name
     with ``try_cast``, so a field that does not fit its type becomes NULL and
-    surrounding spaces are kept.  Quotes inside a field are doubled.  A missing header column raises ``ValueError``
+    surrounding spaces are kept.  Quotes inside a field are doubled, and a quoted field may
+    hold line breaks; where none does, ``multiLine=False`` lets Spark split large files.  A missing header column raises ``ValueError``
     naming it.  Columns may come in any order, but in the same one in all files of
     a delivery: a file with another header fails the read, which names the file.
     """
@@ -94,6 +95,7 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
+            .option("multiLine", True)
             .options(**options))
     header = base.csv(path).columns  # reads the header line only
     expected = [export_field_name(n) for n, _ in RAW_COLUMNS]
@@ -131,7 +133,9 @@ def parse_json_object(text: F.Column, schema: T.StructType) -> F.Column:
     options = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit('{"doc": '), text, F.lit(', "doc_end": 1}')), wrapped, options)
-    whole = text.rlike(r"^\s*\{") & parsed["_corrupt"].isNull() & (parsed["doc_end"] == 1)
+    # Further keys after the object would pass as keys of the wrapping one, but not as one element of a list.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = text.rlike(r"^\s*\{") & parsed["_corrupt"].isNull() & (parsed["doc_end"] == 1) & alone
     return F.when(whole, parsed["doc"])
 
 
