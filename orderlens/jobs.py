@@ -24,6 +24,7 @@ from orderlens.operators import (
     demand,
     drivers,
     forecast,
+    history,
     kpis,
     lines,
     loyalty,
@@ -437,6 +438,13 @@ def cleaned_order_items(spark: SparkSession, tables_dir: str, out_root: str | No
     return tables.read_table(spark, root, "cleaned_order_items")
 
 
+def order_item_history(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write all periods of all order items as a table; a further run replaces it."""
+    root = output_root(spark, "order_item_history", out_root)
+    tables.write_table(history.order_item_history(order_lines(spark, tables_dir)), root, "order_item_history", "overwrite")
+    return tables.read_table(spark, root, "order_item_history")
+
+
 def supplier_response_time_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suppliers.supplier_response_time_by_supplier(
         *[spark.read.parquet(_table(tables_dir, name)) for name in ("lineitem", "orders", "supplier")])

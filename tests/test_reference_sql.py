@@ -12,6 +12,7 @@ from orderlens.operators import (
     cleaning,
     demand,
     drivers,
+    history,
     kpis,
     lines,
     loyalty,
@@ -77,6 +78,7 @@ PAIRS = [
     (jobs.order_status_transitions, transitions.ORDER_STATUS_TRANSITIONS_SQL),
     (jobs.repeat_orders_after_delivery, loyalty.REPEAT_ORDERS_AFTER_DELIVERY_SQL),
     (jobs.late_shipment_drivers, drivers.LATE_SHIPMENT_DRIVERS_SQL),
+    (jobs.order_item_history, history.ORDER_ITEM_HISTORY_SQL),
     (jobs.cleaned_order_items, cleaning.CLEANED_ORDER_ITEMS_SQL),
     (jobs.supplier_response_time_by_supplier, suppliers.SUPPLIER_RESPONSE_TIME_BY_SUPPLIER_SQL),
     (jobs.document_quality_by_source, quality.DOCUMENT_QUALITY_BY_SOURCE_SQL),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.operators import cleaning, drivers, forecast, loyalty, sessions, suppliers, transitions
+from orderlens.operators import cleaning, drivers, forecast, history, loyalty, sessions, suppliers, transitions
 from orderlens.schema import ACCESS_LOG_SCHEMA, ORDER_LINE_SCHEMA, RAW_SCHEMA
 
 NOON = dt.datetime(2018, 3, 25, 1, 0)  # a night in which many zones change to summer time
@@ -60,6 +60,18 @@ def test_neighbouring_equal_statuses_are_one_stay(spark):
     assert rows(transitions.order_status_transitions(again)) == expected
 
 
+def test_history_holds_one_record_at_any_moment(spark):
+    line = lambda day, status, city=None: {"order_item_id": 1, "updated_at": NOON + dt.timedelta(days=day), "ingested_at": NOON, "status": status,
+                                           "order_city": city}
+    lines = table(spark, ORDER_LINE_SCHEMA, [line(0, "A"), line(0, "A"), line(1, "A"), line(2, None), line(3, None), line(4, "A"), line(5, "A", "x")])
+    periods = history.order_item_history(lines)
+    at = lambda day: NOON + dt.timedelta(days=day)
+    assert [(r.status, r.order_city, r.valid_from, r.valid_to) for r in periods.orderBy("valid_from").collect()] == [
+        ("A", None, at(0), at(2)), (None, None, at(2), at(4)), ("A", None, at(4), at(5)), ("A", "x", at(5), None)]
+    assert [r.status for r in history.as_of(periods, str(at(2))).collect()] == [None]
+    assert history.as_of(periods, str(at(-1))).count() == 0
+
+
 def item(customer, order, days, delay, n=0):
     return {"order_item_id": order * 10 + n, "customer_id": customer, "order_id": order, "order_ts": NOON + dt.timedelta(days=days),
             "days_scheduled": 2, "days_real": None if delay is None else 2 + delay}
