@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import (
     approx,
+    backlog,
     cleaning,
     current,
     demand,
@@ -409,6 +410,10 @@ def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transitions.order_status_transitions(order_records(spark, tables_dir))
 
 
+def order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog.order_backlog_by_day(order_records(spark, tables_dir))
+
+
 def repeat_orders_after_delivery(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the customers' orders as table ``customer_orders``, then see which of them were followed by another."""
     root = output_root(spark, "repeat_orders_after_delivery", out_root)

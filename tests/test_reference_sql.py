@@ -9,6 +9,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.operators import (
+    backlog,
     cleaning,
     demand,
     drivers,
@@ -79,6 +80,7 @@ PAIRS = [
     (jobs.repeat_orders_after_delivery, loyalty.REPEAT_ORDERS_AFTER_DELIVERY_SQL),
     (jobs.late_shipment_drivers, drivers.LATE_SHIPMENT_DRIVERS_SQL),
     (jobs.order_item_history, history.ORDER_ITEM_HISTORY_SQL),
+    (jobs.order_backlog_by_day, backlog.ORDER_BACKLOG_BY_DAY_SQL),
     (jobs.cleaned_order_items, cleaning.CLEANED_ORDER_ITEMS_SQL),
     (jobs.supplier_response_time_by_supplier, suppliers.SUPPLIER_RESPONSE_TIME_BY_SUPPLIER_SQL),
     (jobs.document_quality_by_source, quality.DOCUMENT_QUALITY_BY_SOURCE_SQL),
