@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from orderlens.operators import (
     approx,
     backlog,
+    baskets,
     cleaning,
     current,
+    customer_groups,
     demand,
+    document_fields,
     drivers,
     forecast,
     history,
@@ -414,6 +417,25 @@ def order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog.order_backlog_by_day(order_records(spark, tables_dir))
 
 
+def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_ordered_together(order_records(spark, tables_dir))
+
+
+def document_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return document_fields.document_field_profile(order_documents(spark, tables_dir))
+
+
+def customer_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_groups.customer_measures(current.current_order_items(order_lines(spark, tables_dir)))
+
+
+def customer_order_groups(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write what is known of each customer as table ``customer_measures``, then group the customers by it."""
+    root = output_root(spark, "customer_order_groups", out_root)
+    tables.write_table(customer_measures(spark, tables_dir), root, "customer_measures", "overwrite")
+    return customer_groups.customer_order_groups(tables.read_table(spark, root, "customer_measures"))
+
+
 def repeat_orders_after_delivery(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the customers' orders as table ``customer_orders``, then see which of them were followed by another."""
     root = output_root(spark, "repeat_orders_after_delivery", out_root)

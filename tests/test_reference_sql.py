@@ -10,8 +10,11 @@ import pytest
 from orderlens import jobs
 from orderlens.operators import (
     backlog,
+    baskets,
     cleaning,
+    customer_groups,
     demand,
+    document_fields,
     drivers,
     history,
     kpis,
@@ -81,6 +84,9 @@ PAIRS = [
     (jobs.late_shipment_drivers, drivers.LATE_SHIPMENT_DRIVERS_SQL),
     (jobs.order_item_history, history.ORDER_ITEM_HISTORY_SQL),
     (jobs.order_backlog_by_day, backlog.ORDER_BACKLOG_BY_DAY_SQL),
+    (jobs.products_ordered_together, baskets.PRODUCTS_ORDERED_TOGETHER_SQL),
+    (jobs.document_field_profile, document_fields.DOCUMENT_FIELD_PROFILE_SQL),
+    (jobs.customer_measures, customer_groups.CUSTOMER_MEASURES_SQL),
     (jobs.cleaned_order_items, cleaning.CLEANED_ORDER_ITEMS_SQL),
     (jobs.supplier_response_time_by_supplier, suppliers.SUPPLIER_RESPONSE_TIME_BY_SUPPLIER_SQL),
     (jobs.document_quality_by_source, quality.DOCUMENT_QUALITY_BY_SOURCE_SQL),
