@@ -34,6 +34,18 @@ def validity(entries: DataFrame) -> DataFrame:
     return dated.withColumn("until", until).where("listed").drop("listed")
 
 
+def may_be_listed(pattern: Column, entries: DataFrame) -> Column:
+    """False for a name without a dot, such as a top-level domain, that no entry lists; true for nearly all else.
+
+    A third of all captures may lie under one top-level domain, but hardly a list
+    names one.  The names that are listed are noted as bits of a single number.
+    """
+    bit = lambda name: F.pmod(F.xxhash64(name), F.lit(64)).cast("int")
+    name = F.lower("pattern")
+    listed = entries.where(~name.contains(".")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(name)))).scalar()
+    return pattern.contains(".") | (F.bit_get(F.coalesce(listed, F.lit(0).cast("bigint")), bit(pattern)) == 1)
+
+
 def check_captures(captures: DataFrame, entries: DataFrame, *, url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
     """Rows (row, blocked, pattern, since): every capture as a struct, and the longest pattern that listed it.
 
@@ -42,7 +54,7 @@ def check_captures(captures: DataFrame, entries: DataFrame, *, url_col: str = "u
     entries nothing is blocked.
     """
     asked = captures.select(F.col(url_col).alias("url"), F.col(time_col).alias("at")).where("at IS NOT NULL").distinct()
-    keyed = asked.select("url", "at", F.explode(patterns_of(F.col("url"))).alias("pattern"))
+    keyed = asked.select("url", "at", F.explode(patterns_of(F.col("url"))).alias("pattern")).where(may_be_listed(F.col("pattern"), entries))
     active = (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
     found = (keyed.join(validity(entries), "pattern").where(active).groupBy("url", "at")
              .agg(F.max(F.struct(F.length("pattern").alias("length"), "pattern", "since")).alias("match")))

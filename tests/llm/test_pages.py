@@ -1,5 +1,6 @@
 """Web archives and URL lists, over small rows that the tests make up."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -65,3 +66,28 @@ def test_captures_are_judged_at_fetch_time(spark):
     got = {r.row.id: (r.blocked, r.pattern) for r in url_filters.check_captures(table, entries).collect()}
     assert got == {i: (p is not None, p) for i, (_, _, p) in enumerate([*captures, captures[1]])}
     assert not url_filters.check_captures(table, entries.limit(0)).where("blocked").count()
+
+
+@pytest.mark.parametrize("top_level", [(), ("com", "museum")])
+def test_captures_match_what_a_search_of_the_whole_list_finds(spark, top_level):
+    rng = random.Random(len(top_level))
+    names = ["a.com", "b.a.com", "c.org", "a.com/x", "c.org/x/y", "localhost", *top_level]
+    entries = [(rng.choice(names), rng.random() < 0.7, datetime(2024, 1, rng.randint(1, 28))) for _ in range(60)]
+    captures = [(i, "http://" + rng.choice(["a.com", "b.a.com", "d.b.a.com", "C.org", "e.museum", "localhost", "f.net"])
+                 + rng.choice(["", "/x", "/x/y/z", "/xy"]), datetime(2024, 1, rng.randint(1, 31))) for i in range(300)]
+
+    def longest(url, at):
+        host, _, path = url.removeprefix("http://").lower().partition("/")
+        found = []
+        for name in names:
+            domain, _, start = name.partition("/")
+            under = (path + "/").startswith(start + "/") and host == domain if start else ("." + host).endswith("." + domain)
+            dated = [(since, listed) for pattern, listed, since in entries if pattern == name and since <= at]
+            if under and dated and max(dated)[1]:
+                found.append(name)
+        return max(found, key=len, default=None)
+
+    tables = (spark.createDataFrame(captures, "id int, url string, fetched_at timestamp"),
+              spark.createDataFrame(entries, "pattern string, listed boolean, since timestamp"))
+    got = {r.row.id: r.pattern for r in url_filters.check_captures(*tables).collect()}
+    assert got == {i: longest(url, at) for i, url, at in captures}
