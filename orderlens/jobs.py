@@ -58,6 +58,11 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.normalize_order_records(order_records(spark, tables_dir))
 
 
+def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines of each item's latest version; the dates of other versions are never parsed."""
+    return records.normalize_order_records(current.latest_versions(order_records(spark, tables_dir)))
+
+
 def country_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.read_country_codes(spark, _table(tables_dir, "country_codes"))
 
@@ -98,13 +103,17 @@ def ingest_order_records(spark: SparkSession, tables_dir: str, out_root: str | N
 def ingest_order_documents(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Parse order documents into order lines; bodies that are not JSON objects go to quarantine."""
     root = output_root(spark, "ingest_order_documents", out_root)
-    docs = order_documents(spark, tables_dir)
-    parsed, bad = documents.split_order_documents(docs)
-    tables.write_table(parsed, root, "order_documents_parsed", "overwrite")
-    tables.write_table(bad, root, "order_documents_quarantine", "overwrite")
+    _write_documents(order_documents(spark, tables_dir), root)
     return tables.read_table(spark, root, "order_documents_parsed")
 
 
+def _write_documents(docs: DataFrame, root: str) -> None:
+    """Parse documents once into the tables ``order_documents_parsed`` and ``order_documents_quarantine``."""
+    good, bad = "order_documents_parsed", "order_documents_quarantine"
+    tables.write_tables(documents.labelled_documents(docs, good, bad), root,
+                        {good: documents.DOCUMENT_LINE_NAMES, bad: ["doc_id", "received_at", "source", "body"]}, "overwrite")
+
+
 def quarantine_order_documents(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the documents whose body is not a JSON object, unchanged, to their own table."""
     root = output_root(spark, "quarantine_order_documents", out_root)
@@ -124,8 +133,7 @@ def scan_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_order_items(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Latest version of each order item, written as a table keyed by order_item_id."""
     root = output_root(spark, "current_order_items", out_root)
-    tables.write_table(current.current_order_items(order_lines(spark, tables_dir)), root,
-                       "current_order_items", "overwrite")
+    tables.write_table(current_lines(spark, tables_dir), root, "current_order_items", "overwrite")
     return tables.read_table(spark, root, "current_order_items")
 
 
@@ -133,12 +141,10 @@ def merge_documents_into_current_items(spark: SparkSession, tables_dir: str,
                                        out_root: str | None = None) -> DataFrame:
     """Build the current items table, then merge the order documents into it as a new version."""
     root = output_root(spark, "merge_documents", out_root)
-    docs = order_documents(spark, tables_dir)
-    tables.write_table(current.current_order_items(order_lines(spark, tables_dir)), root,
-                       "current_order_items", "overwrite")
-    tables.write_table(documents.quarantined_documents(docs), root, "order_documents_quarantine", "overwrite")
-    stored = tables.read_table(spark, root, "current_order_items")
-    tables.write_table(current.merge_documents(stored, docs), root, "current_order_items", "overwrite")
+    _write_documents(order_documents(spark, tables_dir), root)
+    tables.write_table(current_lines(spark, tables_dir), root, "current_order_items", "overwrite")
+    stored, parsed = [tables.read_table(spark, root, name) for name in ("current_order_items", "order_documents_parsed")]
+    tables.write_table(current.merge_parsed_documents(stored, parsed), root, "current_order_items", "overwrite")
     return tables.read_table(spark, root, "current_order_items")
 
 
@@ -375,18 +381,16 @@ def category_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def perfect_order_index_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.perfect_order_index(current.current_order_items(order_lines(spark, tables_dir)))
+    return kpis.perfect_order_index(current_lines(spark, tables_dir))
 
 
 def late_percentage_by_country_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.late_percentage_by_country(current.current_order_items(order_lines(spark, tables_dir)),
-                                               country_codes(spark, tables_dir))
+    return shipping.late_percentage_by_country(current_lines(spark, tables_dir), country_codes(spark, tables_dir))
 
 
 def shipping_scorecard_by_country_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shipping scorecard over each order item's latest version only."""
-    return shipping.shipping_scorecard_by_country(current.current_order_items(order_lines(spark, tables_dir)),
-                                                  country_codes(spark, tables_dir))
+    return shipping.shipping_scorecard_by_country(current_lines(spark, tables_dir), country_codes(spark, tables_dir))
 
 
 def delay_distribution_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +430,7 @@ def document_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_groups.customer_measures(current.current_order_items(order_lines(spark, tables_dir)))
+    return customer_groups.customer_measures(current_lines(spark, tables_dir))
 
 
 def customer_order_groups(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -439,8 +443,7 @@ def customer_order_groups(spark: SparkSession, tables_dir: str, out_root: str |
 def repeat_orders_after_delivery(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the customers' orders as table ``customer_orders``, then see which of them were followed by another."""
     root = output_root(spark, "repeat_orders_after_delivery", out_root)
-    tables.write_table(loyalty.customer_orders(current.current_order_items(order_lines(spark, tables_dir))), root,
-                       "customer_orders", "overwrite")
+    tables.write_table(loyalty.customer_orders(current_lines(spark, tables_dir)), root, "customer_orders", "overwrite")
     return loyalty.repeat_orders_after_delivery(tables.read_table(spark, root, "customer_orders"))
 
 
@@ -460,7 +463,7 @@ def cleaned_order_items(spark: SparkSession, tables_dir: str, out_root: str | No
     """Clean the current order items and write them as a table."""
     root = output_root(spark, "cleaned_order_items", out_root)
     lines = order_lines(spark, tables_dir)
-    tables.write_table(cleaning.clean_order_items(current.current_order_items(lines), country_codes(spark, tables_dir), lines),
+    tables.write_table(cleaning.clean_order_items(current_lines(spark, tables_dir), country_codes(spark, tables_dir), lines),
                        root, "cleaned_order_items", "overwrite")
     return tables.read_table(spark, root, "cleaned_order_items")
 

@@ -64,7 +64,12 @@ def merge_documents(current: DataFrame, order_documents: DataFrame) -> DataFrame
     The documents are reduced to one per item first, then stored rows and
     documents meet in one full join on the item.
     """
-    docs = documents_as_order_lines(parse_order_documents(order_documents))
+    return merge_parsed_documents(current, parse_order_documents(order_documents))
+
+
+def merge_parsed_documents(current: DataFrame, parsed_docs: DataFrame) -> DataFrame:
+    """:func:`merge_documents` for documents that are parsed already."""
+    docs = documents_as_order_lines(parsed_docs)
     line = lambda: F.struct(*ORDER_LINE_NAMES)
     newest = latest_doc_per_item(docs).select("order_item_id", line().alias("sent"))
     stored = current.select("order_item_id", line().alias("stored"))

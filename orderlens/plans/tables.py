@@ -115,6 +115,26 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append", fmt:
     return commit_version(spark, root, name, path, n_rows, mode, fmt, tag, options, df.schema)
 
 
+def write_tables(df: DataFrame, root: str, columns: dict[str, list[str]], mode: str = "append") -> None:
+    """Write every row of ``df`` to the table that its column ``table`` names, in one pass over ``df``.
+
+    ``columns`` lists the tables and the columns of each.  They share one data
+    folder with a part for each table, and commit one after the other.
+    """
+    spark = df.sparkSession
+    path = f"{root.rstrip('/')}/_split/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    rows = Observation()
+    counted = df.observe(rows, *[F.count_if(F.col("table") == name).alias(name) for name in columns])
+    counted.write.partitionBy("table").mode("errorifexists").parquet(path)
+    for name, kept in columns.items():
+        part = df.select(*kept)
+        n_rows = rows.get.get(name, 0)
+        if n_rows:
+            commit_version(spark, root, name, f"{path}/table={name}", n_rows, mode, schema=part.schema)
+        else:
+            write_table(spark.createDataFrame([], part.schema), root, name, mode)
+
+
 def append_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     """Append ``df`` to table ``name`` and return the rows of this write, read back from it."""
     path, n_rows = stage_version(df, root, name)

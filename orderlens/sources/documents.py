@@ -75,6 +75,18 @@ def document_flags(docs: DataFrame) -> DataFrame:
     )
 
 
+def labelled_documents(docs: DataFrame, parsed: str, quarantined: str) -> DataFrame:
+    """All documents in one parse, for writing them to two tables in one pass.
+
+    ``table`` is ``parsed`` for a JSON object, whose row has the columns of
+    :func:`parse_order_documents`, and ``quarantined`` for any other body, whose row has its ``source`` and ``body``.
+    """
+    bad = ~F.col("_is_object")
+    return _with_parsed_body(docs).select(
+        F.when(bad, quarantined).otherwise(parsed).alias("table"), F.col("doc_id").cast("bigint"), F.col("received_at").cast("timestamp_ntz"),
+        *[F.when(bad, F.col(c)).alias(c) for c in ("source", "body")], *_typed_fields())
+
+
 def split_order_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(parsed, quarantined)``; together they hold every document exactly once."""
     return parse_order_documents(docs), quarantined_documents(docs)

@@ -8,6 +8,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.plans import reports
+from orderlens.sources import documents
 
 
 def plan(df) -> str:
@@ -70,3 +71,15 @@ def test_latest_version_limits_before_shuffle(spark, sf001):
 def test_no_python_evaluation(spark, sf001, name):
     text = plan(rows_of(spark, sf001, name))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_only_latest_versions_have_their_dates_parsed(spark, sf001):
+    text = plan(jobs.current_lines(spark, sf001))
+    below = text[text.index("Window ["):]
+    assert "order_date" in below and "to_timestamp" not in below and "gettimestamp" not in below
+    assert "product_name" not in text
+
+
+def test_documents_are_read_once_for_both_tables(spark, sf001):
+    text = plan(documents.labelled_documents(jobs.order_documents(spark, sf001), "good", "bad"))
+    assert scans_of(text, "order_documents") == 1 and "Exchange" not in text

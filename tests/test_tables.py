@@ -129,3 +129,13 @@ def test_job_runs_share_a_given_root(spark, sf001, scratch):
     assert tables.read_table(spark, scratch, "order_count_by_date").count() == 2 * first["order_count_by_date"]
     jobs.run_all_reports(spark, sf001, out_root=scratch, mode="overwrite")
     assert tables.read_table(spark, scratch, "order_count_by_date").count() == first["order_count_by_date"]
+
+
+def test_rows_go_to_the_tables_they_name(spark, scratch):
+    made = spark.createDataFrame([("a", 1, None, "x"), ("b", 2, 2.5, None), ("a", 3, None, "y")], "table string, id int, size double, name string")
+    columns = {"a": ["name", "id"], "b": ["id", "size"], "none": ["id"]}
+    tables.write_tables(made, scratch, columns, "overwrite")
+    tables.write_tables(made.where("id = 3"), scratch, columns)
+    read = lambda name: sorted(tuple(r) for r in tables.read_table(spark, scratch, name).collect())
+    assert (read("a"), read("b"), read("none")) == ([("x", 1), ("y", 3), ("y", 3)], [(2, 2.5)], [])
+    assert tables.committed_rows(spark, scratch, "a") == 3
