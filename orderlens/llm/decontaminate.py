@@ -20,6 +20,8 @@ from orderlens.llm.tokens import Words
 SPOTS = "size int, code bigint, at int, around array<bigint>"
 #: Bits of the filter of benchmark grams: 512 KB, whatever the size of the benchmark.
 FILTER_BITS = 22
+#: Parts in which the copies of one text are joined with its result.
+COPY_PARTS = 16
 
 #: Letters in lower case, digits and everything beyond ASCII count; other bytes end a word.
 WORD_FOLD = np.zeros(256, np.uint8)
@@ -163,6 +165,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_
             (acc["n"] + F.greatest(hit["end"] - F.greatest(hit["start"], acc["end"]), F.lit(0))).alias("n"),
             F.greatest(hit["end"], acc["end"]).alias("end")))["n"].cast("bigint").alias("n_hit"),
         F.array_sort(F.collect_set("item")).alias("items"))
-    return searched.drop("spots").join(per_text, "key", "left").select(
+    # A third of all documents may be copies of one text: they meet its result in several tasks, each with its own copy of it.
+    part = F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)).cast("int")
+    per_part = per_text.withColumn("part", F.explode(F.array(*map(F.lit, range(COPY_PARTS)))))
+    return searched.drop("spots").withColumn("part", part).join(per_part, ["key", "part"], "left").select(
         "id", "key", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
