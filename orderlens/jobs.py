@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -484,8 +485,8 @@ def late_shipment_risk_model(spark: SparkSession, tables_dir: str, out_root: str
     """Train on lines ordered before the cut-off, save the model, write and return the scores."""
     root = output_root(spark, "late_shipment_risk_model", out_root)
     raw = order_records(spark, tables_dir)
-    model = risk.train_late_risk_model(raw)
-    model.write().overwrite().save(f"{root}/model")
+    risk.train_late_risk_model(raw).write().overwrite().save(f"{root}/model")
+    model = PipelineModel.load(f"{root}/model")
     tables.write_table(risk.score_late_risk(model, raw), root, "late_risk_scores", "overwrite")
     return tables.read_table(spark, root, "late_risk_scores")
 

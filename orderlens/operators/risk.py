@@ -72,7 +72,11 @@ def train_late_risk_model(raw: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF)
 
 def score_late_risk(model: PipelineModel, raw: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """One row per distinct (order_item_id, updated_at) ordered at or after ``cutoff``,
-    with ``late_probability`` in [0, 1], never NULL."""
+    with ``late_probability`` in [0, 1], never NULL.
+
+    Pass a model that was saved and loaded again: one just trained keeps its training summary,
+    which holds the session and cannot go to the executors along with counts of written rows.
+    """
     rows = (risk_features(raw).where(F.col("order_ts") >= _wall_clock(cutoff))
             .dropDuplicates(["order_item_id", "updated_at"]))
     scored = model.transform(rows)
