@@ -3,12 +3,15 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators import approx, risk
+from orderlens.plans import tables
 from orderlens.sources.records import read_order_records
+from tests import fixture
 
 
 def test_approx_distinct_customers_within_five_percent(spark, sf001):
@@ -61,6 +64,19 @@ def test_late_risk_model_auc_and_scores(spark, sf001, scratch):
     assert auc >= 0.60
 
 
+def test_late_risk_scores_are_written_after_other_tables(spark, scratch):
+    """Tables are counted while they are written; scoring must still reach the executors, and the saved model serve again."""
+    rows = fixture.raw_rows()
+    # Made-up order times on both sides of the cut-off.
+    dated = [r[:-2] + (f"2018-0{6 + i % 2}-15 10:00:00", r[-1]) for i, r in enumerate(rows)]
+    spark.createDataFrame(dated, fixture.RAW_SCHEMA).write.parquet(f"{scratch}/order_records.parquet")
+    tables.write_table(spark.range(3), scratch, "numbers", "overwrite")
+    scores = jobs.late_shipment_risk_model(spark, scratch, out_root=f"{scratch}/out")
+    again = risk.score_late_risk(PipelineModel.load(f"{scratch}/out/model"), jobs.order_records(spark, scratch))
+    assert scores.count() == len({(r[0], r[4]) for r in dated[1::2]})
+    assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, again.collect()))
+
+
 @pytest.mark.parametrize("column", ["days_real", "shipping_date", "order_status", "benefit_per_order",
                                     "sales_per_customer"])
 def test_risk_features_use_no_outcome(spark, sf001, column):
