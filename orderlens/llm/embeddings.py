@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -70,7 +68,8 @@ def found_by_beam(graph: small_worlds.Graph, queries: np.ndarray, least: float,
     """
     waiting = np.arange(len(queries))
     while len(waiting):
-        size, full = max(16, small_worlds.SEEN_BYTES // (16 * max(beam, len(graph.vectors) // 8))), []
+        scored = len(graph.vectors) if 4 * beam >= len(graph.vectors) else max(beam, len(graph.vectors) // 8)
+        size, full = max(16, small_worlds.SEEN_BYTES // (16 * scored)), []
         for at in range(0, len(waiting), size):
             part = waiting[at: at + size]
             if 4 * beam >= len(graph.vectors):
@@ -88,7 +87,7 @@ def found_by_beam(graph: small_worlds.Graph, queries: np.ndarray, least: float,
 def audited_beam(graph: small_worlds.Graph, queries: np.ndarray, least: float, beam: int, recall: float) -> int:
     """The beam with which a sample of the queries finds enough of what a comparison with all vectors finds."""
     sample = queries[:: max(1, len(queries) // AUDITED)]
-    truth = len(compare_all(graph.vectors, sample, least)[0])
+    truth = sum(len(compare_all(graph.vectors, part, least)[0]) for part in np.array_split(sample, 8))
     while 4 * beam < len(graph.vectors) and sum(len(q) for q, _ in found_by_beam(graph, sample, least, beam)) < recall * truth:
         beam *= 2
     return beam
@@ -96,7 +95,7 @@ def audited_beam(graph: small_worlds.Graph, queries: np.ndarray, least: float, b
 
 def group_near_vectors(table: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.9,
                        recall: float = 0.99, beam: int = 16, min_shards: int = 4, shard_rows: int = 1 << 16,
-                       query_rows: int = 1 << 14) -> DataFrame:
+                       query_rows: int = 1 << 15) -> DataFrame:
     """Rows (id, n_links, component): the rows within `min_cosine` of each row, and the smallest id that links lead to.
 
     Every vector is sought in every shard, and each link found is verified in double precision.
@@ -105,7 +104,8 @@ def group_near_vectors(table: DataFrame, *, id_col: str = "vec_id", vector_col:
     lengths.  Equal vectors are sought once and link with each other.  Rows without an id take part; a
     group of only such rows has component NULL.  An empty table gives an empty result.
 
-    A task holds the graph of `shard_rows` vectors and `query_rows` queries.
+    A task holds the graph of `shard_rows` vectors and `query_rows` queries.  Graphs
+    travel as one row per vector with its links, so no row grows with the shard.
     """
     rows = cut_lineage(table.select(F.col(id_col).alias("id"), unit_vector(F.col(vector_col)).alias("vector")))
     known = rows.where("vector IS NOT NULL")
@@ -117,15 +117,15 @@ def group_near_vectors(table: DataFrame, *, id_col: str = "vec_id", vector_col:
 
     def build(part: pa.Table) -> pa.Table:
         part = part.sort_by("node")
-        vectors = matrix(part["vector"])
-        graph = small_worlds.build(vectors.astype(np.float32))
-        content = pickle.dumps((graph, vectors, part["node"].to_numpy(), part["copies"].to_numpy()), protocol=5)
-        return part.slice(0, 1).select(["length", "shard"]).append_column("graph", pa.array([content], pa.large_binary()).cast(pa.binary()))
+        links = small_worlds.links_of_each(small_worlds.build(matrix(part["vector"]).astype(np.float32)))
+        return part.append_column("place", pa.array(np.arange(len(part), dtype=np.int32))).append_column("links", pa.array(links, pa.binary()))
 
-    def seek(queries: pa.Table, graphs: pa.Table) -> pa.Table:
-        if not len(queries) or not len(graphs):
+    def seek(queries: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(queries) or not len(shard):
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "to": pa.array([], pa.int64())})
-        graph, vectors, nodes, copies = pickle.loads(graphs["graph"][0].as_py())
+        shard = shard.sort_by("place")
+        vectors, nodes, copies = matrix(shard["vector"]), shard["node"].to_numpy(), shard["copies"].to_numpy()
+        graph = small_worlds.from_links(vectors.astype(np.float32), shard["links"].to_pylist())
         exact, names = matrix(queries["vector"]), queries["node"].to_numpy()
         wanted, least = exact.astype(np.float32), np.float32(min_cosine - SLACK)
         links, groups = np.zeros(len(names), np.int64), Groups(len(names) + len(nodes))
@@ -141,7 +141,7 @@ def group_near_vectors(table: DataFrame, *, id_col: str = "vec_id", vector_col:
         return pa.table({"node": every[kept], "links": np.r_[links, np.zeros(len(nodes), np.int64)][kept], "to": every[groups.parents[kept]]})
 
     graphs = cut_lineage(distinct.select("node", "vector", "copies", length, deal(shards, 1).alias("shard"))
-                         .groupBy("length", "shard").applyInArrow(build, "length int, shard int, graph binary"))
+                         .groupBy("length", "shard").applyInArrow(build, "node bigint, vector binary, copies bigint, length int, shard int, place int, links binary"))
     queries = distinct.select("node", "vector", length, deal(blocks, 2).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     everywhere = graphs.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     keys = ["length", "shard", "block"]

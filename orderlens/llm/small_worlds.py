@@ -20,6 +20,8 @@ BUILD_BEAM = 48
 WAVE = 1024
 #: Candidates whose links are followed in one step of a search.
 STEP = 4
+#: Vectors whose links are chosen anew at a time.
+RELINKED = 1024
 #: Bytes that remember what the searches of one group have seen.
 SEEN_BYTES = 32 << 20
 
@@ -136,16 +138,18 @@ def insert(graph: Graph, links: np.ndarray, first: int, last: int, layer: int) -
     score = np.einsum("ij,ij->i", graph.vectors[source], graph.vectors[target])
     order = np.lexsort((-score, target))
     source, target = source[order], target[order]
-    hit, at, counts = np.unique(target, return_index=True, return_counts=True)
+    every, at, counts = np.unique(target, return_index=True, return_counts=True)
     place = np.arange(len(target)) - np.repeat(at, counts)
     few = place < 2 * LINKS
-    back = np.full((len(hit), 2 * LINKS), -1)
-    back[np.repeat(np.arange(len(hit)), counts)[few], place[few]] = source[few]
-    old = links[hit]
-    back[(back[:, :, None] == old[:, None, :]).any(2)] = -1
-    places = np.c_[old, back]
-    scores = np.where(places >= 0, np.einsum("ikj,ij->ik", graph.vectors[places], graph.vectors[hit]), -np.inf)
-    links[hit] = diverse(graph.vectors, *best(places, scores, 4 * LINKS), 2 * LINKS)
+    backward = np.full((len(every), 2 * LINKS), -1)
+    backward[np.repeat(np.arange(len(every)), counts)[few], place[few]] = source[few]
+    for part in range(0, len(every), RELINKED):
+        hit, back = every[part: part + RELINKED], backward[part: part + RELINKED]
+        old = links[hit]
+        back[(back[:, :, None] == old[:, None, :]).any(2)] = -1
+        places = np.c_[old, back]
+        scores = np.where(places >= 0, np.einsum("ikj,ij->ik", graph.vectors[places], graph.vectors[hit]), -np.inf)
+        links[hit] = diverse(graph.vectors, *best(places, scores, 4 * LINKS), 2 * LINKS)
 
 
 def build(vectors: np.ndarray) -> Graph:
@@ -162,3 +166,18 @@ def build(vectors: np.ndarray) -> Graph:
             insert(graph, graph.layers[layer], first, last, layer)
             first = last
     return graph
+
+
+def links_of_each(graph: Graph) -> list[bytes]:
+    """For each vector its links in all layers that hold it, lowest first, as 32-bit integers."""
+    layers = [links.astype(np.int32) for links in graph.layers]
+    return [b"".join(links[i].tobytes() for links in layers if i < len(links)) for i in range(len(graph.vectors))]
+
+
+def from_links(vectors: np.ndarray, links: list[bytes]) -> Graph:
+    """The graph whose vectors have these links, as `links_of_each` gave them."""
+    width = 4 * 2 * LINKS
+    layers = []
+    while held := [own[len(layers) * width: (len(layers) + 1) * width] for own in links if len(own) > len(layers) * width]:
+        layers.append(np.frombuffer(b"".join(held), np.int32).reshape(len(held), -1))
+    return Graph(vectors, layers)

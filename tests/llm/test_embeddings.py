@@ -58,3 +58,14 @@ def test_graph_finds_near_vectors_among_many():
     assert found <= truth and len(found) > 0.98 * len(truth)
     # Far fewer vectors are compared than there are.
     assert all((links < len(vectors)).all() and links.shape[1] == 2 * small_worlds.LINKS for links in graph.layers)
+
+
+def test_graph_travels_as_links_of_each_vector():
+    vectors = np.random.default_rng(5).normal(size=(4000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    graph = small_worlds.build(vectors)
+    links = small_worlds.links_of_each(graph)
+    again = small_worlds.from_links(vectors, links)
+    assert len(graph.layers) > 2 and max(map(len, links)) <= 8 * small_worlds.LINKS * len(graph.layers)
+    assert len(again.layers) == len(graph.layers)
+    assert all((a == b).all() for a, b in zip(again.layers, graph.layers, strict=True))
