ingest_order_json_lines: parse each line once, look for broken lines only where there are some

Symptom: ingesting JSON Lines read the whole delivery twice, once for order lines and once for the quarantine, and parsed every good line again after the filter.
Evidence: over 1.55 million order records, 6.19 million rows read and 131 CPU seconds; writing the quarantine alone took 27 of them for 5 broken lines, writing the order lines 73.
Fix: the pass that writes the order lines notes which files hold broken lines, and only those files are read for the quarantine; the note is taken between parsing and filtering, so the filter uses the parsed object.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1497 -> 1028 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.63 GB, longest task 52 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8497 -> 5350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 15.90 GB, longest task 69 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1489 -> 1139 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.62 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import (
@@ -500,10 +500,12 @@ def ingest_order_csv_export(spark: SparkSession, export_path: str, out_root: str
 
 def ingest_order_json_lines(spark: SparkSession, export_path: str, out_root: str | None = None) -> DataFrame:
     """Type an export delivered as JSON Lines and write it as table ``order_lines``; other lines are quarantined."""
-    good, bad = records.read_order_json_lines(spark, export_path)
+    broken = Observation()
+    good, bad = records.read_order_json_lines(spark, export_path, broken)
     root = output_root(spark, "ingest_order_json_lines", out_root)
-    tables.write_table(bad, root, "order_json_quarantine", "overwrite")
     tables.write_table(good, root, "order_lines", "overwrite")
+    bad = records.lines_of_files(bad, broken.get.get("files", []))
+    tables.write_table(bad, root, "order_json_quarantine", "overwrite")
     return tables.read_table(spark, root, "order_lines")
 
 

@@ -7,7 +7,7 @@ text it parses) from a columnar source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,24 +104,39 @@ def read_order_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return _from_export(base.schema(declared).option("enforceSchema", False).csv(path))
 
 
-def read_order_json_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_order_json_lines(spark: SparkSession, path: str,
+                          broken: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Read the order export delivered as JSON Lines under the source field names.
 
     Returns ``(order_lines, quarantine)``.  Lines are read as text and parsed with
     a declared schema, so unknown keys are ignored and a missing key gives NULL.
     A line that is not a JSON object goes to ``quarantine`` (column ``line``)
     and yields no order line.
+
+    With ``broken``, the first action on ``order_lines`` also notes the ``files``
+    that hold such lines; :func:`lines_of_files` then spares ``quarantine`` the others.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     schema = export_schema(timestamps_as_text=True)
     parse_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    parsed = lines.withColumn("_doc", parse_json_object(F.col("line"), parse_schema))
-    good = parsed.where("_doc IS NOT NULL").select(
+    doc = parse_json_object(F.col("line"), parse_schema).alias("_doc")
+    parsed = lines.select("line", doc)
+    seen = parsed
+    if broken is not None:
+        # Observed between parsing and filtering, so that the filter takes the parsed object and does not parse again.
+        seen = lines.select(doc, F.col("_metadata.file_path").alias("_file")).observe(
+            broken, F.collect_set(F.when(F.col("_doc").isNull(), F.col("_file"))).alias("files"))
+    good = seen.where("_doc IS NOT NULL").select(
         *[F.col("_doc").getField(f.name).alias(f.name) for f in schema.fields]
     )
     return _from_export(good), parsed.where("_doc IS NULL").select("line")
 
 
+def lines_of_files(lines: DataFrame, files: list[str]) -> DataFrame:
+    """The rows of ``lines``, read from files, that come from ``files``; Spark opens no other file."""
+    return lines.where(F.col("_metadata.file_path").isin(files))
+
+
 def parse_json_object(text: F.Column, schema: T.StructType) -> F.Column:
     """The fields of a text that is exactly one JSON object; NULL for anything else.
 

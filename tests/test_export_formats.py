@@ -2,6 +2,7 @@
 errors that name missing columns."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderlens import jobs
@@ -9,6 +10,7 @@ from orderlens.plans import reports, tables
 from orderlens.schema import RAW_COLUMNS
 from orderlens.sources.records import (
     export_field_name,
+    lines_of_files,
     normalize_order_records,
     read_order_csv,
     read_order_json_lines,
@@ -88,6 +90,37 @@ def test_json_lines_round_trip_and_quarantine(spark, scratch):
     assert sorted(r.line for r in quarantine.collect()) == sorted(bad)
 
 
+def test_json_ingest_reads_again_only_files_with_broken_lines(spark, scratch):
+    raw, export = _export(spark)
+    # Made-up deliveries: one sound, one with broken lines only, one with both and a blank line; a space in the path.
+    sound = export.select(F.to_json(F.struct("*")).alias("value"))
+    files = {"sound": sound, "broken": ["null", "[1, 2]"], "both": ["", '{"Order Item Id": 3, "Ord', "{}"]}
+    for name, lines in files.items():
+        frame = lines if name == "sound" else spark.createDataFrame([(x,) for x in lines], "value string")
+        frame.coalesce(1).write.text(f"{scratch}/day 1/{name}")
+    broken = Observation()
+    good, quarantine = read_order_json_lines(spark, f"{scratch}/day 1/*", broken)
+    assert good.count() == raw.count() + 1
+    assert sorted(f.split("/")[-2] for f in broken.get["files"]) == ["both", "broken"]
+    for name in ("both", "broken"):
+        part = lines_of_files(quarantine, [f for f in broken.get["files"] if f"/{name}/" in f])
+        assert sorted(r.line for r in part.collect()) == sorted(x for x in files[name] if x != "{}")
+        assert part._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 1
+
+    got = jobs.ingest_order_json_lines(spark, f"{scratch}/day 1/*", f"{scratch}/out")
+    assert _rows(got) == _rows(good)
+    stored = tables.read_table(spark, f"{scratch}/out", "order_json_quarantine")
+    assert _rows(stored) == _rows(quarantine) and stored.count() == 4
+
+
+def test_json_ingest_without_broken_lines_stores_an_empty_quarantine(spark, scratch):
+    raw, export = _export(spark)
+    export.write.json(f"{scratch}/json")
+    assert _rows(jobs.ingest_order_json_lines(spark, f"{scratch}/json", f"{scratch}/out")) == _rows(normalize_order_records(raw))
+    stored = tables.read_table(spark, f"{scratch}/out", "order_json_quarantine")
+    assert stored.columns == ["line"] and stored.isEmpty()
+
+
 def test_missing_source_column_is_named(spark):
     raw = fixture.order_records(spark).drop("shipping_date")
     with pytest.raises(ValueError, match="shipping_date"):
