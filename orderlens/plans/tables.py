@@ -159,9 +159,12 @@ def last_run(spark: SparkSession, root: str) -> tuple[str, str] | None:
     return (row.run, row.mode) if row else None
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The committed rows of table ``name``; raises ``FileNotFoundError`` if it has none."""
-    live = _live(_manifest(spark, root, name))
+def read_table(spark: SparkSession, root: str, name: str, versions: list | None = None) -> DataFrame:
+    """The committed rows of table ``name``; raises ``FileNotFoundError`` if it has none.
+
+    ``versions``, as :func:`live_versions` listed them, are read even if others have committed since.
+    """
+    live = _live(_manifest(spark, root, name)) if versions is None else versions
     if not live:
         raise FileNotFoundError(f"no committed table {name!r} under {root}")
     last = live[-1]

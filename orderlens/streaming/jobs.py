@@ -84,9 +84,9 @@ def start_current_order_items(records: DataFrame, root: str, checkpoint: str, tr
     twice); the table's readers (:func:`read_current_order_items`) keep the
     greatest ``updated_at`` per item, so a late, older version never replaces
     a newer one and repeats change nothing.  Once the rows appended since the
-    last compaction exceed ``compact_ratio`` times the compacted table, the
-    table is rewritten with one row per item; the rewrites therefore cost a
-    bounded multiple of the data however long the stream runs.
+    last compaction exceed ``compact_ratio`` times the compacted table, the next
+    batch is not appended but merged with the table, which is rewritten with one row per item;
+    the rewrites therefore cost a bounded multiple of the data however long the stream runs.
     """
     lines = normalize_order_records(records)
 
@@ -94,18 +94,25 @@ def start_current_order_items(records: DataFrame, root: str, checkpoint: str, tr
         spark = batch.sparkSession
         # A new checkpoint starts a new query, whose batches are numbered from zero again.
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_table(latest_versions(batch), root, table, "append", tag=f"{query}-batch-{batch_id}")
         live = live_versions(spark, root, table)
         compacted = live[0].n_rows if live and live[0].mode == "overwrite" else 0
         appended = sum(r.n_rows for r in live if r.mode == "append")
-        if appended > compact_ratio * compacted and len(live) > 1:
-            write_table(read_current_order_items(spark, root, table), root, table, "overwrite",
-                        tag=f"{query}-compact-{batch_id}")
+        mode = "append"
+        if appended > compact_ratio * compacted:
+            batch, mode = batch.unionByName(read_table(spark, root, table, live).select(*ORDER_LINE_NAMES)), "overwrite"
+        write_table(latest_versions(batch), root, table, mode, tag=f"{query}-batch-{batch_id}")
     return _start(lines, "current_order_items", checkpoint, handle, trigger=trigger)
 
 
 def read_current_order_items(spark: SparkSession, root: str, table: str = "current_order_items") -> DataFrame:
-    return latest_versions(read_table(spark, root, table).select(*ORDER_LINE_NAMES))
+    """The newest version of each item.
+
+    The stream never writes an item twice in one write (its writes have a tag), so a table
+    that it has just rewritten is read as it is.
+    """
+    live = live_versions(spark, root, table)
+    items = read_table(spark, root, table, live).select(*ORDER_LINE_NAMES)
+    return items if len(live) == 1 and live[0].tag else latest_versions(items)
 
 
 def start_dedupe_order_records(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,

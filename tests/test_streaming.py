@@ -2,6 +2,7 @@
 final result equals the batch report over the same rows."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import hour_start
 from orderlens.operators import demand, kpis, shipping
 from orderlens.operators.current import current_order_items
-from orderlens.plans.tables import live_versions, read_stream_table, read_table
+from orderlens.plans.tables import live_versions, read_stream_table, read_table, write_table
 from orderlens.sources.documents import parse_order_documents, quarantined_documents
 from orderlens.sources.records import normalize_order_records
 from orderlens.streaming import jobs as sjobs
@@ -72,6 +73,37 @@ def test_stream_current_items_and_dedupe(spark, scratch, raw):
     _same(read_stream_table(spark, root, "order_records_deduped"), raw.distinct())
 
 
+def test_current_items_stream_writes_once_for_each_batch(spark, scratch, raw):
+    root, checkpoint = f"{scratch}/out", f"{scratch}/cp"
+    versions, windows = [], []
+    rows = raw.collect()
+    # Made-up odd rows: an item that comes twice, and one with an empty and a missing text.
+    odd = [rows[0], rows[0], (99, *rows[1][1:6], "", None, *rows[1][8:])]
+    deliveries = [rows[:6], rows[6:] + odd, rows[:2], rows[2:4]]
+    for i, delivery in enumerate(deliveries):
+        spark.createDataFrame(delivery, raw.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        if i == 2:  # as after a stop before the batch was noted as done: it comes again
+            for name in ("1", ".1.crc"):
+                pathlib.Path(checkpoint, "commits", name).unlink(missing_ok=True)
+        sjobs.start_current_order_items(sources.order_records_stream(spark, f"{scratch}/in"), root, checkpoint).awaitTermination()
+        got = sjobs.read_current_order_items(spark, root)
+        arrived = spark.createDataFrame([r for d in deliveries[:i + 1] for r in d], raw.schema)
+        _same(got, current_order_items(normalize_order_records(arrived)))
+        versions.append([r.mode for r in live_versions(spark, root, "current_order_items")])
+        windows.append("Window" in got._jdf.queryExecution().optimizedPlan().toString())
+    assert versions == [["append"], ["overwrite"], ["overwrite", "append"], ["overwrite", "append", "append"]]
+    assert windows == [False, False, True, True]
+    assert spark.read.json(f"{root}/current_order_items/_manifest").count() == len(deliveries)
+
+
+def test_current_items_of_another_writer_are_reduced(spark, scratch, raw):
+    lines = normalize_order_records(raw.union(raw))
+    write_table(lines, scratch, "current_order_items")
+    _same(sjobs.read_current_order_items(spark, scratch), current_order_items(lines))
+    with pytest.raises(FileNotFoundError):
+        sjobs.read_current_order_items(spark, f"{scratch}/none")
+
+
 def test_stream_hour_windows(spark, scratch, raw):
     root = f"{scratch}/out"
     _two_waves(spark, raw, f"{scratch}/in", sjobs.start_order_lines_per_hour, sources.order_records_stream,
